@@ -127,3 +127,117 @@ def sync_window_plan(spark: SparkSession, root: str, run_date: int = RUN_DATE) -
     shifted = cal_ops.shift_trading_days(specs, cal, "window_end", F.col("_back"), "window_start")
     counted = cal_ops.count_trading_days(shifted, cal, "window_start", "window_end", "n_trading_days")
     return counted.select("table_name", "seq", "sync_col", "window_start", "window_end", "n_trading_days")
+
+
+# --- reference SQL (DuckDB), stated from the definitions by counting trading days ---
+
+# Open days numbered 1, 2, ... in day order.
+_OPEN_DAYS = "SELECT zrr AS d, CAST(row_number() OVER (ORDER BY zrr) AS INTEGER) AS k FROM trade_calendar WHERE zrr = jyr"
+
+CALENDAR_DIMENSION_SQL = """
+SELECT zrr, jyr, zrr = jyr AS is_trading,
+       CAST(dense_rank() OVER (ORDER BY jyr) AS INTEGER) AS ordinal
+FROM trade_calendar
+"""
+
+SHIFTED_NAV_DATES_SQL = f"""
+WITH td AS ({_OPEN_DAYS}),
+     days AS (SELECT DISTINCT jzrq AS day FROM fund_nav),
+     steps AS (SELECT unnest([-5, -1, 0, 1, 5]) AS n),
+     base AS (
+       SELECT days.day, steps.n, c.jyr, c.zrr IS NOT NULL AS known, c.zrr = c.jyr AS open,
+              (SELECT count(*) FROM td WHERE td.d <= days.day) AS c
+       FROM days CROSS JOIN steps LEFT JOIN trade_calendar c ON c.zrr = days.day)
+SELECT day, n,
+       CASE WHEN NOT known THEN day
+            WHEN n = 0 THEN jyr
+            ELSE (SELECT d FROM td WHERE k = greatest(1, least((SELECT max(k) FROM td),
+                    CASE WHEN n < 0 AND NOT open THEN c + n + 1 ELSE c + n END)))
+       END AS shifted
+FROM base
+"""
+
+_VALID_ISSUE_RANGE = """
+    SGRQ BETWEEN 10000101 AND 99991231 AND try_strptime(CAST(SGRQ AS VARCHAR), '%Y%m%d') IS NOT NULL
+    AND SSRQ BETWEEN 10000101 AND 99991231 AND try_strptime(CAST(SSRQ AS VARCHAR), '%Y%m%d') IS NOT NULL
+"""
+
+ISSUE_TRADING_DAYS_SQL = f"""
+SELECT i.ID, t.zrr AS trading_day,
+       CAST(row_number() OVER (PARTITION BY i.ID ORDER BY t.zrr) AS INTEGER) AS seq
+FROM new_issues i JOIN trade_calendar t ON t.zrr = t.jyr AND t.zrr BETWEEN i.SGRQ AND i.SSRQ
+WHERE {_VALID_ISSUE_RANGE}
+"""
+
+ISSUE_DAYS_TO_LISTING_SQL = f"""
+SELECT i.ID, i.GPDM,
+       CASE WHEN {_VALID_ISSUE_RANGE} THEN CAST((SELECT count(*) FROM trade_calendar t
+            WHERE t.zrr = t.jyr AND t.zrr BETWEEN i.SGRQ AND i.SSRQ) AS INTEGER) END AS n_trading_days
+FROM new_issues i
+"""
+
+
+def _window_start_sql(run_date: int, lookback: str) -> str:
+    """SQL for shift(run_date, -lookback) by counting open days (lookback may be a column)."""
+    return f"""(SELECT CASE WHEN {lookback} = 0 THEN (SELECT jyr FROM trade_calendar WHERE zrr = {run_date})
+            ELSE (SELECT d FROM td WHERE k = greatest(1, least((SELECT max(k) FROM td),
+                   (SELECT count(*) FROM td WHERE d <= {run_date}) - {lookback}
+                   + CASE WHEN {lookback} > 0 AND (SELECT zrr <> jyr FROM trade_calendar WHERE zrr = {run_date})
+                          THEN 1 ELSE 0 END))) END)"""
+
+
+NAV_ROWS_PER_WINDOW_DAY_SQL = f"""
+WITH td AS ({_OPEN_DAYS}),
+     win AS (SELECT d AS day FROM td WHERE d BETWEEN {_window_start_sql(RUN_DATE, '20')} AND {RUN_DATE})
+SELECT day, (SELECT count(*) FROM fund_nav WHERE jzrq = day) AS n_rows FROM win
+"""
+
+CLOSED_DAY_NAV_ROWS_SQL = """
+SELECT f.*, CASE WHEN c.zrr IS NULL THEN 'unknown' ELSE 'closed' END AS reason, c.jyr AS mapped_day
+FROM fund_nav f LEFT JOIN trade_calendar c ON c.zrr = f.jzrq
+WHERE c.zrr IS NULL OR c.zrr <> c.jyr
+"""
+
+MONTH_TRADING_DAYS_SQL = """
+SELECT CAST(zrr // 100 AS INTEGER) AS month,
+       min(zrr) FILTER (WHERE zrr = jyr) AS first_trading_day,
+       max(zrr) FILTER (WHERE zrr = jyr) AS last_trading_day,
+       CAST(count(*) FILTER (WHERE zrr = jyr) AS INTEGER) AS n_trading_days
+FROM trade_calendar GROUP BY 1
+"""
+
+# Ties on gxsj are broken by the greater jjjz (NULL lowest), as the job does.
+MONTH_END_NAV_SQL = """
+WITH f AS (
+  SELECT f.jjdm, f.jzrq, f.gxsj, f.jjjz, CAST(f.jzrq // 100 AS INTEGER) AS month
+  FROM fund_nav f JOIN trade_calendar c ON c.zrr = f.jzrq AND c.zrr = c.jyr),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY jjdm, month
+                               ORDER BY jzrq DESC, gxsj DESC, jjjz DESC NULLS LAST) AS r FROM f)
+SELECT jjdm, month, jzrq AS nav_date, jjjz,
+       jzrq = (SELECT max(zrr) FROM trade_calendar WHERE zrr = jyr AND zrr // 100 = month) AS is_month_end
+FROM ranked WHERE r = 1
+"""
+
+SHARES_WITH_CALENDAR_SQL = f"""
+WITH td AS ({_OPEN_DAYS})
+SELECT s.*, c.zrr = c.jyr AS is_trading, c.jyr AS trading_day,
+       CASE WHEN c.zrr IS NULL THEN s.rq ELSE (SELECT d FROM td WHERE k = greatest(1,
+            (SELECT count(*) FROM td WHERE d <= s.rq) - 1 + CASE WHEN c.zrr = c.jyr THEN 0 ELSE 1 END)) END
+         AS prev_trading_day,
+       CASE WHEN c.zrr IS NULL THEN s.rq ELSE (SELECT d FROM td WHERE k = least((SELECT max(k) FROM td),
+            (SELECT count(*) FROM td WHERE d <= s.rq) + 1)) END AS next_trading_day,
+       CASE WHEN c.zrr IS NOT NULL THEN CAST((SELECT count(*) FROM td WHERE d <= c.jyr) AS INTEGER) END AS ordinal
+FROM fund_share s LEFT JOIN trade_calendar c ON c.zrr = s.rq
+"""
+
+SYNC_WINDOWS_SQL = f"""
+WITH td AS ({_OPEN_DAYS}),
+     s AS (SELECT table_name, seq, lower(sync_col) AS sync_col, jyr_dif FROM sync_spec
+           WHERE sync_type = 2 AND jyr_dif IS NOT NULL),
+     w AS (SELECT table_name, seq, sync_col, {_window_start_sql(RUN_DATE, 's.jyr_dif')} AS window_start,
+                  {RUN_DATE} AS window_end FROM s)
+SELECT table_name, seq, sync_col, window_start, window_end,
+       CAST((SELECT count(*) FROM td WHERE d BETWEEN window_start AND window_end) AS INTEGER) AS n_trading_days
+FROM w
+"""

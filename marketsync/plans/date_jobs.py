@@ -160,3 +160,132 @@ def with_reporting_period_columns(spark: SparkSession, root: str) -> DataFrame:
         quarter_start.alias("quarter_start"),
         F.date_sub(F.add_months(quarter_start, 3), 1).alias("quarter_end"),
     )
+
+
+# --- reference SQL (DuckDB) ---
+# DuckDB numbers weekdays Sunday = 0 to Saturday = 6; the formulas below add 1
+# where the definition counts Sunday = 1.
+
+_NAV_DAYS = """
+SELECT DISTINCT jzrq AS day, CAST(try_strptime(CAST(jzrq AS VARCHAR), '%Y%m%d') AS DATE) AS dt FROM fund_nav
+"""
+
+
+def _ymd(expr: str) -> str:
+    return f"CAST(strftime({expr}, '%Y%m%d') AS INTEGER)"
+
+
+def _valid_date(col: str) -> str:
+    return (f"CASE WHEN {col} BETWEEN 10000101 AND 99991231 "
+            f"THEN CAST(try_strptime(CAST({col} AS VARCHAR), '%Y%m%d') AS DATE) END")
+
+
+ISSUE_DATES_NORMALIZED_SQL = f"""
+WITH p AS (
+  SELECT ID, SGRQ AS raw_sgrq, ZQGBR AS raw_zqgbr, SSRQ AS raw_ssrq, {_valid_date('SGRQ')} AS d_sgrq,
+         {_valid_date('ZQGBR')} AS d_zqgbr, {_valid_date('SSRQ')} AS d_ssrq
+  FROM new_issues)
+SELECT ID, d_sgrq AS sgrq, d_zqgbr AS zqgbr, d_ssrq AS ssrq, strftime(d_sgrq, '%Y-%m-%d') AS sgrq_text,
+       CAST((raw_sgrq IS NOT NULL AND d_sgrq IS NULL)::INT + (raw_zqgbr IS NOT NULL AND d_zqgbr IS NULL)::INT
+            + (raw_ssrq IS NOT NULL AND d_ssrq IS NULL)::INT AS INTEGER) AS n_bad
+FROM p
+"""
+
+AUDIT_START_BEFORE_END_SQL = """
+SELECT id, start_time, end_time FROM sync_audit
+WHERE date_trunc('second', start_time) < date_trunc('second', end_time)
+"""
+
+NAV_DATES_SHIFTED_SQL = f"""
+WITH d AS ({_NAV_DAYS})
+SELECT day, {_ymd("dt + INTERVAL 1 DAY")} AS next_day, {_ymd("dt - INTERVAL 1 DAY")} AS prev_day,
+       {_ymd("dt + INTERVAL 1 MONTH")} AS next_month, {_ymd("dt - INTERVAL 1 MONTH")} AS prev_month,
+       {_ymd("dt + INTERVAL 1 YEAR")} AS next_year, {_ymd("dt - INTERVAL 1 YEAR")} AS prev_year
+FROM d
+"""
+
+AUDIT_PERIOD_BOUNDS_SQL = """
+WITH a AS (SELECT id, CAST(date_trunc('day', start_time) AS TIMESTAMP) AS d,
+                  CAST(date_trunc('month', start_time) AS TIMESTAMP) AS m,
+                  CAST(date_trunc('quarter', start_time) AS TIMESTAMP) AS q,
+                  CAST(date_trunc('year', start_time) AS TIMESTAMP) AS y FROM sync_audit)
+SELECT id, d AS day_start, d + INTERVAL 1 DAY - INTERVAL 1 MILLISECOND AS day_end,
+       m AS month_start, m + INTERVAL 1 MONTH - INTERVAL 1 MILLISECOND AS month_end,
+       m - INTERVAL 1 MILLISECOND AS prev_month_end, m + INTERVAL 1 MONTH AS next_month_start,
+       q AS quarter_start, q + INTERVAL 3 MONTH - INTERVAL 1 MILLISECOND AS quarter_end, y AS year_start
+FROM a
+"""
+
+NAV_DATE_PARTS_SQL = f"""
+WITH d AS ({_NAV_DAYS})
+SELECT day, CAST(year(dt) AS INTEGER) AS year, CAST(month(dt) AS INTEGER) AS month,
+       CAST(month(dt) - 1 AS INTEGER) AS month_index, CAST(quarter(dt) AS INTEGER) AS quarter,
+       CAST(day(last_day(dt)) AS INTEGER) AS days_in_month
+FROM d
+"""
+
+NAV_REPORTING_WEEKS_SQL = f"""
+WITH d AS ({_NAV_DAYS}),
+     w AS (SELECT day, dt, make_date(year(dt), 1, 1) AS jan1,
+                  CAST((dayofyear(dt + CAST(6 - dayofweek(dt) AS INTEGER)) - 1) // 7 + 1 AS INTEGER) AS week
+           FROM d),
+     s AS (SELECT *, dayofweek(jan1) + 1 AS dj FROM w)
+SELECT day, week,
+       jan1 + CAST(2 - dj + 7 * (week - 1) AS INTEGER) AS week_start,
+       jan1 + CAST(2 - dj + 7 * (week - 1) + 6 AS INTEGER) AS week_end,
+       CAST(week - 1 AS VARCHAR) || '周(' || strftime(jan1 + CAST(2 - dj + 7 * (week - 2) AS INTEGER), '%Y-%m-%d')
+         || '至' || strftime(jan1 + CAST(2 - dj + 7 * (week - 2) + 6 AS INTEGER), '%Y-%m-%d') || ')' AS label
+FROM s
+"""
+
+
+def _tdiv(x: str, d: int) -> str:
+    """Integer division truncating toward zero."""
+    return f"(sign({x}) * (abs({x}) // {d}))"
+
+
+AUDIT_ELAPSED_SQL = f"""
+WITH a AS (SELECT id, start_time, end_time,
+                  CAST({_tdiv('(epoch_us(end_time) - epoch_us(start_time))', 1000)} AS BIGINT) AS l
+           FROM sync_audit),
+     p AS (SELECT *, {_tdiv('l', 86400000)} AS dd FROM a),
+     q AS (SELECT *, {_tdiv('l', 3600000)} - 24 * dd AS hh FROM p),
+     r AS (SELECT *, {_tdiv('l', 60000)} - 1440 * dd - 60 * hh AS mi FROM q),
+     s AS (SELECT *, {_tdiv('l', 1000)} - 86400 * dd - 3600 * hh - 60 * mi AS ss FROM r)
+SELECT id, CAST(date_diff('day', CAST(start_time AS DATE), CAST(end_time AS DATE)) AS INTEGER) AS days_between,
+       l AS elapsed_ms,
+       CASE WHEN l IS NULL THEN '' ELSE
+         (CASE WHEN dd <> 0 THEN CAST(dd AS VARCHAR) || '天' ELSE '' END)
+         || (CASE WHEN hh <> 0 THEN CAST(hh AS VARCHAR) || '小时' ELSE '' END)
+         || (CASE WHEN mi <> 0 THEN CAST(mi AS VARCHAR) || '分' ELSE '' END)
+         || (CASE WHEN ss <> 0 THEN CAST(ss AS VARCHAR) || '秒' ELSE '' END)
+         || (CASE WHEN l < 1000 THEN CAST(l AS VARCHAR) || '毫秒' ELSE '' END) END AS duration
+FROM s
+"""
+
+AUDIT_TIME_OF_DAY_SQL = """
+WITH a AS (SELECT id, start_time, hour(start_time) * 60 + minute(start_time) AS m,
+                  CAST(date_trunc('day', start_time) AS TIMESTAMP) + INTERVAL 3 HOUR AS at3 FROM sync_audit)
+SELECT id, m >= 1320 OR m < 120 AS in_window,
+       CASE WHEN hour(start_time) < 12 THEN 'AM' ELSE 'PM' END AS am_pm,
+       CASE WHEN start_time < at3 THEN at3 ELSE at3 + INTERVAL 1 DAY END AS next_0300
+FROM a
+"""
+
+NAV_LOOKBACK_ANCHORS_SQL = f"""
+WITH d AS ({_NAV_DAYS})
+SELECT day, {", ".join(f"{_ymd(f'dt - INTERVAL {n} DAY')} AS back_{n}" for n in LOOKBACK_DAYS)}
+FROM d
+"""
+
+SHARES_WITH_PERIODS_SQL = """
+WITH s AS (SELECT *, CAST(strptime(CAST(rq AS VARCHAR), '%Y%m%d') AS DATE) AS dt FROM fund_share)
+SELECT rq, khh, tadm, jjdm, bz, fe, djfe, sz, gxsj,
+       CAST(year(dt) AS INTEGER) AS year, CAST(quarter(dt) AS INTEGER) AS quarter,
+       CAST(month(dt) AS INTEGER) AS month,
+       CAST((dayofyear(dt + CAST(6 - dayofweek(dt) AS INTEGER)) - 1) // 7 + 1 AS INTEGER) AS week,
+       CAST(date_trunc('month', dt) AS DATE) AS month_start, last_day(dt) AS month_end,
+       CAST(date_trunc('quarter', dt) AS DATE) AS quarter_start,
+       CAST(date_trunc('quarter', dt) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS quarter_end
+FROM s
+"""

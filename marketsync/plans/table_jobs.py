@@ -147,3 +147,52 @@ def run_sql_steps(spark: SparkSession, root: str, materialize: bool = True) -> D
     read_table(spark, root, "fund_nav").createOrReplaceTempView("fund_nav")
     db = work_database(spark, "steps") if materialize else None
     return run_steps(spark, nav_summary_steps(20240601, 20240630), db).result
+
+
+# --- reference SQL (DuckDB) ---
+
+NAV_FUNDS_ON_DAY_AT_SH_SQL = f"SELECT * FROM fund_nav WHERE jzrq = {NAV_DATE} AND jys = 'SH'"
+
+NAV_ROW_COUNT_SQL = "SELECT count(*) AS n FROM fund_nav"
+
+DISTINCT_SHARE_ROWS_SQL = "SELECT DISTINCT * FROM fund_share"
+
+_NAV_COLUMNS = (
+    "rq, jys, jjdm, jjlx, jjjz, jjfe, xzfe, jjgm, zspb, zspe, zszd, gsjz, gsjz_jsl, gzpc, yjl, zxj, zxj_zdf, "
+    "zxj_zde, cjsl, cjje, jjjz_sr, jjjz_zdf, fhps, hsl, drsp, jzrq, gxsj"
+)
+
+REPEATED_NAV_ROWS_SQL = f"""
+SELECT {_NAV_COLUMNS}, count(*) AS n_copies FROM fund_nav GROUP BY {_NAV_COLUMNS} HAVING count(*) > 1
+"""
+
+CALENDAR_IN_DAY_ORDER_SQL = "SELECT zrr, jyr FROM trade_calendar ORDER BY zrr"
+
+FUND_DAY_PAIRS_ALL_SQL = "SELECT jjdm, jzrq FROM fund_nav UNION ALL SELECT jjdm, rq FROM fund_share"
+
+FUND_DAY_PAIRS_DISTINCT_SQL = "SELECT jjdm, jzrq FROM fund_nav UNION SELECT jjdm, rq FROM fund_share"
+
+PRICED_AND_HELD_FUNDS_SQL = "SELECT jjdm FROM fund_nav INTERSECT SELECT jjdm FROM fund_share"
+
+LISTED_CUSTOMER_SHARES_SQL = (
+    "SELECT * FROM fund_share WHERE khh IN ("
+    + ", ".join(f"'{k}'" for k in CUSTOMER_LIST.split(","))
+    + ")"
+)
+
+SHARES_RECODED_BY_CODE_MAP_SQL = """
+WITH m AS (SELECT DISTINCT src_code, dst_code FROM code_map WHERE dict_name = 'market'),
+     c AS (SELECT DISTINCT src_code, dst_code FROM code_map WHERE dict_name = 'currency')
+SELECT s.rq, s.khh, coalesce(m.dst_code, s.tadm) AS tadm, s.jjdm, coalesce(c.dst_code, s.bz) AS bz,
+       s.fe, s.djfe, s.sz, s.gxsj
+FROM fund_share s LEFT JOIN m ON m.src_code = s.tadm LEFT JOIN c ON c.src_code = s.bz
+"""
+
+UNMAPPED_CODES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t.lower()}' AS table_name, '{c.lower()}' AS column_name, {c} AS value, count(*) AS n_rows
+FROM {t} WHERE {c} IS NULL OR {c} NOT IN (SELECT src_code FROM code_map WHERE dict_name = '{d}')
+GROUP BY {c}"""
+    for t, c, d in CHECKED_CODE_COLUMNS
+)
+
+JUNE_NAV_ROWS_SQL = "SELECT * FROM fund_nav WHERE jzrq BETWEEN 20240601 AND 20240630"

@@ -43,3 +43,24 @@ def load_people_lines(spark: SparkSession, root: str, strict: bool = False, data
 def word_count(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of every word over all lines of ``text_lines``."""
     return count_words(read_table(spark, root, "text_lines"), "value")
+
+
+# --- reference SQL (DuckDB) ---
+
+VALID_PEOPLE_LINES_SQL = """
+WITH f AS (SELECT path, line_no, string_split(rtrim(value, ' '), ' ') AS f
+           FROM text_lines WHERE contains(path, 'people_'))
+SELECT path, line_no, CAST(f[1] AS INTEGER) AS id, f[2] AS name, CAST(f[3] AS INTEGER) AS age
+FROM f
+WHERE len(f) >= 3
+  AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL
+"""
+
+WORD_COUNTS_SQL = """
+SELECT word, count(*) AS count FROM (
+  SELECT unnest(CASE WHEN rtrim(value, ' ') = '' AND value <> '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(value, ' '), ' ') END) AS word
+  FROM text_lines)
+GROUP BY word
+"""
