@@ -92,16 +92,17 @@ def trading_calendar(
         raise CalendarError("calendar is empty")
 
     # The calendar's size is bounded by the check above, so its global windows
-    # sort a bounded number of rows.
+    # sort a bounded number of rows. The small result is cached: every join
+    # below broadcasts a projection of it, and the facts job fills the cache.
     by_day = Window.orderBy("zrr")
-    days = cal.select(
+    checked = cal.select(
         "zrr",
         "jyr",
         (F.col("zrr") == F.col("jyr")).alias("is_trading"),
         F.dense_rank().over(Window.orderBy("jyr")).cast("int").alias("ordinal"),
         (F.lag("jyr").over(by_day) > F.col("jyr")).alias("_decreases"),
-    )
-    facts = days.agg(
+    ).cache()
+    facts = checked.agg(
         F.count_if("_decreases").alias("n_decreasing"),
         F.min("zrr").alias("first_day"),
         F.max("zrr").alias("last_day"),
@@ -110,7 +111,7 @@ def trading_calendar(
     if facts["n_decreasing"]:
         raise CalendarError(f"trading day decreases at {facts['n_decreasing']} days")
     return TradingCalendar(
-        days=days.drop("_decreases"),
+        days=checked.drop("_decreases"),
         n_days=size["n"],
         first_day=facts["first_day"],
         last_day=facts["last_day"],
@@ -150,13 +151,6 @@ def shift_trading_days(
     )
 
 
-def shift_day(cal: TradingCalendar, day: int, n: int) -> int:
-    """One date moved by ``n`` trading days, computed on the cluster; returns a Python int."""
-    spark = cal.days.sparkSession
-    one = spark.range(1).select(F.lit(day).cast("int").alias("d"))
-    return shift_trading_days(one, cal, "d", n, "s").first()["s"]
-
-
 def _first_open_ordinal(cal: TradingCalendar, date_col: Column) -> Column:
     """Ordinal of the first trading day on or after a date (expects the joined dimension)."""
     return F.when(date_col < F.lit(cal.first_day), F.lit(1)).when(

@@ -54,10 +54,11 @@ def recode_by_lookup(df: DataFrame, col: str, lookup: DataFrame, src: str = "src
                      dst: str = "dst_code", broadcast_limit: int = DEFAULT_LOOKUP_BROADCAST_LIMIT) -> DataFrame:
     """Translate ``col`` through ``lookup``; a value without an entry, or NULL, passes through.
 
-    The lookup's keys are validated unique, so the join never multiplies rows.
+    Exact repeats of a lookup row count once, and the remaining keys are
+    validated unique, so the join never multiplies rows.
     It is broadcast when its checked size allows; otherwise a shuffle join.
     """
-    lookup, n_keys = validated_lookup(lookup.select(src, dst), src, dst, broadcast_limit)
+    lookup, n_keys = validated_lookup(lookup.select(src, dst).distinct(), src, dst, broadcast_limit)
     side = lookup.select(F.col(src).alias("_rc_src"), F.col(dst).alias("_rc_dst"))
     if n_keys <= broadcast_limit:
         side = F.broadcast(side)

@@ -48,9 +48,8 @@ def issue_days_to_listing(spark: SparkSession, root: str) -> DataFrame:
     return out.select("ID", "GPDM", "n_trading_days")
 
 
-def window_days(cal: cal_ops.TradingCalendar, run_date: int, lookback: int) -> DataFrame:
+def window_days(cal: cal_ops.TradingCalendar, w: cal_ops.TradingWindow) -> DataFrame:
     """The trading days of a run's trailing window as a one-column ``day`` table."""
-    w = cal_ops.trading_window(cal, run_date, lookback)
     return cal.days.where(F.col("is_trading") & F.col("zrr").between(w.start, w.end)).select(
         F.col("zrr").alias("day")
     )
@@ -61,7 +60,7 @@ def count_by_trading_day(spark: SparkSession, root: str, run_date: int = RUN_DAT
     cal = load_calendar(spark, root)
     w = cal_ops.trading_window(cal, run_date, lookback)
     nav = read_table(spark, root, "fund_nav").where(F.col("jzrq").between(w.start, w.end))
-    return count_by_day(nav, "jzrq", window_days(cal, run_date, lookback), "day", "n_rows")
+    return count_by_day(nav, "jzrq", window_days(cal, w), "day", "n_rows")
 
 
 def closed_day_rows(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
