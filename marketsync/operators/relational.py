@@ -97,10 +97,11 @@ def duplicate_rows(df: DataFrame, alias: str = "n_copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(alias)).where(F.col(alias) > 1)
 
 
-def union_all(dfs: list[DataFrame]) -> DataFrame:
+def union_all(dfs: list[DataFrame], view: str | None = None) -> DataFrame:
     """Stack DataFrames by column position, keeping repeats, under the first input's names.
 
     Inputs with a different number of columns or incompatible types fail.
+    With ``view``, the result is also registered as a temporary view for SQL steps.
     """
     if not dfs:
         raise ValueError("union of no inputs")
@@ -108,7 +109,10 @@ def union_all(dfs: list[DataFrame]) -> DataFrame:
     for i, df in enumerate(dfs[1:], start=2):
         if len(df.columns) != width:
             raise ValueError(f"input {i} has {len(df.columns)} columns, the first has {width}")
-    return reduce(DataFrame.union, dfs)
+    out = reduce(DataFrame.union, dfs)
+    if view:
+        out.createOrReplaceTempView(view)
+    return out
 
 
 def union_distinct(dfs: list[DataFrame]) -> DataFrame:

@@ -11,30 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsync.functions import dates as D
+from marketsync.operators import dates as ops
+from marketsync.operators.dates import LOOKBACK_DAYS
 from marketsync.sources.tables import read_table
 
-LOOKBACK_DAYS = (1, 7, 30, 90, 182, 365)
-
 
 def _nav_days(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct NAV dates of ``fund_nav`` as ``day`` with the parsed ``_d`` date."""
-    days = read_table(spark, root, "fund_nav").select(F.col("jzrq").alias("day")).distinct()
-    return days.withColumn("_d", D.int_to_date("day"))
+    """Distinct NAV dates of ``fund_nav`` as ``day`` (one aggregation shrinks the table first)."""
+    return read_table(spark, root, "fund_nav").select(F.col("jzrq").alias("day")).distinct()
 
 
 def normalize_issue_dates(spark: SparkSession, root: str) -> DataFrame:
     """Strictly parsed issue dates, the subscription date as text, and a count of bad values."""
     issues = read_table(spark, root, "new_issues").select("ID", "SGRQ", "ZQGBR", "SSRQ")
-    parsed = {name.lower(): D.int_to_date(name) for name in ("SGRQ", "ZQGBR", "SSRQ")}
-    bad = sum(
-        (F.col(name).isNotNull() & parsed[name.lower()].isNull()).cast("int") for name in ("SGRQ", "ZQGBR", "SSRQ")
-    )
+    for col in ("SGRQ", "ZQGBR", "SSRQ"):
+        issues = ops.normalize_dates(issues, col, out=f"{col.lower()}_d")
+    bad = sum(F.col(f"{c}_d_bad").cast("int") for c in ("sgrq", "zqgbr", "ssrq"))
     return issues.select(
         "ID",
-        parsed["sgrq"].alias("sgrq"),
-        parsed["zqgbr"].alias("zqgbr"),
-        parsed["ssrq"].alias("ssrq"),
-        F.date_format(parsed["sgrq"], "yyyy-MM-dd").alias("sgrq_text"),
+        F.col("sgrq_d").alias("sgrq"),
+        F.col("zqgbr_d").alias("zqgbr"),
+        F.col("ssrq_d").alias("ssrq"),
+        F.col("sgrq_d_text").alias("sgrq_text"),
         bad.cast("int").alias("n_bad"),
     )
 
@@ -42,111 +40,64 @@ def normalize_issue_dates(spark: SparkSession, root: str) -> DataFrame:
 def audit_start_before_end(spark: SparkSession, root: str) -> DataFrame:
     """Audit rows whose start precedes their end in whole seconds."""
     audit = read_table(spark, root, "sync_audit").select("id", "start_time", "end_time")
-    return audit.where(D.seconds_before("start_time", "end_time"))
+    return ops.filter_before(audit, "start_time", "end_time")
 
 
 def shift_nav_dates(spark: SparkSession, root: str) -> DataFrame:
     """Each NAV date one day, one month and one year later and earlier (months clamp to month end)."""
     days = _nav_days(spark, root)
-    d = F.col("_d")
-    return days.select(
-        "day",
-        D.date_to_int(F.date_add(d, 1)).alias("next_day"),
-        D.date_to_int(F.date_sub(d, 1)).alias("prev_day"),
-        D.date_to_int(F.add_months(d, 1)).alias("next_month"),
-        D.date_to_int(F.add_months(d, -1)).alias("prev_month"),
-        D.date_to_int(F.add_months(d, 12)).alias("next_year"),
-        D.date_to_int(F.add_months(d, -12)).alias("prev_year"),
-    )
+    for unit in ("day", "month", "year"):
+        days = ops.shift_dates(days, "day", 1, unit, f"next_{unit}")
+        days = ops.shift_dates(days, "day", -1, unit, f"prev_{unit}")
+    return days.select("day", "next_day", "prev_day", "next_month", "prev_month", "next_year", "prev_year")
 
 
 def audit_period_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Start and end of the day, month, quarter and year of each audit row's start time."""
     audit = read_table(spark, root, "sync_audit").select("id", "start_time")
-    ts = F.col("start_time")
-    day_start, day_end = D.period_bounds(ts, "day")
-    month_start, month_end = D.period_bounds(ts, "month")
-    _, prev_month_end = D.period_bounds(ts, "month", -1)
-    next_month_start, _ = D.period_bounds(ts, "month", 1)
-    quarter_start, quarter_end = D.period_bounds(ts, "quarter")
-    year_start, _ = D.period_bounds(ts, "year")
+    for period, offset, prefix in (("day", 0, "day"), ("month", 0, "month"), ("month", -1, "prev_month"),
+                                   ("month", 1, "next_month"), ("quarter", 0, "quarter"), ("year", 0, "year")):
+        audit = ops.with_period_bounds(audit, "start_time", period, offset, prefix)
     return audit.select(
-        "id",
-        day_start.alias("day_start"),
-        day_end.alias("day_end"),
-        month_start.alias("month_start"),
-        month_end.alias("month_end"),
-        prev_month_end.alias("prev_month_end"),
-        next_month_start.alias("next_month_start"),
-        quarter_start.alias("quarter_start"),
-        quarter_end.alias("quarter_end"),
-        year_start.alias("year_start"),
+        "id", "day_start", "day_end", "month_start", "month_end", "prev_month_end", "next_month_start",
+        "quarter_start", "quarter_end", "year_start",
     )
 
 
 def nav_date_parts(spark: SparkSession, root: str) -> DataFrame:
     """Year, month, zero-based month index, quarter and month length of each NAV date."""
-    d = F.col("_d")
-    return _nav_days(spark, root).select(
-        "day",
-        F.year(d).alias("year"),
-        F.month(d).alias("month"),
-        (F.month(d) - 1).alias("month_index"),
-        F.quarter(d).alias("quarter"),
-        D.days_in_month(d).alias("days_in_month"),
-    )
+    return ops.with_date_parts(_nav_days(spark, root), "day")
 
 
 def nav_reporting_week(spark: SparkSession, root: str) -> DataFrame:
     """Reporting week of each NAV date, the week's Monday-to-Sunday bounds and its label."""
-    d = F.col("_d")
-    week = D.reporting_week(d)
-    start = D.week_start_of(d, week)
-    return _nav_days(spark, root).select(
-        "day",
-        week.alias("week"),
-        start.alias("week_start"),
-        F.date_add(start, 6).alias("week_end"),
-        D.week_label(d).alias("label"),
-    )
+    return ops.with_reporting_week(_nav_days(spark, root), "day")
 
 
 def audit_elapsed(spark: SparkSession, root: str) -> DataFrame:
     """Day difference, elapsed milliseconds and a readable duration of each audit row."""
     audit = read_table(spark, root, "sync_audit").select("id", "start_time", "end_time")
-    ms = D.elapsed_ms("start_time", "end_time")
-    return audit.select(
-        "id",
-        F.datediff(F.to_date("end_time"), F.to_date("start_time")).alias("days_between"),
-        ms.alias("elapsed_ms"),
-        D.readable_duration(ms).alias("duration"),
-    )
+    return ops.with_elapsed(audit, "start_time", "end_time").select("id", "days_between", "elapsed_ms", "duration")
 
 
 def audit_time_of_day(spark: SparkSession, root: str, begin: str = "22:00", end: str = "02:00",
                       at: str = "03:00:00") -> DataFrame:
     """Whether each audit row starts in the nightly window, AM/PM, and the next ``at`` clock time."""
     audit = read_table(spark, root, "sync_audit").select("id", "start_time")
-    return audit.select(
-        "id",
-        D.in_daily_window("start_time", begin, end).alias("in_window"),
-        D.am_pm("start_time").alias("am_pm"),
-        D.next_clock_time("start_time", at).alias("next_0300"),
+    return ops.with_time_of_day(audit, "start_time", begin, end, at, "next_0300").select(
+        "id", "in_window", "am_pm", "next_0300"
     )
 
 
 def nav_lookback_anchors(spark: SparkSession, root: str, back: tuple[int, ...] = LOOKBACK_DAYS) -> DataFrame:
     """The dates 1, 7, 30, 90, 182 and 365 calendar days before each NAV date."""
-    d = F.col("_d")
-    return _nav_days(spark, root).select(
-        "day", *[D.date_to_int(F.date_sub(d, n)).alias(f"back_{n}") for n in back]
-    )
+    return ops.with_lookback_anchors(_nav_days(spark, root), "day", back)
 
 
 def with_reporting_period_columns(spark: SparkSession, root: str) -> DataFrame:
     """``fund_share`` rows with year, quarter, month, reporting week and month/quarter bounds."""
     shares = read_table(spark, root, "fund_share")
-    d = D.int_to_date("rq")
+    d = ops.as_date(shares, "rq")
     month_start = F.trunc(d, "month")
     quarter_start = F.trunc(d, "quarter")
     return shares.select(

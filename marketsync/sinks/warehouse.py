@@ -55,6 +55,16 @@ def _rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0))
 
 
+def count_written(df: DataFrame, write) -> int:
+    """Run ``write(df)`` and return the rows it wrote, counted during the write (no second scan).
+
+    Works for file and catalog writes; JDBC writes report no metrics.
+    """
+    out, obs = counted(df)
+    write(out)
+    return _rows(obs)
+
+
 def overwrite_table(df: DataFrame, table: str) -> int:
     """Replace all rows of ``table`` with ``df`` and keep its definition; return rows written.
 

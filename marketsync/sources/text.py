@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,10 @@ def scan_text(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(rel.alias("path"), F.col("value"))
 
 
-def split_fields(line) -> "F.Column":
-    """Fields of a line split on single spaces, trailing empty fields removed."""
-    return F.split(F.regexp_replace(line, " +$", ""), " ", -1)
+def split_fields(line, sep: str = " ") -> "F.Column":
+    """Fields of a line split on ``sep``, trailing empty fields removed."""
+    quoted = re.escape(sep)
+    return F.split(F.regexp_replace(line, f"({quoted})+$", ""), quoted, -1)
 
 
 def _is_integral(data_type) -> bool:
@@ -39,8 +41,9 @@ def parse_delimited(
     value: str = "value",
     keep: tuple[str, ...] = (),
     strict: bool = False,
+    sep: str = " ",
 ) -> tuple[DataFrame, DataFrame]:
-    """Type space-separated lines by position; return ``(rows, rejects)``.
+    """Type ``sep``-separated lines by position; return ``(rows, rejects)``.
 
     Field ``i`` of the line fills field ``i`` of ``schema``; extra fields are
     ignored. A line is valid when it has at least as many fields as the
@@ -48,7 +51,7 @@ def parse_delimited(
     fits its type. ``keep`` columns (such as path and line number) are carried
     to both outputs. In ``strict`` mode the job fails at the first invalid line.
     """
-    fields = split_fields(F.col(value))
+    fields = split_fields(F.col(value), sep)
     n = len(schema.fields)
     valid = F.lit(True)
     for i, field in enumerate(schema.fields):
@@ -73,3 +76,15 @@ def parse_delimited(
     rows = flagged.where("_valid").select(*keep, *typed)
     rejects = flagged.where(~F.col("_valid")).select(*keep, value)
     return rows, rejects
+
+
+def load_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = " ",
+                   strict: bool = True) -> DataFrame:
+    """Typed rows of the delimited text files under ``path`` (no quoting; extra fields ignored).
+
+    Strict by default: a short or non-numeric line fails the job. With
+    ``strict=False`` such lines are dropped; use ``parse_delimited`` to keep them.
+    """
+    lines = scan_text(spark, path)
+    rows, _ = parse_delimited(lines, schema, "value", keep=(), strict=strict, sep=sep)
+    return rows

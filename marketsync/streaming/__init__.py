@@ -1,0 +1,10 @@
+"""Streaming: none, by design.
+
+The sync is a batch job. Late corrections at the source are picked up by
+reloading a trailing window of trading days on every run (see
+``marketsync.plans.sync.sync_incremental``): the window's partitions are
+replaced with the source's current rows, so a correction made up to
+``lookback`` trading days late lands in the warehouse without streaming
+state, watermarks or per-row merge logic. A deployment that wants lower
+latency schedules the same batch job more often.
+"""

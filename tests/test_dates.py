@@ -111,3 +111,43 @@ def test_seconds_before(spark):
         "a timestamp_ntz, b timestamp_ntz",
     )
     assert [r[0] for r in df.select(D.seconds_before("a", "b")).collect()] == [False, True, False]
+
+
+def test_date_operators_on_tables(spark):
+    from marketsync.operators import dates as ops
+
+    df = spark.createDataFrame(
+        [(20210131, "2021-02-30", dt.datetime(2020, 2, 29, 8, 15))], "d int, s string, t timestamp_ntz"
+    )
+    out = ops.normalize_dates(df, "s", "yyyy-MM-dd", "yyyyMMdd", "s_date")
+    assert out.select("s_date", "s_date_bad").first() == (None, True)
+    out = ops.shift_dates(df, "d", 1, "month", "m")
+    out = ops.shift_dates(out, "t", 1, "year", "y")
+    r = out.select("m", "y").first()
+    assert r["m"] == 20210228 and r["y"] == dt.datetime(2021, 2, 28, 8, 15)
+    bounds = ops.with_period_bounds(df, "d", "week").select("week_start", "week_end").first()
+    assert bounds == (dt.datetime(2021, 1, 25), dt.datetime(2021, 1, 31, 23, 59, 59, 999000))
+    anchors = ops.with_lookback_anchors(df, "d", (1, 365)).select("back_1", "back_365").first()
+    assert anchors == (20210130, 20200201)
+
+
+def test_load_delimited_strict_and_separator(spark, scratch):
+    import os
+    import uuid
+
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    from marketsync.sources.text import load_delimited
+
+    folder = os.path.join(scratch, f"people_{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "people.txt"), "w", encoding="utf-8") as f:
+        f.write("1|ann|30\n2|bob|40|x\n")
+    schema = StructType([StructField("id", IntegerType()), StructField("name", StringType()),
+                         StructField("age", IntegerType())])
+    rows = sorted(tuple(r) for r in load_delimited(spark, folder, schema, sep="|").collect())
+    assert rows == [(1, "ann", 30), (2, "bob", 40)]
+    with open(os.path.join(folder, "people.txt"), "a", encoding="utf-8") as f:
+        f.write("3|cat\n")
+    with pytest.raises(Exception):
+        load_delimited(spark, folder, schema, sep="|").collect()
