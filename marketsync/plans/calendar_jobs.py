@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketsync.operators import calendar as cal_ops
@@ -128,6 +128,44 @@ def sync_window_plan(spark: SparkSession, root: str, run_date: int = RUN_DATE) -
     return counted.select("table_name", "seq", "sync_col", "window_start", "window_end", "n_trading_days")
 
 
+def correction_lag_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many trading days after its NAV date each ``fund_nav`` row arrived.
+
+    The lag of a row is the ordinal of the trading day of its update date
+    (``gxsj``) minus the ordinal of the trading day of its NAV date; rows whose
+    NAV date or update date is outside the calendar are left out. Per lag:
+    ``n_rows``, ``n_funds`` and ``share_within``, the fraction of all counted
+    rows whose lag is at most this one, which shows what lookback a window
+    sync needs to pick up a given share of late corrections.
+
+    Two broadcast joins with the calendar and one aggregation with partial
+    counts; the cumulative share runs over one row per lag value.
+    """
+    cal = load_calendar(spark, root)
+    nav = read_table(spark, root, "fund_nav").select(
+        "jjdm", "jzrq", (F.year("gxsj") * 10000 + F.month("gxsj") * 100 + F.dayofmonth("gxsj")).alias("upd")
+    )
+    nav_ord = cal.dimension("zrr", "ordinal").select(F.col("zrr").alias("_nz"), F.col("ordinal").alias("_no"))
+    upd_ord = cal.dimension("zrr", "ordinal").select(F.col("zrr").alias("_uz"), F.col("ordinal").alias("_uo"))
+    lags = (
+        nav.join(nav_ord, F.col("jzrq") == F.col("_nz"))
+        .join(upd_ord, F.col("upd") == F.col("_uz"))
+        .select("jjdm", (F.col("_uo") - F.col("_no")).alias("lag_trading_days"))
+    )
+    per_lag = lags.groupBy("lag_trading_days").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("jjdm").alias("n_funds")
+    )
+    # One row per distinct lag (bounded by the calendar's length), so a global window is cheap.
+    running = Window.orderBy("lag_trading_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = Window.partitionBy()
+    return per_lag.select(
+        "lag_trading_days",
+        "n_rows",
+        "n_funds",
+        (F.sum("n_rows").over(running) / F.sum("n_rows").over(total)).alias("share_within"),
+    )
+
+
 # --- reference SQL (DuckDB), stated from the definitions by counting trading days ---
 
 # Open days numbered 1, 2, ... in day order.
@@ -240,3 +278,16 @@ SELECT table_name, seq, sync_col, window_start, window_end,
        CAST((SELECT count(*) FROM td WHERE d BETWEEN window_start AND window_end) AS INTEGER) AS n_trading_days
 FROM w
 """
+
+CORRECTION_LAGS_SQL = """
+WITH dim AS (SELECT zrr, dense_rank() OVER (ORDER BY jyr) AS ordinal FROM trade_calendar),
+     l AS (SELECT f.jjdm, u.ordinal - n.ordinal AS lag_trading_days
+           FROM fund_nav f
+           JOIN dim n ON n.zrr = f.jzrq
+           JOIN dim u ON u.zrr = CAST(strftime(f.gxsj, '%Y%m%d') AS INTEGER)),
+     g AS (SELECT CAST(lag_trading_days AS INTEGER) AS lag_trading_days, count(*) AS n_rows,
+                  count(DISTINCT jjdm) AS n_funds FROM l GROUP BY 1)
+SELECT lag_trading_days, n_rows, n_funds,
+       CAST(sum(n_rows) OVER (ORDER BY lag_trading_days) AS DOUBLE) / sum(n_rows) OVER () AS share_within
+FROM g
+"""

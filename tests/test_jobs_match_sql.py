@@ -25,6 +25,7 @@ CASES = [
     (C.month_end_nav, C.MONTH_END_NAV_SQL),
     (C.with_trading_calendar_columns, C.SHARES_WITH_CALENDAR_SQL),
     (C.sync_window_plan, C.SYNC_WINDOWS_SQL),
+    (C.correction_lag_report, C.CORRECTION_LAGS_SQL),
     (D.normalize_issue_dates, D.ISSUE_DATES_NORMALIZED_SQL),
     (D.audit_start_before_end, D.AUDIT_START_BEFORE_END_SQL),
     (D.shift_nav_dates, D.NAV_DATES_SHIFTED_SQL),
@@ -53,6 +54,7 @@ CASES = [
     (S.sync_incremental_fund_share, S.SHARE_WINDOW_SYNCED_SQL),
     (S.audit_run_status, S.AUDIT_RUN_STATUS_SQL),
     (S.resume_sync_run, S.PENDING_SYNCS_SQL),
+    (S.sync_reconciliation, S.NAV_WINDOW_RECONCILED_SQL),
 ]
 
 
