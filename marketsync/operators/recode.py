@@ -75,5 +75,5 @@ def unmapped_codes(df: DataFrame, col: str, lookup: DataFrame, src: str = "src_c
     value per task before the shuffle; the anti-join then touches distinct values only.
     """
     counts = df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
-    keys = F.broadcast(lookup.select(F.col(src).alias("_uc_src")).distinct())
+    keys = lookup.select(F.col(src).alias("_uc_src")).distinct()
     return counts.join(keys, F.col("value") == F.col("_uc_src"), "left_anti")
