@@ -131,3 +131,46 @@ def test_sync_tables_isolates_failures_and_audits(spark, db):
     assert [r["status"] for r in log[:2]] == [1, 2] and log[0]["proc_name"] == "sync(DEMO)"
     assert log[0]["start_time"] == log[1]["start_time"] and log[0]["end_time"] is None
     assert log[1]["end_time"] >= log[1]["start_time"]
+
+
+def test_resume_reruns_only_pending_tables(spark, db):
+    from marketsync.operators.audit import pending_syncs
+
+    cal = cal_ops.trading_calendar(weekday_calendar(spark))
+    sources = {
+        "demo": spark.createDataFrame([("SH", 20210607)], "jys string, rq int"),
+        "full": spark.createDataFrame([("HK", 1)], "jys string, id int"),
+    }
+    specs = spark.createDataFrame(
+        [("demo", 2, "rq", 1, 1), ("full", 1, None, None, 2)],
+        "table_name string, sync_type int, sync_col string, jyr_dif int, seq int",
+    )
+    audit = f"{db}.audit"
+    create_table(spark, audit, SYNC_AUDIT_COLUMNS)
+    # A made-up log: on 20210607 DEMO failed and FULL succeeded; on 20210608 the run stopped in DEMO.
+    spark.createDataFrame(
+        [(1, "R1", "sync(DEMO)", "sync(DEMO)", 20210607, 3.0, dt.datetime(2021, 6, 7, 22), dt.datetime(2021, 6, 7, 22, 1), 2, "timeout", 1, None),
+         (2, "R1", "sync(FULL)", "sync(FULL)", 20210607, 1.0, dt.datetime(2021, 6, 7, 22, 2), dt.datetime(2021, 6, 7, 22, 3), 2, "", 1, None),
+         (3, "R2", "sync(DEMO)", "sync(DEMO)", 20210608, 0.0, dt.datetime(2021, 6, 8, 22), None, 1, "", 1, None)],
+        SYNC_AUDIT_COLUMNS,
+    ).write.insertInto(audit)
+    pending = pending_syncs(spark.table(audit), ["DEMO", "FULL"])
+    assert sorted((r["stat_date"], r["table_name"]) for r in pending.collect()) == [
+        (20210607, "DEMO"), (20210608, "DEMO"), (20210608, "FULL")]
+    out = sync_plan.resume_sync(spark, pending, specs, lambda n: sources[n.lower()], cal, db, audit, "RESUME")
+    assert sorted((r["stat_date"], r["table_name"], r["status"]) for r in out.collect()) == [
+        (20210607, "demo", 2), (20210608, "demo", 2), (20210608, "full", 2)]
+    assert pending_syncs(spark.table(audit), ["DEMO", "FULL"]).count() == 0
+    assert spark.table(audit).where("detail_log_id = 'RESUME'").count() == 6
+    assert spark.table(audit).where("id <= 3").count() == 3
+
+
+def test_run_sql_steps_materialises_and_times(spark, db):
+    from marketsync.plans.steps import run_sql_steps
+
+    spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "x int, k string").createOrReplaceTempView("steps_src")
+    run = run_sql_steps(spark, [("steps_a", "SELECT * FROM steps_src WHERE x > 1"),
+                                ("steps_b", "SELECT k, count(*) AS n FROM steps_a GROUP BY k")], db)
+    assert sorted(tuple(r) for r in run.result.collect()) == [("a", 1), ("b", 1)]
+    assert set(run.seconds) == {"steps_a", "steps_b"}
+    assert spark.catalog.tableExists(f"{db}.steps_a")
