@@ -66,11 +66,50 @@ def minus_one_ms(ts: Column) -> Column:
     return F.timestamp_add("MILLISECOND", F.lit(-1), ts)
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock timestamp.
+
+    Built from the calendar date and the clock fields, so no step converts the
+    value through the session time zone (where a daylight-saving gap would
+    move it by an hour).
+    """
+    c = _c(ts)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds_of_day = (F.hour(c) * 3600 + F.minute(c) * 60).cast("long")
+    micros_of_minute = (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    return days * 86_400_000_000 + seconds_of_day * 1_000_000 + micros_of_minute
+
+
+def whole_second_micros(ts: Column | str) -> Column:
+    """A wall-clock timestamp truncated to its second, as epoch microseconds."""
+    m = epoch_micros(ts)
+    return m - F.pmod(m, F.lit(1_000_000))
+
+
 def seconds_before(a: Column | str, b: Column | str) -> Column:
-    """True when ``a`` precedes ``b`` in whole seconds; NULL on either side gives false."""
-    ta = F.date_trunc("second", _c(a))
-    tb = F.date_trunc("second", _c(b))
-    return F.coalesce(ta < tb, F.lit(False))
+    """True when ``a`` precedes ``b`` in whole seconds; NULL on either side gives false.
+
+    Computed on epoch microseconds, so wall-clock times never pass through the
+    session time zone (where a daylight-saving gap would move them).
+    """
+    return F.coalesce(whole_second_micros(a) < whole_second_micros(b), F.lit(False))
+
+
+def date_text(d: Column | str) -> Column:
+    """A date as ``yyyy-MM-dd`` text, built from its parts (no time zone involved)."""
+    c = _c(d)
+    return F.when(c.isNotNull(), F.format_string("%04d-%02d-%02d", F.year(c), F.month(c), F.dayofmonth(c)))
+
+
+def wall_clock_text(ts: Column | str) -> Column:
+    """A wall-clock timestamp as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` text, built from its parts."""
+    c = _c(ts)
+    micros = F.pmod(epoch_micros(c), F.lit(1_000_000))
+    text = F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d.%06d",
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c), micros,
+    )
+    return F.when(c.isNotNull(), text)
 
 
 # --- calendar shifts -------------------------------------------------------
@@ -166,9 +205,7 @@ def week_label(date_col: Column) -> Column:
     n = reporting_week(date_col) - 1
     start = week_start_of(date_col, n)
     end = F.date_add(start, 6)
-    return F.format_string(
-        WEEK_LABEL_FORMAT, n, F.date_format(start, "yyyy-MM-dd"), F.date_format(end, "yyyy-MM-dd")
-    )
+    return F.format_string(WEEK_LABEL_FORMAT, n, date_text(start), date_text(end))
 
 
 def monday_of(date_col: Column) -> Column:
@@ -180,7 +217,7 @@ def monday_of(date_col: Column) -> Column:
 
 def elapsed_ms(start: Column | str, end: Column | str) -> Column:
     """Whole milliseconds from ``start`` to ``end``, truncated toward zero."""
-    micros = F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+    micros = epoch_micros(end) - epoch_micros(start)
     return _trunc_div(micros, 1000)
 
 

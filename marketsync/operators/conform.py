@@ -19,6 +19,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from marketsync.functions.dates import date_text, wall_clock_text
+
 
 def _by_lower_name(df: DataFrame) -> dict[str, str]:
     out: dict[str, str] = {}
@@ -65,10 +67,12 @@ def as_text(col: Column, data_type: DataType) -> Column:
     Decimals keep their scale (``12.30``), timestamps carry microseconds
     (``yyyy-MM-dd HH:mm:ss.SSSSSS``), dates are ``yyyy-MM-dd``, and NULL is ``""``.
     """
-    if isinstance(data_type, (TimestampNTZType, TimestampType)):
+    if isinstance(data_type, TimestampNTZType):
+        text = wall_clock_text(col)
+    elif isinstance(data_type, TimestampType):
         text = F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     elif isinstance(data_type, DateType):
-        text = F.date_format(col, "yyyy-MM-dd")
+        text = date_text(col)
     elif isinstance(data_type, DecimalType):
         text = col.cast("string")
     else:

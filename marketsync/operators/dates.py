@@ -43,7 +43,7 @@ def normalize_dates(df: DataFrame, col: str, pattern: str = "yyyyMMdd", out_patt
     return df.withColumns(
         {
             name: parsed,
-            f"{name}_text": F.date_format(parsed, out_pattern),
+            f"{name}_text": D.date_text(parsed) if out_pattern == "yyyy-MM-dd" else F.date_format(parsed, out_pattern),
             f"{name}_bad": F.col(col).isNotNull() & parsed.isNull(),
         }
     )

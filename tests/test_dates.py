@@ -151,3 +151,25 @@ def test_load_delimited_strict_and_separator(spark, scratch):
         f.write("3|cat\n")
     with pytest.raises(Exception):
         load_delimited(spark, folder, schema, sep="|").collect()
+
+
+def test_wall_clock_helpers_ignore_session_zone(spark):
+    """02:30 on 2024-03-10 does not exist in New York; wall-clock values must still come out unchanged."""
+    from marketsync.operators.conform import as_text
+    from pyspark.sql.types import TimestampNTZType
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [(dt.datetime(2024, 3, 10, 2, 30, 0, 123456), dt.datetime(2024, 3, 10, 3, 10))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        r = df.select(as_text(F.col("a"), TimestampNTZType()), D.seconds_before("a", "b"),
+                      D.seconds_before("b", "a"), D.date_text(F.to_date("a")), D.elapsed_ms("a", "b"),
+                      D.in_daily_window("a", "02:00", "03:00")).first()
+        assert tuple(r) == ("2024-03-10 02:30:00.123456", True, False, "2024-03-10", 2_399_876, True)
+        nulls = df.select(D.date_text(F.lit(None).cast("date")), D.wall_clock_text(F.lit(None).cast("timestamp_ntz")))
+        assert tuple(nulls.first()) == (None, None)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

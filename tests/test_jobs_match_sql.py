@@ -74,9 +74,18 @@ def _norm(v):
     return ("s", v)
 
 
-@pytest.fixture(scope="module")
-def sf(data_dir):
-    return f"{data_dir}/sf0.001"
+DATA_SETS = ["sf0.001", "odd"]
+
+
+@pytest.fixture(scope="module", params=DATA_SETS)
+def sf(request, data_dir):
+    """The smallest scale, and the copy with NULLs, repeated rows and repeated keys when present."""
+    import os
+
+    path = f"{data_dir}/{request.param}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")
@@ -121,7 +130,7 @@ def test_sync_tables_outcomes(spark, sf):
     assert got[("new_issues", 6)] == (3, True, True)
     assert got[("fund_nav_hist", 5)] == (3, True, True)
     assert got[("fund_share", 7)] == (3, True, True)
-    assert len(got) == 8
+    assert len(got) == spark.read.parquet(f"{sf}/sync_spec.parquet").count()
 
 
 def test_run_sql_steps(spark, sf):
