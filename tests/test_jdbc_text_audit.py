@@ -3,7 +3,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketsync.operators.audit import pending_syncs, run_status
 from marketsync.plans.text_jobs import parse_people

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketsync.functions.codes import recode_currency, recode_market, register_sql_functions

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from marketsync.operators import relational as rel
 from marketsync.operators.upsert import latest_per_key, upsert_by_key
