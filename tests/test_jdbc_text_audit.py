@@ -6,7 +6,7 @@ import pytest
 
 from marketsync.operators.audit import pending_syncs, run_status
 from marketsync.plans.text_jobs import parse_people
-from marketsync.sinks.jdbc import _execute, upsert_jdbc
+from marketsync.sinks.jdbc import run_statements, upsert_jdbc
 from marketsync.sources.jdbc import read_jdbc_query, read_jdbc_table
 from marketsync.sources.text import scan_text
 from tests.conftest import plan_text
@@ -29,7 +29,7 @@ def test_jdbc_read_prunes_columns(spark, derby_url):
 
 
 def test_upsert_keys_compare_exactly(spark, derby_url):
-    _execute(spark, derby_url, [
+    run_statements(spark, derby_url, [
         'CREATE TABLE STORE ("khh" VARCHAR(32) NOT NULL, "jjdm" VARCHAR(32) NOT NULL, "rq" VARCHAR(16), '
         '"fe" VARCHAR(32))'
     ], None)
