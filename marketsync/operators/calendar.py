@@ -222,22 +222,28 @@ class TradingWindow:
     n_days: int
 
 
+def shifted_ordinal(ordinal: int, is_open: bool, n: int, max_ordinal: int) -> int:
+    """The shift rule on one ordinal, for driver-side bounds (the same rule as ``shift_trading_days``)."""
+    target = ordinal + n + (1 if n < 0 and not is_open else 0)
+    return min(max(target, 1), max_ordinal)
+
+
 def trading_window(cal: TradingCalendar, run_date: int, lookback: int) -> TradingWindow:
     """The window of ``lookback`` trading days back from ``run_date``, inclusive.
 
-    Rejects a run date that is not in the calendar. One tiny job returns the
-    two bounds and the day count.
+    Rejects a run date that is not in the calendar. Two point lookups on the
+    (cached) dimension give the run date's ordinal and the window's first
+    trading day; the driver receives only these scalars.
     """
-    spark = cal.days.sparkSession
-    probe = spark.range(1).select(F.lit(run_date).cast("int").alias("r"))
-    probe = probe.join(cal.dimension("zrr"), F.col("r") == F.col("zrr"), "left")
-    probe = shift_trading_days(probe, cal, "r", -lookback, "start")
-    probe = probe.withColumn("end", F.col("r"))
-    probe = count_trading_days(probe, cal, "start", "end", "n")
-    row = probe.first()
-    if row["zrr"] is None:
+    day = cal.days.where(F.col("zrr") == F.lit(run_date)).select("jyr", "is_trading", "ordinal").first()
+    if day is None:
         raise CalendarError(f"run date {run_date} is not in the trading calendar")
-    return TradingWindow(start=row["start"], end=row["end"], n_days=row["n"])
+    start_ordinal = shifted_ordinal(day["ordinal"], day["is_trading"], -lookback, cal.max_ordinal)
+    start = (
+        cal.days.where(F.col("is_trading") & (F.col("ordinal") == F.lit(start_ordinal))).select("zrr").first()["zrr"]
+    )
+    n_days = max(day["ordinal"] - start_ordinal + 1, 0) if start <= run_date else 0
+    return TradingWindow(start=start, end=run_date, n_days=n_days)
 
 
 def filter_trading_window(
