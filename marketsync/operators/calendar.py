@@ -74,26 +74,19 @@ def trading_calendar(
 
     Fails when a day is NULL or repeated, when a trading day is NULL, or when
     the trading day decreases in day order. The size check runs as a
-    distributed aggregate before anything sorts the calendar.
+    distributed count before anything sorts the calendar.
     """
     cal = raw.select(F.col(day).cast("int").alias("zrr"), F.col(trading_day).cast("int").alias("jyr"))
-    size = cal.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("zrr").alias("n_days"),
-        F.count_if(F.col("zrr").isNull() | F.col("jyr").isNull()).alias("n_null"),
-    ).first()
-    if size["n"] > max_days:
-        raise CalendarError(f"calendar has {size['n']} rows, more than {max_days}")
-    if size["n_null"]:
-        raise CalendarError(f"calendar has {size['n_null']} rows with a NULL day or trading day")
-    if size["n_days"] != size["n"]:
-        raise CalendarError(f"calendar repeats {size['n'] - size['n_days']} days")
-    if size["n"] == 0:
+    n_rows = cal.count()
+    if n_rows > max_days:
+        raise CalendarError(f"calendar has {n_rows} rows, more than {max_days}")
+    if n_rows == 0:
         raise CalendarError("calendar is empty")
 
     # The calendar's size is bounded by the check above, so its global windows
-    # sort a bounded number of rows. The small result is cached: every join
-    # below broadcasts a projection of it, and the facts job fills the cache.
+    # sort a bounded number of rows. One sorted pass checks repeats, NULLs and
+    # decreases. The small result is cached: every join below broadcasts a
+    # projection of it, and the checking job fills the cache.
     by_day = Window.orderBy("zrr")
     checked = cal.select(
         "zrr",
@@ -101,18 +94,29 @@ def trading_calendar(
         (F.col("zrr") == F.col("jyr")).alias("is_trading"),
         F.dense_rank().over(Window.orderBy("jyr")).cast("int").alias("ordinal"),
         (F.lag("jyr").over(by_day) > F.col("jyr")).alias("_decreases"),
+        (F.lag("zrr").over(by_day) == F.col("zrr")).alias("_repeats"),
     ).cache()
     facts = checked.agg(
+        F.count_if(F.col("zrr").isNull() | F.col("jyr").isNull()).alias("n_null"),
+        F.count_if("_repeats").alias("n_repeated"),
         F.count_if("_decreases").alias("n_decreasing"),
         F.min("zrr").alias("first_day"),
         F.max("zrr").alias("last_day"),
         F.max("ordinal").alias("max_ordinal"),
     ).first()
+    problems = []
+    if facts["n_null"]:
+        problems.append(f"{facts['n_null']} rows with a NULL day or trading day")
+    if facts["n_repeated"]:
+        problems.append(f"{facts['n_repeated']} repeated days")
     if facts["n_decreasing"]:
-        raise CalendarError(f"trading day decreases at {facts['n_decreasing']} days")
+        problems.append(f"a trading day that decreases at {facts['n_decreasing']} days")
+    if problems:
+        checked.unpersist()
+        raise CalendarError("invalid calendar: " + "; ".join(problems))
     return TradingCalendar(
-        days=checked.drop("_decreases"),
-        n_days=size["n"],
+        days=checked.drop("_decreases", "_repeats"),
+        n_days=n_rows,
         first_day=facts["first_day"],
         last_day=facts["last_day"],
         max_ordinal=facts["max_ordinal"],
