@@ -10,6 +10,7 @@ and restored afterwards.
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 from contextlib import contextmanager
 
@@ -26,18 +27,24 @@ class StagingNameError(ValueError):
     """A staging table name lacks the ``tmp`` or ``ids_tmp`` prefix."""
 
 
+# Overwrite mode is a session setting, so overwrites from threads sharing a session
+# take turns: a dynamic write must never run while another thread has set static mode.
+_OVERWRITE_LOCK = threading.RLock()
+
+
 @contextmanager
 def overwrite_mode(spark: SparkSession, mode: str):
     """Set the session's partition overwrite mode for the duration of a write."""
-    old = spark.conf.get(OVERWRITE_MODE_KEY, None)
-    spark.conf.set(OVERWRITE_MODE_KEY, mode)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(OVERWRITE_MODE_KEY)
-        else:
-            spark.conf.set(OVERWRITE_MODE_KEY, old)
+    with _OVERWRITE_LOCK:
+        old = spark.conf.get(OVERWRITE_MODE_KEY, None)
+        spark.conf.set(OVERWRITE_MODE_KEY, mode)
+        try:
+            yield
+        finally:
+            if old is None:
+                spark.conf.unset(OVERWRITE_MODE_KEY)
+            else:
+                spark.conf.set(OVERWRITE_MODE_KEY, old)
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
