@@ -56,7 +56,7 @@ def test_present_partitions_only(spark, db):
     assert rows_of(spark, t, "v", "d") == [("B", 2), ("D", 4), ("a", 1), ("c", 3)]
 
 
-def test_stage_table_checks_prefix_and_reads_back(spark, db):
+def test_stage_table_requires_prefix_and_reads_back(spark, db):
     df = spark.createDataFrame([(1,), (1,)], "x int")
     with pytest.raises(StagingNameError):
         stage_table(df, f"{db}.staged")
