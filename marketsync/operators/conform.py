@@ -8,6 +8,7 @@ ones are dropped, and values that do not fit the target type become NULL
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -41,10 +42,16 @@ def fit(col: Column, source_type: DataType, target_type: DataType) -> Column:
     return col if source_type == target_type else col.try_cast(target_type)
 
 
+class ConformError(TypeError):
+    """A source column's type cannot be converted to its target column's type at all."""
+
+
 def conform(df: DataFrame, target: StructType, exclude: tuple[str, ...] = ()) -> DataFrame:
     """One projection giving ``df`` the target's columns, in its order and types.
 
     ``exclude`` names target columns to leave out (such as a static partition column).
+    A value that does not fit its target type becomes NULL; a column whose type
+    cannot be converted at all (a date into a number, say) raises ``ConformError``.
     """
     source = _by_lower_name(df)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -58,7 +65,19 @@ def conform(df: DataFrame, target: StructType, exclude: tuple[str, ...] = ()) ->
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         else:
             cols.append(fit(F.col(src), types[src], field.dataType).alias(field.name))
-    return df.select(*cols)
+    try:
+        return df.select(*cols)
+    except AnalysisException:
+        bad = []
+        for field in target.fields:
+            src = source.get(field.name.lower())
+            if src is None or field.name.lower() in skip:
+                continue
+            try:
+                df.select(fit(F.col(src), types[src], field.dataType))
+            except AnalysisException:
+                bad.append(f"{src} {types[src].simpleString()} -> {field.name} {field.dataType.simpleString()}")
+        raise ConformError("cannot convert " + "; ".join(bad)) from None
 
 
 def as_text(col: Column, data_type: DataType) -> Column:
