@@ -43,11 +43,16 @@ SYNC_AUDIT_COLUMNS = (
     "start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ, status INT, note STRING, run_type INT, channel STRING"
 )
 
+# Fund net values keyed by fund and NAV date, corrections applied; partitioned by
+# the NAV date's month (yyyyMM), so a batch of corrections rewrites few partitions.
+FUND_NAV_KEYED_COLUMNS = INFO_FUND_NAV_COLUMNS + ", gxsj TIMESTAMP_NTZ, nav_month INT"
+
 # Target name -> (columns, partition columns).
 TARGETS: dict[str, tuple[str, tuple[str, ...]]] = {
     "info_fund_nav": (INFO_FUND_NAV_COLUMNS, ("jzrq",)),
     "info_fund_share": (INFO_FUND_SHARE_COLUMNS, ("rq",)),
     "info_new_issues": (INFO_NEW_ISSUES_COLUMNS, ()),
+    "info_fund_nav_keyed": (FUND_NAV_KEYED_COLUMNS, ("nav_month",)),
 }
 
 

@@ -134,9 +134,17 @@ def overwrite_present_partitions(df: DataFrame, table: str) -> int:
 
 
 def append_rows(df: DataFrame, table: str) -> int:
-    """Append ``df`` to ``table`` (conformed); existing rows are never touched."""
+    """Append ``df`` to ``table`` (conformed); existing rows are never touched.
+
+    Rows are rebalanced by the partition columns first, so each partition
+    receives few files.
+    """
     spark = df.sparkSession
-    out, obs = counted(conform(df, spark.table(table).schema))
+    body = conform(df, spark.table(table).schema)
+    parts = partition_columns(spark, table)
+    if parts:
+        body = body.hint("rebalance", *parts)
+    out, obs = counted(body)
     out.write.insertInto(table, overwrite=False)
     return _rows(obs)
 

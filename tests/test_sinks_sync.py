@@ -174,3 +174,29 @@ def test_run_sql_steps_materialises_and_times(spark, db):
     assert sorted(tuple(r) for r in run.result.collect()) == [("a", 1), ("b", 1)]
     assert set(run.seconds) == {"steps_a", "steps_b"}
     assert spark.catalog.tableExists(f"{db}.steps_a")
+
+
+def test_upsert_rewrites_only_touched_partitions(spark, db):
+    from marketsync.plans.sync_jobs import upsert_table
+
+    t = f"{db}.keyed"
+    create_table(spark, t, "k STRING, d INT, v STRING, ts INT, m INT", ("m",))
+    spark.createDataFrame(
+        [("a", 20240105, "old", 1, 202401), ("b", 20240210, "old", 1, 202402), ("c", 20240315, "old", 1, 202403)],
+        "k string, d int, v string, ts int, m int",
+    ).write.insertInto(t)
+
+    def files(month):
+        return sorted(spark.table(t).where(F.col("m") == month).inputFiles())
+
+    untouched = {m: files(m) for m in (202401, 202403)}
+    updates = spark.createDataFrame(
+        [("b", 20240210, "new", 2), ("b", 20240210, "newer", 3), ("z", 20240220, "ins", 1), ("b", 20240210, "older", 0)],
+        "k string, d int, v string, ts int",
+    )
+    month = {"m": (F.col("d") / 100).cast("int")}
+    assert upsert_table(t, updates, ["k", "d"], ["ts"], f"{db}.tmp_keyed", month) == 2
+    assert upsert_table(t, updates, ["k", "d"], ["ts"], f"{db}.tmp_keyed", month) == 2
+    assert rows_of(spark, t, "k", "v", "m") == [
+        ("a", "old", 202401), ("b", "newer", 202402), ("c", "old", 202403), ("z", "ins", 202402)]
+    assert {m: files(m) for m in (202401, 202403)} == untouched
