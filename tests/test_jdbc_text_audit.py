@@ -28,7 +28,8 @@ def test_jdbc_read_prunes_columns(spark, derby_url):
     assert [r[0] for r in q.collect()] == [2]
 
 
-def test_upsert_keys_compare_exactly(spark, derby_url):
+@pytest.mark.parametrize("method", ["merge", "delete_insert"])
+def test_upsert_keys_compare_exactly(spark, derby_url, method):
     run_statements(spark, derby_url, [
         'CREATE TABLE STORE ("khh" VARCHAR(32) NOT NULL, "jjdm" VARCHAR(32) NOT NULL, "rq" VARCHAR(16), '
         '"fe" VARCHAR(32))'
@@ -38,8 +39,8 @@ def test_upsert_keys_compare_exactly(spark, derby_url):
          ("c2", "f1", 20240101, None)],
         "KHH string, jjdm string, rq int, fe string",
     )
-    assert upsert_jdbc(df, derby_url, "STORE", ["khh", "jjdm"], ["rq"]) == 3
-    assert upsert_jdbc(df, derby_url, "STORE", ["khh", "jjdm"], ["rq"]) == 3
+    assert upsert_jdbc(df, derby_url, "STORE", ["khh", "jjdm"], ["rq"], method=method) == 3
+    assert upsert_jdbc(df, derby_url, "STORE", ["khh", "jjdm"], ["rq"], method=method) == 3
     got = sorted(tuple(r) for r in read_jdbc_table(spark, derby_url, "STORE").collect())
     assert got == [("c1", "f1", "20240102", "2.00"), ("c1 ", "f1", "20240101", "9.00"), ("c2", "f1", "20240101", "")]
 
