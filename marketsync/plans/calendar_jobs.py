@@ -166,6 +166,27 @@ def correction_lag_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def nav_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days on which a fund has no ``fund_nav`` row, between its first and last NAV date.
+
+    Per fund (``jjdm`` as stored) the range runs from its least to its greatest
+    ``jzrq`` that is a trading day. Each fund's range is expanded over the
+    calendar's trading days (one row per fund and day, bounded by the
+    calendar's length), then the days it does have are removed with an
+    anti-join against distinct fund and date pairs, so a fund with many rows a
+    day collapses to one row per day before the shuffle. Columns:
+    ``jjdm, missing_day``.
+    """
+    cal = load_calendar(spark, root)
+    nav = cal_ops.is_trading_day(read_table(spark, root, "fund_nav").select("jjdm", "jzrq"), cal, "jzrq")
+    present = nav.distinct()
+    ranges = present.groupBy("jjdm").agg(F.min("jzrq").alias("first_day"), F.max("jzrq").alias("last_day"))
+    days = cal_ops.expand_trading_days(ranges, cal, "first_day", "last_day", "missing_day", "_seq")
+    return days.join(
+        present, (days["jjdm"] == present["jjdm"]) & (F.col("missing_day") == F.col("jzrq")), "left_anti"
+    ).select("jjdm", "missing_day")
+
+
 # --- reference SQL (DuckDB), stated from the definitions by counting trading days ---
 
 # Open days numbered 1, 2, ... in day order.
@@ -291,3 +312,12 @@ SELECT lag_trading_days, n_rows, n_funds,
        CAST(sum(n_rows) OVER (ORDER BY lag_trading_days) AS DOUBLE) / sum(n_rows) OVER () AS share_within
 FROM g
 """
+
+NAV_GAPS_SQL = """
+WITH open AS (SELECT zrr FROM trade_calendar WHERE zrr = jyr),
+     present AS (SELECT DISTINCT f.jjdm, f.jzrq FROM fund_nav f JOIN open o ON o.zrr = f.jzrq),
+     ranges AS (SELECT jjdm, min(jzrq) AS first_day, max(jzrq) AS last_day FROM present GROUP BY jjdm)
+SELECT r.jjdm, o.zrr AS missing_day
+FROM ranges r JOIN open o ON o.zrr BETWEEN r.first_day AND r.last_day
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.jjdm = r.jjdm AND p.jzrq = o.zrr)
+"""

@@ -26,6 +26,7 @@ CASES = [
     (C.with_trading_calendar_columns, C.SHARES_WITH_CALENDAR_SQL),
     (C.sync_window_plan, C.SYNC_WINDOWS_SQL),
     (C.correction_lag_report, C.CORRECTION_LAGS_SQL),
+    (C.nav_gap_report, C.NAV_GAPS_SQL),
     (D.normalize_issue_dates, D.ISSUE_DATES_NORMALIZED_SQL),
     (D.audit_start_before_end, D.AUDIT_START_BEFORE_END_SQL),
     (D.shift_nav_dates, D.NAV_DATES_SHIFTED_SQL),
