@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +18,12 @@ def scan_text(spark: SparkSession, folder: str) -> DataFrame:
     Lines are split on ``\\n`` only, so carriage returns, tabs, leading and
     trailing spaces stay in the value. Files are read in parallel splits.
     """
-    base = urlparse(folder).path.rstrip("/") + "/"
+    base = quote(urlparse(folder).path.rstrip("/") + "/")
     lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    # File paths come URI-encoded; decode after the folder prefix, keeping a literal '+'.
     file_path = F.col("_metadata.file_path")
     rel = F.substring(file_path, F.instr(file_path, F.lit(base)) + F.lit(len(base)), 1 << 30)
+    rel = F.url_decode(F.regexp_replace(rel, "\\+", "%2B"))
     return lines.select(rel.alias("path"), F.col("value"))
 
 

@@ -105,3 +105,11 @@ def test_pending_syncs(audit):
         (20240103, "B", None, None),
         (20240103, "C", None, None),
     ]
+
+
+def test_scan_text_paths_with_spaces_and_plus(spark, scratch):
+    folder = os.path.join(scratch, f"text dir {uuid.uuid4().hex[:6]}")
+    os.makedirs(os.path.join(folder, "a b"))
+    with open(os.path.join(folder, "a b", "x+y 100%.txt"), "w", encoding="utf-8") as f:
+        f.write("line\n")
+    assert [tuple(r) for r in scan_text(spark, folder).collect()] == [("a b/x+y 100%.txt", "line")]
