@@ -133,15 +133,16 @@ def overwrite_present_partitions(df: DataFrame, table: str) -> int:
     return _rows(obs)
 
 
-def append_rows(df: DataFrame, table: str) -> int:
+def append_rows(df: DataFrame, table: str, partitions: list[str] | None = None) -> int:
     """Append ``df`` to ``table`` (conformed); existing rows are never touched.
 
     Rows are rebalanced by the partition columns first, so each partition
-    receives few files.
+    receives few files. Callers that append often pass ``partitions`` (the
+    table's partition columns) to skip the catalog lookup.
     """
     spark = df.sparkSession
     body = conform(df, spark.table(table).schema)
-    parts = partition_columns(spark, table)
+    parts = partition_columns(spark, table) if partitions is None else partitions
     if parts:
         body = body.hint("rebalance", *parts)
     out, obs = counted(body)
