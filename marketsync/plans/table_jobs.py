@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketsync.operators import relational as rel
 from marketsync.operators.conform import schema_drift
 from marketsync.operators.recode import dictionary, recode_by_lookup, unmapped_codes
+from marketsync.operators.upsert import latest_per_key
 from marketsync.plans.targets import target_schema
 from marketsync.plans.workspace import work_database
 from marketsync.plans.steps import run_sql_steps as run_steps
@@ -149,6 +150,19 @@ def run_sql_steps(spark: SparkSession, root: str, materialize: bool = True) -> D
     return run_steps(spark, nav_summary_steps(20240601, 20240630), db).result
 
 
+def shares_as_of(spark: SparkSession, root: str, as_of: int = NAV_DATE) -> DataFrame:
+    """Each customer's position per fund as of ``as_of``: the ``fund_share`` row with the greatest
+    ``rq`` on or before it, and of that date the latest correction (greatest ``gxsj``).
+
+    The date filter reaches the scan; the pick is one aggregate with map-side
+    partial aggregation, so a customer with very many rows never lands whole
+    in one task. Rows tied on both are broken by the remaining columns.
+    """
+    shares = read_table(spark, root, "fund_share").where(F.col("rq") <= as_of)
+    latest = latest_per_key(shares, ["khh", "jjdm"], ["rq", "gxsj"])
+    return latest.select("khh", "jjdm", "rq", "tadm", "bz", "fe", "djfe", "sz", "gxsj")
+
+
 # --- reference SQL (DuckDB) ---
 
 NAV_FUNDS_ON_DAY_AT_SH_SQL = f"SELECT * FROM fund_nav WHERE jzrq = {NAV_DATE} AND jys = 'SH'"
@@ -196,3 +210,11 @@ GROUP BY {c}"""
 )
 
 JUNE_NAV_ROWS_SQL = "SELECT * FROM fund_nav WHERE jzrq BETWEEN 20240601 AND 20240630"
+
+SHARES_AS_OF_SQL = f"""
+SELECT khh, jjdm, rq, tadm, bz, fe, djfe, sz, gxsj FROM (
+  SELECT *, row_number() OVER (PARTITION BY khh, jjdm ORDER BY rq DESC, gxsj DESC, tadm DESC NULLS LAST,
+         bz DESC NULLS LAST, fe DESC NULLS LAST, djfe DESC NULLS LAST, sz DESC NULLS LAST) AS r
+  FROM fund_share WHERE rq <= {NAV_DATE})
+WHERE r = 1
+"""

@@ -46,6 +46,7 @@ CASES = [
     (T.union_distinct_days, T.FUND_DAY_PAIRS_DISTINCT_SQL),
     (T.intersect_priced_held_funds, T.PRICED_AND_HELD_FUNDS_SQL),
     (T.filter_by_customer_list, T.LISTED_CUSTOMER_SHARES_SQL),
+    (T.shares_as_of, T.SHARES_AS_OF_SQL),
     (T.recode_by_code_map, T.SHARES_RECODED_BY_CODE_MAP_SQL),
     (T.unmapped_code_report, T.UNMAPPED_CODES_SQL),
     (T.stage_result_table, T.JUNE_NAV_ROWS_SQL),
