@@ -200,3 +200,17 @@ def test_upsert_rewrites_only_touched_partitions(spark, db):
     assert rows_of(spark, t, "k", "v", "m") == [
         ("a", "old", 202401), ("b", "newer", 202402), ("c", "old", 202403), ("z", "ins", 202402)]
     assert {m: files(m) for m in (202401, 202403)} == untouched
+
+
+def test_touched_partitions_prune_the_scan(spark, db):
+    from marketsync.plans.sync_jobs import touched_partitions
+
+    t = f"{db}.pruned"
+    create_table(spark, t, "k STRING, m INT", ("m",))
+    spark.createDataFrame([(str(i), 202401 + i % 3) for i in range(30)], "k string, m int").write.insertInto(t)
+    updates = spark.createDataFrame([("1", 202402), ("2", 202402)], "k string, m int")
+    scoped = touched_partitions(spark.table(t), updates, ["m"], 100)
+    assert sorted({r["m"] for r in scoped.collect()}) == [202402]
+    assert "202402" in plan_text(scoped).split("PartitionFilters")[1].split("\n")[0]
+    fallback = touched_partitions(spark.table(t), updates, ["m"], 0)
+    assert sorted({r["m"] for r in fallback.collect()}) == [202402]
