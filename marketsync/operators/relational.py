@@ -118,3 +118,21 @@ def union_all(dfs: list[DataFrame], view: str | None = None) -> DataFrame:
 def union_distinct(dfs: list[DataFrame]) -> DataFrame:
     """``union_all`` then one distinct (a single shuffle on all columns)."""
     return union_all(dfs).distinct()
+
+
+def row_changes(before: DataFrame, after: DataFrame, by: list[str]) -> DataFrame:
+    """Per group ``by``: ``rows_added`` and ``rows_removed`` between two versions of the same rows.
+
+    Rows compare on all columns, NULLs equal, counting repeats (a revised row
+    is one removed and one added). After rows count +1 and before rows -1; one
+    aggregate per row version nets them out (with map-side partial sums), and
+    a second totals the non-zero nets per group. Groups without changes are
+    left out.
+    """
+    cols = after.columns
+    signed = after.withColumn("_sign", F.lit(1)).unionByName(before.select(*cols).withColumn("_sign", F.lit(-1)))
+    net = signed.groupBy(*cols).agg(F.sum("_sign").alias("_net")).where(F.col("_net") != 0)
+    return net.groupBy(*by).agg(
+        F.coalesce(F.sum(F.when(F.col("_net") > 0, F.col("_net"))), F.lit(0)).cast("long").alias("rows_added"),
+        F.coalesce(F.sum(F.when(F.col("_net") < 0, -F.col("_net"))), F.lit(0)).cast("long").alias("rows_removed"),
+    )

@@ -214,3 +214,25 @@ def test_touched_partitions_prune_the_scan(spark, db):
     assert "202402" in plan_text(scoped).split("PartitionFilters")[1].split("\n")[0]
     fallback = touched_partitions(spark.table(t), updates, ["m"], 0)
     assert sorted({r["m"] for r in fallback.collect()}) == [202402]
+
+
+def test_resync_reports_changes(spark, db):
+    from marketsync.operators.relational import row_changes
+
+    cal = cal_ops.trading_calendar(weekday_calendar(spark))
+    target = f"{db}.info_changes"
+    create_table(spark, target, "f STRING, v STRING, rq INT", ("rq",))
+    first = spark.createDataFrame(
+        [("a", "1", 20210603), ("a", "1", 20210603), ("b", "1", 20210604), ("c", "1", 20210607)],
+        "f string, v string, rq int",
+    )
+    sync_plan.sync_incremental(first, target, cal, "rq", 20210607, 2)
+    # Made-up second extract: a's repeat is gone, b is revised, c's day has no rows, d is new.
+    second = spark.createDataFrame(
+        [("a", "1", 20210603), ("b", "2", 20210604), ("d", "1", 20210604)], "f string, v string, rq int"
+    )
+    changes = sync_plan.sync_incremental_with_changes(second, target, cal, "rq", 20210607, 2, f"{db}.tmp_before", ["f"])
+    got = sorted(tuple(r) for r in changes.select("rq", "f", "rows_added", "rows_removed").collect())
+    assert got == [(20210603, "a", 0, 1), (20210604, "b", 1, 1), (20210604, "d", 1, 0)]
+    same = spark.createDataFrame([(1, None), (1, None)], "x int, y string")
+    assert row_changes(same, same, ["x"]).count() == 0
