@@ -63,6 +63,7 @@ def to_wall_clock(date_col: Column) -> Column:
 
 
 def minus_one_ms(ts: Column) -> Column:
+    """One millisecond earlier: the end of the period that ``ts`` starts."""
     return F.timestamp_add("MILLISECOND", F.lit(-1), ts)
 
 
@@ -141,6 +142,7 @@ def period_start(date_col: Column, period: str) -> Column:
 
 
 def next_period_start(date_col: Column, period: str) -> Column:
+    """First day of the period after the one holding ``date_col``."""
     period = period.lower()
     start = period_start(date_col, period)
     if period == "day":
@@ -181,6 +183,7 @@ def quarter_bounds_of(year: Column | str, quarter: Column | str) -> tuple[Column
 # --- date parts ------------------------------------------------------------
 
 def days_in_month(date_col: Column) -> Column:
+    """Number of days in the month of ``date_col`` (29 for February 2020)."""
     return F.dayofmonth(F.last_day(date_col))
 
 

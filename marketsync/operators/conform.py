@@ -39,6 +39,7 @@ def resolve_column(df: DataFrame, name: str) -> str:
 
 
 def fit(col: Column, source_type: DataType, target_type: DataType) -> Column:
+    """``col`` as ``target_type``: unchanged when the types agree, else ``try_cast``."""
     return col if source_type == target_type else col.try_cast(target_type)
 
 

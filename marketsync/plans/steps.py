@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass
 class StepRun:
+    """The last step's rows and, when steps were stored, seconds per step."""
+
     result: DataFrame
     seconds: dict[str, float] = field(default_factory=dict)
 

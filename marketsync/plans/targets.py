@@ -62,6 +62,7 @@ def target_name(source_table: str) -> str:
 
 
 def create_table(spark: SparkSession, qualified: str, columns: str, partitions: tuple[str, ...] = ()) -> None:
+    """Create a Parquet catalog table with ``columns`` (DDL) and ``partitions``, if absent."""
     part = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet{part}")
 

@@ -151,6 +151,7 @@ def append_rows(df: DataFrame, table: str, partitions: list[str] | None = None)
 
 
 def check_staging_name(name: str) -> None:
+    """Raise unless the table name (without database) starts with ``tmp`` or ``ids_tmp``, any case."""
     bare = name.split(".")[-1]
     if not STAGING_PREFIX.match(bare):
         raise StagingNameError(f"staging table {bare!r} must start with tmp or ids_tmp")

@@ -11,6 +11,7 @@ class SourceNotFound(LookupError):
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives under ``root``: ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
