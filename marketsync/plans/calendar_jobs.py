@@ -187,7 +187,7 @@ def nav_gap_report(spark: SparkSession, root: str) -> DataFrame:
     ).select("jjdm", "missing_day")
 
 
-# --- reference SQL (DuckDB), stated from the definitions by counting trading days ---
+# --- expected results as DuckDB SQL, stated from the definitions by counting trading days ---
 
 # Open days numbered 1, 2, ... in day order.
 _OPEN_DAYS = "SELECT zrr AS d, CAST(row_number() OVER (ORDER BY zrr) AS INTEGER) AS k FROM trade_calendar WHERE zrr = jyr"

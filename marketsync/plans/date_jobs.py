@@ -113,7 +113,7 @@ def with_reporting_period_columns(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ---
+# --- expected results as DuckDB SQL ---
 # DuckDB numbers weekdays Sunday = 0 to Saturday = 6; the formulas below add 1
 # where the definition counts Sunday = 1.
 

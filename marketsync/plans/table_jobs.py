@@ -163,7 +163,7 @@ def shares_as_of(spark: SparkSession, root: str, as_of: int = NAV_DATE) -> DataF
     return latest.select("khh", "jjdm", "rq", "tadm", "bz", "fe", "djfe", "sz", "gxsj")
 
 
-# --- reference SQL (DuckDB) ---
+# --- expected results as DuckDB SQL ---
 
 NAV_FUNDS_ON_DAY_AT_SH_SQL = f"SELECT * FROM fund_nav WHERE jzrq = {NAV_DATE} AND jys = 'SH'"
 

@@ -45,7 +45,7 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
     return count_words(read_table(spark, root, "text_lines"), "value")
 
 
-# --- reference SQL (DuckDB) ---
+# --- expected results as DuckDB SQL ---
 
 VALID_PEOPLE_LINES_SQL = """
 WITH f AS (SELECT path, line_no, string_split(rtrim(value, ' '), ' ') AS f

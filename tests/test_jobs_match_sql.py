@@ -1,4 +1,4 @@
-"""Each library job over the sf0.001 tables matches its DuckDB reference SQL."""
+"""Each library job over the sf0.001 tables matches the DuckDB SQL that states its expected result."""
 
 import datetime as dt
 from decimal import Decimal
