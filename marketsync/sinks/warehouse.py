@@ -72,14 +72,20 @@ def count_written(df: DataFrame, write) -> int:
     return _rows(obs)
 
 
-def overwrite_table(df: DataFrame, table: str) -> int:
+def overwrite_table(df: DataFrame, table: str, stage_as: str | None = None) -> int:
     """Replace all rows of ``table`` with ``df`` and keep its definition; return rows written.
 
-    An empty ``df`` empties the table.
+    An empty ``df`` empties the table. A static overwrite removes the old files
+    when the job starts; with ``stage_as`` (a staging table name) the new rows
+    are stored there first, so reading and transforming the source finish
+    before the target is touched and the overwrite only copies a stored table.
     """
     spark = df.sparkSession
     target = spark.table(table).schema
-    out, obs = counted(conform(df, target))
+    body = conform(df, target)
+    if stage_as is not None:
+        body = stage_table(body, stage_as)
+    out, obs = counted(body)
     with overwrite_mode(spark, "static"):
         out.write.insertInto(table, overwrite=True)
     return _rows(obs)

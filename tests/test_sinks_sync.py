@@ -236,3 +236,14 @@ def test_resync_reports_changes(spark, db):
     assert got == [(20210603, "a", 0, 1), (20210604, "b", 1, 1), (20210604, "d", 1, 0)]
     same = spark.createDataFrame([(1, None), (1, None)], "x int, y string")
     assert row_changes(same, same, ["x"]).count() == 0
+
+
+def test_overwrite_table_through_staging(spark, db):
+    t = f"{db}.staged_target"
+    create_table(spark, t, "id INT, name STRING")
+    spark.createDataFrame([(9, "stale")], "id int, name string").write.insertInto(t)
+    n = overwrite_table(spark.createDataFrame([(1, "x"), (2, "y")], "id int, name string"), t, f"{db}.tmp_stage")
+    assert n == 2 and rows_of(spark, t, "id", "name") == [(1, "x"), (2, "y")]
+    with pytest.raises(StagingNameError):
+        overwrite_table(spark.createDataFrame([(3, "z")], "id int, name string"), t, f"{db}.not_staging")
+    assert rows_of(spark, t, "id", "name") == [(1, "x"), (2, "y")]
