@@ -138,3 +138,26 @@ def test_sync_tables_outcomes(spark, sf):
 def test_run_sql_steps(spark, sf):
     rows = T.run_sql_steps(spark, sf).collect()
     assert sum(r["n_rows"] for r in rows) == T.stage_result_table(spark, sf).count()
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
+CALENDAR_JOINS = {C.shift_trading_days, C.expand_issue_trading_days, C.with_trading_calendar_columns,
+                  C.closed_day_rows, C.month_end_nav, C.nav_gap_report, C.correction_lag_report}
+
+
+@pytest.mark.parametrize("job", [c[0] for c in CASES], ids=[c[0].__name__ for c in CASES])
+def test_plans_stay_in_the_jvm(spark, data_dir, job):
+    df = job(spark, f"{data_dir}/sf0.001")
+    plan = _plan(df)
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan
+    if job in CALENDAR_JOINS and job is not C.closed_day_rows:
+        assert "BroadcastHashJoin" in plan
