@@ -218,3 +218,8 @@ SELECT khh, jjdm, rq, tadm, bz, fe, djfe, sz, gxsj FROM (
   FROM fund_share WHERE rq <= {NAV_DATE})
 WHERE r = 1
 """
+
+JUNE_NAV_BY_EXCHANGE_SQL = """
+SELECT jys, count(*) AS n_rows, count(DISTINCT jjdm) AS n_funds, sum(jjgm) AS total_jjgm
+FROM fund_nav WHERE jzrq BETWEEN 20240601 AND 20240630 GROUP BY jys
+"""

@@ -50,6 +50,7 @@ CASES = [
     (T.recode_by_code_map, T.SHARES_RECODED_BY_CODE_MAP_SQL),
     (T.unmapped_code_report, T.UNMAPPED_CODES_SQL),
     (T.stage_result_table, T.JUNE_NAV_ROWS_SQL),
+    (T.run_sql_steps, T.JUNE_NAV_BY_EXCHANGE_SQL),
     (X.load_people_lines, X.VALID_PEOPLE_LINES_SQL),
     (X.word_count, X.WORD_COUNTS_SQL),
     (S.window_exchange_summary, S.WINDOW_EXCHANGE_SUMMARY_SQL),
