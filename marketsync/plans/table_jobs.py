@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from marketsync.operators import relational as rel
 from marketsync.operators.conform import schema_drift
 from marketsync.operators.recode import dictionary, recode_by_lookup, unmapped_codes
 from marketsync.operators.upsert import latest_per_key
-from marketsync.plans.targets import target_schema
+from marketsync.plans.targets import INFO_NEW_ISSUES_COLUMNS, target_schema
 from marketsync.plans.workspace import work_database
 from marketsync.plans.steps import run_sql_steps as run_steps
 from marketsync.sinks.warehouse import stage_table
@@ -223,3 +224,23 @@ JUNE_NAV_BY_EXCHANGE_SQL = """
 SELECT jys, count(*) AS n_rows, count(DISTINCT jjdm) AS n_funds, sum(jjgm) AS total_jjgm
 FROM fund_nav WHERE jzrq BETWEEN 20240601 AND 20240630 GROUP BY jys
 """
+
+
+def _target_values(ddl: str) -> str:
+    pairs = [part.strip().split(" ", 1) for part in re.split(r",\s*(?![^()]*\))", ddl)]
+    return ", ".join(f"('{name.lower()}', '{kind.strip().lower()}')" for name, kind in pairs)
+
+
+NEW_ISSUES_SCHEMA_DRIFT_SQL = f"""
+WITH src AS (
+  SELECT lower(column_name) AS name,
+         CASE WHEN data_type = 'VARCHAR' THEN 'string' WHEN data_type = 'BIGINT' THEN 'bigint'
+              WHEN data_type = 'INTEGER' THEN 'int' ELSE lower(data_type) END AS kind
+  FROM information_schema.columns WHERE table_name = 'new_issues'),
+     tgt AS (SELECT * FROM (VALUES {_target_values(INFO_NEW_ISSUES_COLUMNS)}) v(name, kind))
+SELECT coalesce(t.name, s.name) AS column_name,
+       CASE WHEN s.name IS NULL THEN 'missing' WHEN t.name IS NULL THEN 'extra' ELSE 'retyped' END AS status,
+       s.kind AS source_type, t.kind AS target_type
+FROM tgt t FULL OUTER JOIN src s ON s.name = t.name
+WHERE s.name IS NULL OR t.name IS NULL OR s.kind <> t.kind
+"""

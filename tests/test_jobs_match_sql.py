@@ -49,6 +49,7 @@ CASES = [
     (T.shares_as_of, T.SHARES_AS_OF_SQL),
     (T.recode_by_code_map, T.SHARES_RECODED_BY_CODE_MAP_SQL),
     (T.unmapped_code_report, T.UNMAPPED_CODES_SQL),
+    (T.schema_drift_report, T.NEW_ISSUES_SCHEMA_DRIFT_SQL),
     (T.stage_result_table, T.JUNE_NAV_ROWS_SQL),
     (T.run_sql_steps, T.JUNE_NAV_BY_EXCHANGE_SQL),
     (X.load_people_lines, X.VALID_PEOPLE_LINES_SQL),
