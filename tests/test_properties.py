@@ -129,3 +129,69 @@ def test_conform_names_the_unconvertible_column(spark):
     df = spark.createDataFrame([], "Amount date, id int")
     with pytest.raises(ConformError, match="Amount date -> amount"):
         conform(df, StructType.fromDDL("id bigint, amount decimal(12,4)"))
+
+
+def brute_words(line):
+    stripped = line.rstrip(" ")
+    if stripped == "" and line != "":
+        return []
+    return stripped.split(" ")
+
+
+def brute_person(line):
+    fields = line.rstrip(" ").split(" ") if line.rstrip(" ") else ([""] if line == "" else [])
+    if len(fields) < 3:
+        return None
+    nums = []
+    for f in (fields[0], fields[2]):
+        body = f[1:] if f[:1] in "+-" else f
+        if not body or not all("0" <= ch <= "9" for ch in body):
+            return None
+        value = int(f)
+        if not -(2**31) <= value < 2**31:
+            return None
+        nums.append(value)
+    return nums[0], fields[1], nums[1]
+
+
+texts = st.lists(st.text(alphabet=["a", "B", "1", "-", "+", " ", "\t", "é"], max_size=12), min_size=1, max_size=30)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=texts)
+def test_word_count_matches_rules(spark, lines):
+    from collections import Counter
+
+    from marketsync.operators.words import word_count
+
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = {r["word"]: r["count"] for r in word_count(df).collect()}
+    want = Counter(w for line in lines for w in brute_words(line))
+    assert got == dict(want)
+
+
+people = st.lists(
+    st.tuples(st.sampled_from(["1", "-7", "+3", "x", "", "99999999999", "2147483647", "-2147483648"]),
+              st.sampled_from(["ann", "", "bé"]),
+              st.sampled_from(["30", "3a", "", "+0", "2147483648"]),
+              st.sampled_from(["", " ", "  ", " extra", "\t"])),
+    min_size=1, max_size=25,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(parts=people)
+def test_people_parsing_matches_rules(spark, parts):
+    from marketsync.plans.text_jobs import parse_people
+
+    lines = [f"{a} {b} {c}{tail}" for a, b, c, tail in parts]
+    df = spark.createDataFrame([("p", i, v) for i, v in enumerate(lines)], "path string, line_no bigint, value string")
+    good, bad = parse_people(df)
+    got = {r["line_no"]: (r["id"], r["name"], r["age"]) for r in good.collect()}
+    rejected = {r["line_no"] for r in bad.collect()}
+    for i, line in enumerate(lines):
+        want = brute_person(line)
+        if want is None:
+            assert i in rejected and i not in got, line
+        else:
+            assert got.get(i) == want, line
