@@ -119,21 +119,35 @@ def _sql_literal(value: object) -> str:
     return str(value)
 
 
+def spread_by_partition(df: DataFrame, parts: list[str], salt_buckets: int = 8) -> DataFrame:
+    """Group rows by their target partition so each partition gets few files, without one hot
+    partition landing in a single task.
+
+    With adaptive execution a ``rebalance`` hint does both: it clusters by the
+    partition columns and splits skewed ones. Without it, rows are spread over
+    ``salt_buckets`` hash buckets per partition value instead.
+    """
+    if not parts:
+        return df
+    spark = df.sparkSession
+    if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        return df.hint("rebalance", *parts)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
+    return df.repartition(*[F.col(p) for p in parts], salt)
+
+
 def overwrite_present_partitions(df: DataFrame, table: str) -> int:
     """For each partition value present in ``df``, replace that partition with its rows.
 
-    Partitions without rows in ``df`` keep their data. One dynamic overwrite:
-    a ``rebalance`` on the partition columns gives each partition few files,
-    and adaptive execution splits a partition that holds most of the rows
-    across several tasks. Returns rows written.
+    Partitions without rows in ``df`` keep their data. One dynamic overwrite;
+    ``spread_by_partition`` gives each partition few files and keeps a
+    partition that holds most of the rows from landing in one task. Returns
+    rows written.
     """
     spark = df.sparkSession
     target = spark.table(table).schema
     parts = partition_columns(spark, table)
-    body = conform(df, target)
-    if parts:
-        body = body.hint("rebalance", *parts)
-    out, obs = counted(body)
+    out, obs = counted(spread_by_partition(conform(df, target), parts))
     with overwrite_mode(spark, "dynamic"):
         out.write.insertInto(table, overwrite=True)
     return _rows(obs)
@@ -147,11 +161,8 @@ def append_rows(df: DataFrame, table: str, partitions: list[str] | None = None)
     table's partition columns) to skip the catalog lookup.
     """
     spark = df.sparkSession
-    body = conform(df, spark.table(table).schema)
     parts = partition_columns(spark, table) if partitions is None else partitions
-    if parts:
-        body = body.hint("rebalance", *parts)
-    out, obs = counted(body)
+    out, obs = counted(spread_by_partition(conform(df, spark.table(table).schema), parts))
     out.write.insertInto(table, overwrite=False)
     return _rows(obs)
 

@@ -247,3 +247,21 @@ def test_overwrite_table_through_staging(spark, db):
     with pytest.raises(StagingNameError):
         overwrite_table(spark.createDataFrame([(3, "z")], "id int, name string"), t, f"{db}.not_staging")
     assert rows_of(spark, t, "id", "name") == [(1, "x"), (2, "y")]
+
+
+def test_hot_partition_is_spread_without_adaptive_execution(spark, db):
+    from marketsync.sinks.warehouse import spread_by_partition
+
+    t = f"{db}.hot"
+    create_table(spark, t, "v INT, d INT", ("d",))
+    rows = [(i, 1 if i % 3 else 2) for i in range(3000)]
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        spread = spread_by_partition(spark.createDataFrame(rows, "v int, d int"), ["d"], 4)
+        per_task = spread.groupBy(F.spark_partition_id().alias("p"), "d").count().collect()
+        assert len([r for r in per_task if r["d"] == 1]) > 1
+        assert overwrite_present_partitions(spark.createDataFrame(rows, "v int, d int"), t) == 3000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    assert spark.table(t).count() == 3000
