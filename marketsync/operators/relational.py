@@ -136,3 +136,14 @@ def row_changes(before: DataFrame, after: DataFrame, by: list[str]) -> DataFrame
         F.coalesce(F.sum(F.when(F.col("_net") > 0, F.col("_net"))), F.lit(0)).cast("long").alias("rows_added"),
         F.coalesce(F.sum(F.when(F.col("_net") < 0, -F.col("_net"))), F.lit(0)).cast("long").alias("rows_removed"),
     )
+
+
+def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows present in both inputs, each once (set intersection, NULLs equal).
+
+    Both inputs are de-duplicated first: Spark plans ``intersect`` as a
+    semi-join against the raw right side, so a value repeated across a third
+    of that side would otherwise reach one task whole; the distinct's
+    map-side partial aggregation collapses it before the shuffle.
+    """
+    return a.distinct().intersect(b.distinct())

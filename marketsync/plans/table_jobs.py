@@ -72,7 +72,7 @@ def intersect_priced_held_funds(spark: SparkSession, root: str) -> DataFrame:
     """Fund codes with net values that customers also hold, each once."""
     priced = read_table(spark, root, "fund_nav").select("jjdm")
     held = read_table(spark, root, "fund_share").select("jjdm")
-    return priced.intersect(held)
+    return rel.intersect_distinct(priced, held)
 
 
 def filter_by_customer_list(spark: SparkSession, root: str, customers: str = CUSTOMER_LIST) -> DataFrame:
