@@ -113,3 +113,16 @@ def test_scan_text_paths_with_spaces_and_plus(spark, scratch):
     with open(os.path.join(folder, "a b", "x+y 100%.txt"), "w", encoding="utf-8") as f:
         f.write("line\n")
     assert [tuple(r) for r in scan_text(spark, folder).collect()] == [("a b/x+y 100%.txt", "line")]
+
+
+def test_jdbc_query_reads_in_parallel_and_pushes_filters(spark, derby_url):
+    spark.range(100).selectExpr("CAST(id AS INT) AS rq", "CAST(id % 7 AS STRING) AS k").write.jdbc(
+        derby_url, "R", mode="errorifexists"
+    )
+    df = read_jdbc_query(spark, derby_url, 'SELECT "rq", "k" FROM R', partition_column="rq",
+                         lower_bound=0, upper_bound=100, num_partitions=4)
+    assert df.rdd.getNumPartitions() == 4
+    assert sorted(r["rq"] for r in df.collect()) == list(range(100))
+    window = df.where(df["rq"].between(10, 19))
+    assert "PushedFilters" in plan_text(window) and "GreaterThanOrEqual(rq,10)" in plan_text(window)
+    assert window.count() == 10
