@@ -126,3 +126,32 @@ def test_jdbc_query_reads_in_parallel_and_pushes_filters(spark, derby_url):
     window = df.where(df["rq"].between(10, 19))
     assert "PushedFilters" in plan_text(window) and "GreaterThanOrEqual(rq,10)" in plan_text(window)
     assert window.count() == 10
+
+
+def test_window_sync_from_a_database(spark, derby_url):
+    from marketsync.operators import calendar as cal_ops
+    from marketsync.plans import sync as sync_plan
+    from marketsync.plans.targets import SYNC_AUDIT_COLUMNS, create_table
+    from marketsync.plans.workspace import work_database
+    from marketsync.sources.jdbc import jdbc_source
+    from tests.conftest import weekday_calendar
+
+    spark.createDataFrame(
+        [("SH", "f1", 20210602), ("SZ", "f1", 20210604), ("SH", "f2", 20210605), ("HK", "f2", 20210607)],
+        "jys string, jjdm string, rq int",
+    ).write.jdbc(derby_url, "DEMO_NAV", mode="errorifexists")
+    cal = cal_ops.trading_calendar(weekday_calendar(spark))
+    db = work_database(spark, "jdbc_sync")
+    resolve = jdbc_source(spark, derby_url)
+    source = resolve("demo_nav")
+    window = cal_ops.filter_trading_window(source, cal, "rq", 20210607, 2)
+    assert "GreaterThanOrEqual(rq,20210603)" in plan_text(window)
+    specs = spark.createDataFrame([("demo_nav", 2, "RQ", 2, 1), ("absent", 1, None, None, 2)],
+                                  "table_name string, sync_type int, sync_col string, jyr_dif int, seq int")
+    audit = f"{db}.audit"
+    create_table(spark, audit, SYNC_AUDIT_COLUMNS)
+    out = {r["table_name"]: (r["status"], r["rows_written"])
+           for r in sync_plan.sync_tables(spark, specs, resolve, cal, 20210607, db, audit, "J").collect()}
+    assert out == {"demo_nav": (2, 2), "absent": (3, None)}
+    got = sorted(tuple(r) for r in spark.table(f"{db}.info_demo_nav").select("jys", "jjdm", "rq").collect())
+    assert got == [("1", "f1", 20210604), ("8", "f2", 20210607)]
