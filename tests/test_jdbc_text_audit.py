@@ -26,6 +26,9 @@ def test_jdbc_read_prunes_columns(spark, derby_url):
     assert "fe" not in plan_text(out).split("ReadSchema")[-1].split("\n")[0]
     q = read_jdbc_query(spark, derby_url, 'SELECT "rq" FROM T WHERE "rq" > 1')
     assert [r[0] for r in q.collect()] == [2]
+    split = read_jdbc_table(spark, derby_url, "T", ["khh"], partition_column="rq", lower_bound=1,
+                            upper_bound=3, num_partitions=2)
+    assert split.rdd.getNumPartitions() == 2 and sorted(r[0] for r in split.collect()) == ["a", "b"]
 
 
 @pytest.mark.parametrize("method", ["merge", "delete_insert"])
