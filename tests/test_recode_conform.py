@@ -69,3 +69,9 @@ def test_schema_drift():
         ("gxrq", "missing", None, "int"),
         ("x", "extra", "int", None),
     ]
+
+
+def test_empty_lookup_passes_values_through(spark):
+    facts = spark.createDataFrame([("SH",), (None,)], "c string")
+    lookup = spark.createDataFrame([], "src_code string, dst_code string")
+    assert sorted(r[0] or "" for r in recode_by_lookup(facts, "c", lookup).collect()) == ["", "SH"]

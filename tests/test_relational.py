@@ -78,3 +78,9 @@ def test_upsert_by_key_is_idempotent(spark):
     want = sorted([("a", 3, "newer"), ("b", 1, "keep"), ("c", 1, "ins"), (None, 5, "nk")], key=str)
     assert sorted(map(tuple, once.collect()), key=str) == want
     assert sorted(map(tuple, twice.collect()), key=str) == want
+
+
+def test_union_with_an_empty_input(spark):
+    empty = spark.createDataFrame([], "v int")
+    assert [r[0] for r in rel.union_all([ints(spark, [1, 1]), empty]).collect()] == [1, 1]
+    assert rel.union_distinct([empty, empty]).count() == 0

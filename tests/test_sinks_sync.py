@@ -265,3 +265,13 @@ def test_hot_partition_is_spread_without_adaptive_execution(spark, db):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", old)
     assert spark.table(t).count() == 3000
+
+
+def test_empty_window_leaves_target_unchanged(spark, db):
+    cal = cal_ops.trading_calendar(weekday_calendar(spark))
+    target = f"{db}.info_empty"
+    create_table(spark, target, "v STRING, rq INT", ("rq",))
+    spark.createDataFrame([("old", 20210604)], "v string, rq int").write.insertInto(target)
+    source = spark.createDataFrame([("x", 20210531)], "v string, rq int")
+    assert sync_plan.sync_incremental(source, target, cal, "rq", 20210607, 2) == 0
+    assert rows_of(spark, target, "v", "rq") == [("old", 20210604)]
