@@ -17,7 +17,7 @@ from marketsync.functions.codes import DEFAULT_RECODE_RULES, recode
 DEFAULT_LOOKUP_BROADCAST_LIMIT = 1_000_000
 
 
-class LookupError_(ValueError):
+class LookupConflictError(ValueError):
     """A lookup table maps one source value to more than one target value."""
 
 
@@ -46,7 +46,7 @@ def validated_lookup(lookup: DataFrame, src: str = "src_code", dst: str = "dst_c
     per_key = lookup.groupBy(src).agg(F.count_distinct(dst).alias("n"))
     facts = per_key.agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("n") > 1).alias("bad")).first()
     if facts["bad"]:
-        raise LookupError_(f"{facts['bad']} lookup keys map to more than one value")
+        raise LookupConflictError(f"{facts['bad']} lookup keys map to more than one value")
     return lookup, facts["keys"]
 
 

@@ -3,7 +3,7 @@ from pyspark.sql.types import StructType
 
 from marketsync.functions.codes import recode_currency, recode_market, register_sql_functions
 from marketsync.operators.conform import conform, conform_as_strings, schema_drift
-from marketsync.operators.recode import LookupError_, recode_by_lookup, recode_columns, unmapped_codes
+from marketsync.operators.recode import LookupConflictError, recode_by_lookup, recode_columns, unmapped_codes
 
 
 def test_market_and_currency_codes(spark):
@@ -30,7 +30,7 @@ def test_lookup_repeats_count_once_and_conflicts_fail(spark):
     lookup = spark.createDataFrame([("SH", "2"), ("SH", "2"), ("SZ", "1")], "src_code string, dst_code string")
     assert [r[0] for r in recode_by_lookup(facts, "c", lookup).orderBy("c").collect()] == [None, "2", "SZ "]
     bad = spark.createDataFrame([("SH", "2"), ("SH", "9")], "src_code string, dst_code string")
-    with pytest.raises(LookupError_):
+    with pytest.raises(LookupConflictError):
         recode_by_lookup(facts, "c", bad)
 
 
