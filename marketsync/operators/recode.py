@@ -37,8 +37,7 @@ def dictionary(code_map: DataFrame, name: str, src: str = "src_code", dst: str =
     return code_map.where(F.col(dict_col) == F.lit(name)).select(src, dst).distinct()
 
 
-def validated_lookup(lookup: DataFrame, src: str = "src_code", dst: str = "dst_code",
-                     broadcast_limit: int = DEFAULT_LOOKUP_BROADCAST_LIMIT) -> tuple[DataFrame, int]:
+def validated_lookup(lookup: DataFrame, src: str = "src_code", dst: str = "dst_code") -> tuple[DataFrame, int]:
     """Check that every source value has one target; return the lookup and its size.
 
     One distributed aggregate; the driver receives two numbers.
@@ -58,7 +57,7 @@ def recode_by_lookup(df: DataFrame, col: str, lookup: DataFrame, src: str = "src
     validated unique, so the join never multiplies rows.
     It is broadcast when its checked size allows; otherwise a shuffle join.
     """
-    lookup, n_keys = validated_lookup(lookup.select(src, dst).distinct(), src, dst, broadcast_limit)
+    lookup, n_keys = validated_lookup(lookup.select(src, dst).distinct(), src, dst)
     side = lookup.select(F.col(src).alias("_rc_src"), F.col(dst).alias("_rc_dst"))
     if n_keys <= broadcast_limit:
         side = F.broadcast(side)
