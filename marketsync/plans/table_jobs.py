@@ -117,7 +117,7 @@ def unmapped_code_report(spark: SparkSession, root: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Columns of ``new_issues`` that are missing, extra or retyped against its warehouse target."""
     source = read_table(spark, root, "new_issues").schema
-    rows = schema_drift(source, target_schema(spark, "info_new_issues"))
+    rows = schema_drift(source, target_schema("info_new_issues"))
     return spark.createDataFrame(rows, "column_name string, status string, source_type string, target_type string")
 
 

@@ -8,6 +8,7 @@ source schema with lower-case names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Daily fund net values; partitioned by net value date. The source's update
 # time (gxsj) is not kept.
@@ -88,8 +89,6 @@ def ensure_target(spark: SparkSession, database: str, name: str, like: DataFrame
     return qualified
 
 
-def target_schema(spark: SparkSession, name: str):
+def target_schema(name: str) -> StructType:
     """The schema of a defined target, in definition order (partition columns included)."""
-    from pyspark.sql.types import StructType
-
     return StructType.fromDDL(TARGETS[name][0])
