@@ -51,6 +51,12 @@ class TradingCalendar:
     last_day: int
     max_ordinal: int
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Free the cached dimension; plans built from it recompute it if they run later."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
     def dimension(self, *cols: str) -> DataFrame:
         """The dimension, broadcast when its checked size allows it."""
@@ -121,6 +127,7 @@ def trading_calendar(
         last_day=facts["last_day"],
         max_ordinal=facts["max_ordinal"],
         broadcast_limit=broadcast_limit,
+        cached=checked,
     )
 
 

@@ -133,3 +133,11 @@ def test_shift_plan_broadcasts_and_stays_in_jvm(spark, cal):
     plan = plan_text(cal_ops.shift_trading_days(df, cal, "d", "n", "s"))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "EvalPython" not in plan
+
+
+def test_release_frees_the_cache_and_keeps_results(spark):
+    cal = cal_ops.trading_calendar(weekday_calendar(spark))
+    df = spark.createDataFrame([(20210604, 1)], "d int, n int")
+    shifted = cal_ops.shift_trading_days(df, cal, "d", "n", "s")
+    cal.release()
+    assert shifted.first()["s"] == 20210607
