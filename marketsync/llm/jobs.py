@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsync.llm import language, line_quality, main_text, mixing, nearest_vectors, piece_tokenizer, toxicity
+from marketsync.llm import language, line_quality, main_text, mixing, nearest_vectors, passages, piece_tokenizer, similar_texts, toxicity
 from marketsync.llm.stored import StoredTables
 from marketsync.sources.tables import read_table
 
@@ -75,3 +75,13 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.with_main_text(read_table(spark, root, "pages"))
+
+
+def find_similar_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicates of every document, and its number of links."""
+    return similar_texts.similar_texts(read_table(spark, root, "documents"))
+
+
+def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of at least 50 words that an earlier document holds as well."""
+    return passages.repeated_passages(read_table(spark, root, "documents"))
