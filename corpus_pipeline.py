@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsync.llm import mixing, passages, piece_tokenizer, similar_texts, toxicity
-from marketsync.llm.jobs import fold, piece_model_path, repeating_weights
+from marketsync.llm.jobs import piece_model_path, repeating_weights, training_labels
 from marketsync.plans.workspace import shared_dir
 from marketsync.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a lexicon learned from two thirds of the labels does not predict as toxic."""
-    labels = read_table(spark, sf_dir, "labels").where(F.col("toxic").isNotNull() & (fold("doc_id", 3) != 1))
-    model = toxicity.train_toxicity_model(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.train_toxicity_model(docs, training_labels(spark, sf_dir))
     return toxicity.with_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
 
 

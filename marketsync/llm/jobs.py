@@ -50,16 +50,17 @@ def digest_tokens(spark: SparkSession, root: str) -> DataFrame:
     return piece_tokenizer.token_digests(read_table(spark, root, "documents"), piece_model_path())
 
 
-def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
-    """A lexicon learned from two thirds of the labelled documents."""
-    labels = read_table(spark, root, "labels").where(F.col("toxic").isNotNull() & (fold("doc_id", 3) != 1)).select("doc_id", "toxic")
-    return toxicity.train_toxicity_model(read_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
+def training_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity labels of two thirds of the labelled documents."""
+    return read_table(spark, root, "labels").where(fold("doc_id", 3) != 1).select("doc_id", "toxic")
 
 
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document, by a model that never saw the ``held_out`` third."""
     held_out = (fold("doc_id", 3) == 1).alias("held_out")
-    return toxicity.with_toxicity(read_table(spark, root, "documents"), toxicity_model(spark, root), keep=[F.col("doc_id"), held_out])
+    docs = read_table(spark, root, "documents")
+    model = toxicity.train_toxicity_model(docs, training_labels(spark, root))
+    return toxicity.with_toxicity(docs, model, keep=[F.col("doc_id"), held_out])
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsync.llm.sampling import sample_per_label
+from marketsync.llm.stored import StoredTables
 
 #: Letters of other scripts that look like Latin ones, then digits and signs written for letters.
 LOOK_ALIKES = dict(zip("аеорсухіѕјһԁԛԝкмтвнαοινρτυχκɑɡıǀ", "aeopcyxisjhdqwkmtbhaoivptuxkagil"))
@@ -114,7 +115,8 @@ def choose_terms(found: dict[str, tuple[float, int]]) -> dict[str, float]:
 
 
 def train_toxicity_model(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -125,10 +127,14 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn a lexicon and its curve from a bounded sample: ``texts_per_label`` texts of each label.
 
+    ``labels`` holds ``id_col`` and ``label_col`` (1 toxic, 0 clean; rows with null take no part).
+
     A term is a word or word beginning in at least ``least_texts`` toxic texts whose odds there are
     ``least_odds`` times those in clean texts; see :func:`choose_terms` for overlapping ones. Two-word phrases that hold a term, but only in clean texts, become exceptions.
     """
-    sample = sample_per_label(labelled.select(id_col, text_col, label_col), id_col, label_col, texts_per_label).select(label_col, text_col)
+    chosen = sample_per_label(labels.select(id_col, label_col), id_col, label_col, texts_per_label)
+    texts = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)  # two labels' samples at most
+    sample = StoredTables(docs.sparkSession).write(texts.select(label_col, text_col), "labelled")
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
