@@ -15,7 +15,6 @@ Subpackages:
 - ``operators``: DataFrame -> DataFrame transformations.
 - ``sinks``: warehouse writes (table, partition, staging) and keyed upserts.
 - ``plans``: complete jobs built from the above (syncs, reports).
-- ``streaming``: notes on the batch-only design of the sync.
 """
 
 __version__ = "0.1.0"

@@ -9,7 +9,7 @@ such copies count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STATUS_BEGUN = 1
@@ -35,9 +35,12 @@ def run_status(audit: DataFrame) -> DataFrame:
     """One row per run: date, time span, and counts of ok, failed and unfinished syncs.
 
     ``outcome`` is ``stopped`` when a sync never ended, else ``failed`` when one
-    failed, else ``ok``. Two aggregations: copies collapse, then runs summarise.
+    failed, else ``ok``. A log that has a row for a sync's begin and one for its
+    end counts the two as one sync. Copies collapse first, then runs summarise.
     """
     log = without_relogged_copies(audit)
+    ended = F.max(F.col("status") != STATUS_BEGUN).over(Window.partitionBy("detail_log_id", "proc_name", "start_time"))
+    log = log.withColumn("_ended", ended).where((F.col("status") != STATUS_BEGUN) | ~F.col("_ended"))
     ok = succeeded()
     return log.groupBy("detail_log_id").agg(
         F.min("stat_date").alias("stat_date"),
@@ -45,7 +48,7 @@ def run_status(audit: DataFrame) -> DataFrame:
         F.max("end_time").alias("last_end"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(ok).alias("n_ok"),
-        F.count_if((F.col("status") == STATUS_ENDED) & ~ok).alias("n_failed"),
+        F.count_if(F.col("status").isin(STATUS_ENDED, STATUS_FAILED) & ~ok).alias("n_failed"),
         F.count_if(F.col("status") == STATUS_BEGUN).alias("n_unfinished"),
     ).withColumn(
         "outcome",

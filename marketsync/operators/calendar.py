@@ -6,9 +6,9 @@ dimension adds ``is_trading`` (zrr = jyr) and ``ordinal``, the dense rank of
 ``jyr``, so moving by trading days becomes integer arithmetic on ordinals plus
 an equi-join back to days.
 
-A century of days is about 36,500 rows, so the dimension is validated once,
-its size is checked against ``broadcast_limit``, and it is broadcast into
-joins with large fact tables; no join with it shuffles the fact side.
+A century of days is about 36,500 rows, so Spark broadcasts the dimension into
+joins with large fact tables by itself. It is read anew by every plan, so a
+calendar that grows is seen at once.
 
 Shift rules (``shift_trading_days``):
 
@@ -29,9 +29,6 @@ from pyspark.sql import functions as F
 
 from marketsync.functions.dates import int_to_date
 
-DEFAULT_BROADCAST_LIMIT = 1_000_000
-DEFAULT_MAX_DAYS = 5_000_000
-
 
 class CalendarError(ValueError):
     """The calendar input breaks its rules, or a date is outside it."""
@@ -42,57 +39,55 @@ class TradingCalendar:
     """A validated calendar dimension and the facts learnt while validating it.
 
     ``days`` has columns ``zrr, jyr, is_trading, ordinal``. The scalar fields
-    come from one aggregate over the calendar and bound its size.
+    come from one aggregate over the calendar. ``n_open`` counts its open days;
+    ``max_ordinal`` can be greater, as a calendar may start on a closed day or
+    lack an open one that closed days point to.
     """
 
     days: DataFrame
-    n_days: int
     first_day: int
     last_day: int
     max_ordinal: int
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT
-    cached: DataFrame | None = None
-
-    def release(self) -> None:
-        """Free the cached dimension; plans built from it recompute it if they run later."""
-        if self.cached is not None:
-            self.cached.unpersist()
+    n_open: int
 
     def dimension(self, *cols: str) -> DataFrame:
-        """The dimension, broadcast when its checked size allows it."""
-        df = self.days.select(*cols) if cols else self.days
-        return F.broadcast(df) if self.n_days <= self.broadcast_limit else df
+        """The dimension, or some of its columns."""
+        return self.days.select(*cols) if cols else self.days
 
     def trading_days(self) -> DataFrame:
-        """Open days only: ``ordinal, trading_day``, one row per ordinal."""
-        df = self.days.where("is_trading").select("ordinal", F.col("zrr").alias("trading_day"))
-        return F.broadcast(df) if self.n_days <= self.broadcast_limit else df
+        """``ordinal, trading_day``, one row per trading day that the calendar names."""
+        return self.days.select("ordinal", F.col("jyr").alias("trading_day")).distinct()
+
+    def open_days(self) -> DataFrame:
+        """``number, trading_day``: the calendar's open days, numbered from 1."""
+        number = F.row_number().over(Window.orderBy("zrr"))
+        return self.days.where("is_trading").select(number.alias("number"), F.col("zrr").alias("trading_day"))
+
+    def open_counts(self) -> DataFrame:
+        """``day, n_open, is_open`` for every date from the first to the last day, listed or not:
+        the number of open days up to it, and whether it is one."""
+        spark = self.days.sparkSession
+        dates = F.sequence(F.to_date(F.lit(str(self.first_day)), "yyyyMMdd"), F.to_date(F.lit(str(self.last_day)), "yyyyMMdd"))
+        every = spark.range(1).select(F.explode(dates).alias("d")).select(F.date_format("d", "yyyyMMdd").cast("int").alias("day"))
+        joined = every.join(self.days, F.col("day") == F.col("zrr"), "left")
+        is_open = F.coalesce("is_trading", F.lit(False))
+        return joined.select("day", F.count_if(is_open).over(Window.orderBy("day")).alias("n_open"), is_open.alias("is_open"))
 
 
 def trading_calendar(
     raw: DataFrame,
     day: str = "zrr",
     trading_day: str = "jyr",
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    max_days: int = DEFAULT_MAX_DAYS,
 ) -> TradingCalendar:
     """Validate ``raw`` and build the trading-calendar dimension.
 
     Fails when a day is NULL or repeated, when a trading day is NULL, or when
-    the trading day decreases in day order. The size check runs as a
-    distributed count before anything sorts the calendar.
+    the trading day decreases in day order.
     """
     cal = raw.select(F.col(day).cast("int").alias("zrr"), F.col(trading_day).cast("int").alias("jyr"))
-    n_rows = cal.count()
-    if n_rows > max_days:
-        raise CalendarError(f"calendar has {n_rows} rows, more than {max_days}")
-    if n_rows == 0:
-        raise CalendarError("calendar is empty")
 
-    # The calendar's size is bounded by the check above, so its global windows
-    # sort a bounded number of rows. One sorted pass checks repeats, NULLs and
-    # decreases. The small result is cached: every join below broadcasts a
-    # projection of it, and the checking job fills the cache.
+    # With one row per day a calendar stays small, so one task can sort it. One
+    # sorted pass checks repeats, NULLs and decreases.
     by_day = Window.orderBy("zrr")
     checked = cal.select(
         "zrr",
@@ -101,8 +96,10 @@ def trading_calendar(
         F.dense_rank().over(Window.orderBy("jyr")).cast("int").alias("ordinal"),
         (F.lag("jyr").over(by_day) > F.col("jyr")).alias("_decreases"),
         (F.lag("zrr").over(by_day) == F.col("zrr")).alias("_repeats"),
-    ).cache()
+    )
     facts = checked.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if("is_trading").alias("n_open"),
         F.count_if(F.col("zrr").isNull() | F.col("jyr").isNull()).alias("n_null"),
         F.count_if("_repeats").alias("n_repeated"),
         F.count_if("_decreases").alias("n_decreasing"),
@@ -110,6 +107,8 @@ def trading_calendar(
         F.max("zrr").alias("last_day"),
         F.max("ordinal").alias("max_ordinal"),
     ).first()
+    if facts["n_rows"] == 0:
+        raise CalendarError("calendar is empty")
     problems = []
     if facts["n_null"]:
         problems.append(f"{facts['n_null']} rows with a NULL day or trading day")
@@ -118,16 +117,13 @@ def trading_calendar(
     if facts["n_decreasing"]:
         problems.append(f"a trading day that decreases at {facts['n_decreasing']} days")
     if problems:
-        checked.unpersist()
         raise CalendarError("invalid calendar: " + "; ".join(problems))
     return TradingCalendar(
         days=checked.drop("_decreases", "_repeats"),
-        n_days=n_rows,
         first_day=facts["first_day"],
         last_day=facts["last_day"],
         max_ordinal=facts["max_ordinal"],
-        broadcast_limit=broadcast_limit,
-        cached=checked,
+        n_open=facts["n_open"],
     )
 
 
@@ -162,39 +158,22 @@ def shift_trading_days(
     )
 
 
-def _first_open_ordinal(cal: TradingCalendar, date_col: Column) -> Column:
-    """Ordinal of the first trading day on or after a date (expects the joined dimension)."""
-    return F.when(date_col < F.lit(cal.first_day), F.lit(1)).when(
-        date_col > F.lit(cal.last_day), F.lit(cal.max_ordinal + 1)
-    ).otherwise(F.col("_lo_ord") + F.when(F.col("_lo_open"), 0).otherwise(1))
-
-
-def _last_open_ordinal(cal: TradingCalendar, date_col: Column) -> Column:
-    """Ordinal of the last trading day on or before a date (expects the joined dimension)."""
-    return F.when(date_col < F.lit(cal.first_day), F.lit(0)).when(
-        date_col > F.lit(cal.last_day), F.lit(cal.max_ordinal)
-    ).otherwise(F.col("_hi_ord"))
-
-
 def _with_range_ordinals(df: DataFrame, cal: TradingCalendar, start: str, end: str) -> DataFrame:
-    """Add ``_lo`` and ``_hi``: ordinals of the first and last trading day in [start, end].
+    """Add ``_lo`` and ``_hi``: numbers of the first and last open day in [start, end].
 
     Both are NULL unless both bounds are valid ``yyyyMMdd`` dates. Bounds outside
-    the calendar are allowed; only calendar trading days inside the range count.
+    the calendar, and dates that it lacks inside, are allowed; only its open days
+    inside the range count.
     """
-    lo_dim = cal.dimension("zrr", "is_trading", "ordinal").select(
-        F.col("zrr").alias("_lo_day"), F.col("is_trading").alias("_lo_open"), F.col("ordinal").alias("_lo_ord")
-    )
-    hi_dim = cal.dimension("zrr", "ordinal").select(F.col("zrr").alias("_hi_day"), F.col("ordinal").alias("_hi_ord"))
+    lo = cal.open_counts().select(F.col("day").alias("_lo_day"), (F.col("n_open") + F.when(F.col("is_open"), 0).otherwise(1)).alias("_lo_no"))
+    hi = cal.open_counts().select(F.col("day").alias("_hi_day"), F.col("n_open").alias("_hi_no"))
     valid = int_to_date(start).isNotNull() & int_to_date(end).isNotNull()
     s, e = F.col(start), F.col(end)
-    return (
-        df.join(lo_dim, s == F.col("_lo_day"), "left")
-        .join(hi_dim, e == F.col("_hi_day"), "left")
-        .withColumn("_lo", F.when(valid, _first_open_ordinal(cal, s)))
-        .withColumn("_hi", F.when(valid, _last_open_ordinal(cal, e)))
-        .drop("_lo_day", "_lo_open", "_lo_ord", "_hi_day", "_hi_ord")
-    )
+    first = F.when(s < cal.first_day, F.lit(1)).when(s > cal.last_day, F.lit(cal.n_open + 1)).otherwise(F.col("_lo_no"))
+    last = F.when(e < cal.first_day, F.lit(0)).when(e > cal.last_day, F.lit(cal.n_open)).otherwise(F.col("_hi_no"))
+    joined = df.join(lo, s == F.col("_lo_day"), "left").join(hi, e == F.col("_hi_day"), "left")
+    bounds = {"_lo": F.when(valid, first).cast("int"), "_hi": F.when(valid, last).cast("int")}
+    return joined.withColumns(bounds).drop("_lo_day", "_lo_no", "_hi_day", "_hi_no")
 
 
 def expand_trading_days(
@@ -204,11 +183,11 @@ def expand_trading_days(
 
     A range starting on a closed day starts at the next trading day; a start
     after the end gives no rows; invalid or NULL bounds give no rows. The range
-    becomes ordinals, ``sequence`` lists them and a broadcast join maps them back.
+    becomes numbers of open days, ``sequence`` lists them and a join maps them back.
     """
     ranged = _with_range_ordinals(df, cal, start, end).where(F.col("_lo") <= F.col("_hi"))
     exploded = ranged.withColumn("_ord", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
-    trading = cal.trading_days().select(F.col("ordinal").alias("_ord"), F.col("trading_day").alias(out))
+    trading = cal.open_days().select(F.col("number").alias("_ord"), F.col("trading_day").alias(out))
     return (
         exploded.join(trading, "_ord")
         .withColumn(seq, (F.col("_ord") - F.col("_lo") + 1).cast("int"))
@@ -243,16 +222,14 @@ def trading_window(cal: TradingCalendar, run_date: int, lookback: int) -> Tradin
     """The window of ``lookback`` trading days back from ``run_date``, inclusive.
 
     Rejects a run date that is not in the calendar. Two point lookups on the
-    (cached) dimension give the run date's ordinal and the window's first
+    dimension give the run date's ordinal and the window's first
     trading day; the driver receives only these scalars.
     """
     day = cal.days.where(F.col("zrr") == F.lit(run_date)).select("jyr", "is_trading", "ordinal").first()
     if day is None:
         raise CalendarError(f"run date {run_date} is not in the trading calendar")
     start_ordinal = shifted_ordinal(day["ordinal"], day["is_trading"], -lookback, cal.max_ordinal)
-    start = (
-        cal.days.where(F.col("is_trading") & (F.col("ordinal") == F.lit(start_ordinal))).select("zrr").first()["zrr"]
-    )
+    start = cal.days.where(F.col("ordinal") == F.lit(start_ordinal)).select("jyr").first()["jyr"]
     n_days = max(day["ordinal"] - start_ordinal + 1, 0) if start <= run_date else 0
     return TradingWindow(start=start, end=run_date, n_days=n_days)
 
@@ -271,7 +248,7 @@ def filter_trading_window(
         F.col("zrr").alias("_win_day")
     )
     return df.where(F.col(col).between(window.start, window.end)).join(
-        F.broadcast(days), F.col(col) == F.col("_win_day"), "left_semi"
+        days, F.col(col) == F.col("_win_day"), "left_semi"
     )
 
 
@@ -339,5 +316,4 @@ def classify_closed_days(df: DataFrame, cal: TradingCalendar, col: str) -> DataF
 def is_trading_day(df: DataFrame, cal: TradingCalendar, col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` is a trading day (broadcast semi-join)."""
     days = cal.days.where("is_trading").select(F.col("zrr").alias("_td_day"))
-    days = F.broadcast(days) if cal.n_days <= cal.broadcast_limit else days
     return df.join(days, F.col(col) == F.col("_td_day"), "left_semi")

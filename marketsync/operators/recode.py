@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from marketsync.functions.codes import DEFAULT_RECODE_RULES, recode
 
-DEFAULT_LOOKUP_BROADCAST_LIMIT = 1_000_000
-
 
 class LookupConflictError(ValueError):
     """A lookup table maps one source value to more than one target value."""
@@ -37,30 +35,26 @@ def dictionary(code_map: DataFrame, name: str, src: str = "src_code", dst: str =
     return code_map.where(F.col(dict_col) == F.lit(name)).select(src, dst).distinct()
 
 
-def validated_lookup(lookup: DataFrame, src: str = "src_code", dst: str = "dst_code") -> tuple[DataFrame, int]:
-    """Check that every source value has one target; return the lookup and its size.
+def validated_lookup(lookup: DataFrame, src: str = "src_code", dst: str = "dst_code") -> DataFrame:
+    """The lookup without repeats; raises if a source value has two targets, NULL being one too.
 
-    One distributed aggregate; the driver receives two numbers.
+    One distributed aggregate; the driver receives one number.
     """
-    per_key = lookup.groupBy(src).agg(F.count_distinct(dst).alias("n"))
-    facts = per_key.agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("n") > 1).alias("bad")).first()
-    if facts["bad"]:
-        raise LookupConflictError(f"{facts['bad']} lookup keys map to more than one value")
-    return lookup, facts["keys"]
+    pairs = lookup.select(src, dst).distinct()
+    bad = pairs.groupBy(src).count().where("count > 1").count()
+    if bad:
+        raise LookupConflictError(f"{bad} lookup keys map to more than one value")
+    return pairs
 
 
 def recode_by_lookup(df: DataFrame, col: str, lookup: DataFrame, src: str = "src_code",
-                     dst: str = "dst_code", broadcast_limit: int = DEFAULT_LOOKUP_BROADCAST_LIMIT) -> DataFrame:
+                     dst: str = "dst_code") -> DataFrame:
     """Translate ``col`` through ``lookup``; a value without an entry, or NULL, passes through.
 
     Exact repeats of a lookup row count once, and the remaining keys are
     validated unique, so the join never multiplies rows.
-    It is broadcast when its checked size allows; otherwise a shuffle join.
     """
-    lookup, n_keys = validated_lookup(lookup.select(src, dst).distinct(), src, dst)
-    side = lookup.select(F.col(src).alias("_rc_src"), F.col(dst).alias("_rc_dst"))
-    if n_keys <= broadcast_limit:
-        side = F.broadcast(side)
+    side = validated_lookup(lookup, src, dst).select(F.col(src).alias("_rc_src"), F.col(dst).alias("_rc_dst"))
     joined = df.join(side, F.col(col) == F.col("_rc_src"), "left")
     return joined.select(
         *[(F.coalesce(F.col("_rc_dst"), F.col(c)).alias(c) if c == col else F.col(c)) for c in df.columns]

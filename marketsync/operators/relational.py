@@ -13,13 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-
-def project(df: DataFrame, columns: list[str], without: str | None = None) -> DataFrame:
-    """Select ``columns`` in order, leaving out ``without`` (a partition column, any case)."""
-    keep = [c for c in columns if without is None or c.lower() != without.lower()]
-    return df.select(*keep)
+from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 
 def filter_equal(df: DataFrame, **values) -> DataFrame:
@@ -40,11 +34,6 @@ def filter_equal(df: DataFrame, **values) -> DataFrame:
     return df.where(cond)
 
 
-def filter_between(df: DataFrame, col: str, lo, hi) -> DataFrame:
-    """Rows with ``lo <= col <= hi`` (both ends inclusive), pushed into the scan."""
-    return df.where(F.col(col).between(lo, hi))
-
-
 def split_key_list(text: str | None) -> list[str]:
     """Split a comma-separated key list exactly: no trimming, empty text gives no keys."""
     if text is None or text == "":
@@ -97,10 +86,20 @@ def duplicate_rows(df: DataFrame, alias: str = "n_copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(alias)).where(F.col(alias) > 1)
 
 
+def _kind(data_type: DataType) -> str:
+    """Types of one kind can be stacked without reading text as numbers."""
+    if isinstance(data_type, NumericType):
+        return "number"
+    if isinstance(data_type, (DateType, TimestampType, TimestampNTZType)):
+        return "time"
+    return data_type.simpleString()
+
+
 def union_all(dfs: list[DataFrame], view: str | None = None) -> DataFrame:
     """Stack DataFrames by column position, keeping repeats, under the first input's names.
 
-    Inputs with a different number of columns or incompatible types fail.
+    Inputs with a different number of columns or incompatible types fail:
+    numbers match numbers, dates and timestamps each other, all else its own type.
     With ``view``, the result is also registered as a temporary view for SQL steps.
     """
     if not dfs:
@@ -109,6 +108,10 @@ def union_all(dfs: list[DataFrame], view: str | None = None) -> DataFrame:
     for i, df in enumerate(dfs[1:], start=2):
         if len(df.columns) != width:
             raise ValueError(f"input {i} has {len(df.columns)} columns, the first has {width}")
+        for ours, theirs in zip(dfs[0].schema, df.schema):
+            kinds = {_kind(ours.dataType), _kind(theirs.dataType)} - {"void"}
+            if len(kinds) > 1:
+                raise ValueError(f"input {i}: column {theirs.name} is {theirs.dataType.simpleString()}, the first input has {ours.dataType.simpleString()}")
     out = reduce(DataFrame.union, dfs)
     if view:
         out.createOrReplaceTempView(view)

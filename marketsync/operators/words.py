@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def split_words(line: Column) -> Column:
     """The words of ``line``: an array, empty for a line made only of spaces."""
-    stripped = F.regexp_replace(line, " +$", "")
+    stripped = F.rtrim(line)
     return F.when((F.length(stripped) == 0) & (F.length(line) > 0), F.array().cast("array<string>")).otherwise(
         F.split(stripped, " ", -1)
     )

@@ -13,6 +13,7 @@ import re
 import threading
 import uuid
 from contextlib import contextmanager
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -62,16 +63,6 @@ def _rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0))
 
 
-def count_written(df: DataFrame, write) -> int:
-    """Run ``write(df)`` and return the rows it wrote, counted during the write (no second scan).
-
-    Works for file and catalog writes; JDBC writes report no metrics.
-    """
-    out, obs = counted(df)
-    write(out)
-    return _rows(obs)
-
-
 def overwrite_table(df: DataFrame, table: str, stage_as: str | None = None) -> int:
     """Replace all rows of ``table`` with ``df`` and keep its definition; return rows written.
 
@@ -85,7 +76,7 @@ def overwrite_table(df: DataFrame, table: str, stage_as: str | None = None) -> i
     body = conform(df, target)
     if stage_as is not None:
         body = stage_table(body, stage_as)
-    out, obs = counted(body)
+    out, obs = counted(spread_by_partition(body, partition_columns(spark, table)))
     with overwrite_mode(spark, "static"):
         out.write.insertInto(table, overwrite=True)
     return _rows(obs)
@@ -114,6 +105,12 @@ def overwrite_partition(df: DataFrame, table: str, partition: dict[str, object])
 
 
 def _sql_literal(value: object) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP '{value}'"
+    if isinstance(value, date):
+        return f"DATE '{value}'"
     if isinstance(value, str):
         return "'" + value.replace("'", "''") + "'"
     return str(value)
@@ -142,11 +139,14 @@ def overwrite_present_partitions(df: DataFrame, table: str) -> int:
     Partitions without rows in ``df`` keep their data. One dynamic overwrite;
     ``spread_by_partition`` gives each partition few files and keeps a
     partition that holds most of the rows from landing in one task. Returns
-    rows written.
+    rows written. A table without partitions raises, as the overwrite would
+    replace all of it.
     """
     spark = df.sparkSession
     target = spark.table(table).schema
     parts = partition_columns(spark, table)
+    if not parts:
+        raise ValueError(f"{table} has no partitions to replace")
     out, obs = counted(spread_by_partition(conform(df, target), parts))
     with overwrite_mode(spark, "dynamic"):
         out.write.insertInto(table, overwrite=True)

@@ -20,11 +20,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table by name (``db.table`` or ``table``)."""
-    return spark.table(name)
-
-
 def parquet_source(spark: SparkSession, root: str):
     """A resolver ``name -> DataFrame`` over ``root`` that matches table names in any case.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def scan_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +30,7 @@ def scan_text(spark: SparkSession, folder: str) -> DataFrame:
 def split_fields(line, sep: str = " ") -> "F.Column":
     """Fields of a line split on ``sep``, trailing empty fields removed."""
     quoted = re.escape(sep)
-    return F.split(F.regexp_replace(line, f"({quoted})+$", ""), quoted, -1)
+    return F.split(F.regexp_replace(line, rf"({quoted})+\z", ""), quoted, -1)
 
 
 def _is_integral(data_type) -> bool:

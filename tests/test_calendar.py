@@ -128,16 +128,41 @@ def test_calendar_columns_for_unknown_dates(spark, cal):
     assert got["b"]["is_trading"] is None and got["b"]["prev_trading_day"] == 20300101
 
 
-def test_shift_plan_broadcasts_and_stays_in_jvm(spark, cal):
+def test_shift_plan_broadcasts_and_stays_in_jvm(spark, scratch):
+    weekday_calendar(spark).write.parquet(f"{scratch}/plan_calendar")
+    cal = cal_ops.trading_calendar(spark.read.parquet(f"{scratch}/plan_calendar"))
     df = spark.createDataFrame([(20210604, 1)], "d int, n int")
     plan = plan_text(cal_ops.shift_trading_days(df, cal, "d", "n", "s"))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "EvalPython" not in plan
 
 
-def test_release_frees_the_cache_and_keeps_results(spark):
-    cal = cal_ops.trading_calendar(weekday_calendar(spark))
-    df = spark.createDataFrame([(20210604, 1)], "d int, n int")
-    shifted = cal_ops.shift_trading_days(df, cal, "d", "n", "s")
-    cal.release()
-    assert shifted.first()["s"] == 20210607
+def odd_calendar(spark):
+    """Starts on two closed days and lacks 2021-06-05 and 2021-06-06."""
+    rows = [(20210529, 20210528), (20210530, 20210528), (20210531, 20210531), (20210601, 20210601), (20210604, 20210604), (20210607, 20210607)]
+    return cal_ops.trading_calendar(spark.createDataFrame(rows, "zrr int, jyr int"))
+
+
+def test_calendar_that_starts_on_a_closed_day(spark):
+    cal = odd_calendar(spark)
+    days = spark.createDataFrame([(20210529,), (20210531,)], "d int")
+    shifted = {r["d"]: (r["same"], r["back"]) for r in cal_ops.shift_trading_days(cal_ops.shift_trading_days(days, cal, "d", 0, "same"), cal, "d", -3, "back").collect()}
+    assert shifted == {20210529: (20210528, 20210528), 20210531: (20210531, 20210528)}
+    assert cal_ops.trading_window(cal, 20210601, 5).start == 20210528
+
+
+def test_ranges_with_closed_first_day_and_missing_bounds(spark):
+    cal = odd_calendar(spark)
+    ranges = spark.createDataFrame([(1, 20210529, 20210601), (2, 20210602, 20210606), (3, 20210605, 20210607), (4, 20200101, 20301231)], "k int, s int, e int")
+    counts = {r["k"]: r["n"] for r in cal_ops.count_trading_days(ranges, cal, "s", "e", "n").collect()}
+    assert counts == {1: 2, 2: 1, 3: 1, 4: 4}
+    listed = sorted((r["k"], r["seq"], r["trading_day"]) for r in cal_ops.expand_trading_days(ranges, cal, "s", "e").collect())
+    assert listed[:4] == [(1, 1, 20210531), (1, 2, 20210601), (2, 1, 20210604), (3, 1, 20210607)]
+
+
+def test_calendar_is_read_anew(spark, scratch):
+    path = f"{scratch}/growing_calendar"
+    spark.createDataFrame([(20210531, 20210531)], "zrr int, jyr int").write.parquet(path)
+    assert cal_ops.trading_calendar(spark.read.parquet(path)).days.count() == 1
+    spark.createDataFrame([(20210601, 20210601)], "zrr int, jyr int").write.mode("append").parquet(path)
+    assert cal_ops.trading_calendar(spark.read.parquet(path)).days.count() == 2

@@ -84,3 +84,24 @@ def test_union_with_an_empty_input(spark):
     empty = spark.createDataFrame([], "v int")
     assert [r[0] for r in rel.union_all([ints(spark, [1, 1]), empty]).collect()] == [1, 1]
     assert rel.union_distinct([empty, empty]).count() == 0
+
+
+def test_union_of_text_and_number_fails(spark):
+    import pytest
+
+    from marketsync.operators.relational import union_all
+
+    with pytest.raises(ValueError, match="is int"):
+        union_all([spark.createDataFrame([("007",)], "a string"), spark.createDataFrame([(1,)], "a int")])
+    assert union_all([spark.createDataFrame([(1,)], "a bigint"), spark.createDataFrame([(1,)], "a int")]).count() == 2
+
+
+def test_line_ends_are_ordinary_characters(spark):
+    from marketsync.operators.words import word_count
+    from marketsync.sources.text import parse_delimited
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    lines = spark.createDataFrame([("a  \r",), ("b \u2028",)], "value string")
+    assert {r["word"] for r in word_count(lines).collect()} == {"a", "", "\r", "b", "\u2028"}
+    rows, rejects = parse_delimited(spark.createDataFrame([("30\r",), ("30",)], "value string"), StructType([StructField("n", IntegerType())]))
+    assert (rows.count(), rejects.count()) == (1, 1)

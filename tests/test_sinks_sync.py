@@ -91,7 +91,8 @@ def test_incremental_sync_rules(spark, db):
 
 
 def test_incremental_sync_reads_only_the_window(spark, scratch):
-    cal = cal_ops.trading_calendar(weekday_calendar(spark))
+    weekday_calendar(spark).write.parquet(f"{scratch}/window_calendar")
+    cal = cal_ops.trading_calendar(spark.read.parquet(f"{scratch}/window_calendar"))
     path = f"{scratch}/window_source"
     spark.createDataFrame([(20210602, "a"), (20210607, "b")], "rq int, v string").write.mode("overwrite").parquet(path)
     window = cal_ops.filter_trading_window(spark.read.parquet(path), cal, "rq", 20210607, 2)
@@ -209,11 +210,9 @@ def test_touched_partitions_prune_the_scan(spark, db):
     create_table(spark, t, "k STRING, m INT", ("m",))
     spark.createDataFrame([(str(i), 202401 + i % 3) for i in range(30)], "k string, m int").write.insertInto(t)
     updates = spark.createDataFrame([("1", 202402), ("2", 202402)], "k string, m int")
-    scoped = touched_partitions(spark.table(t), updates, ["m"], 100)
+    scoped = touched_partitions(spark.table(t), updates, ["m"])
     assert sorted({r["m"] for r in scoped.collect()}) == [202402]
     assert "202402" in plan_text(scoped).split("PartitionFilters")[1].split("\n")[0]
-    fallback = touched_partitions(spark.table(t), updates, ["m"], 0)
-    assert sorted({r["m"] for r in fallback.collect()}) == [202402]
 
 
 def test_resync_reports_changes(spark, db):
@@ -275,3 +274,32 @@ def test_empty_window_leaves_target_unchanged(spark, db):
     source = spark.createDataFrame([("x", 20210531)], "v string, rq int")
     assert sync_plan.sync_incremental(source, target, cal, "rq", 20210607, 2) == 0
     assert rows_of(spark, target, "v", "rq") == [("old", 20210604)]
+
+
+def test_window_sync_keeps_rows_of_targets_that_it_cannot_replace(spark, db):
+    from marketsync.plans.sync import SyncSpecError, sync_incremental
+
+    cal = cal_ops.trading_calendar(weekday_calendar(spark))
+    source = spark.createDataFrame([("new", 20210607, 20210604)], "v string, rq int, jzrq int")
+    for name, parts in (("whole", ()), ("other_column", ("jzrq",))):
+        create_table(spark, f"{db}.{name}", "v STRING, rq INT, jzrq INT", parts)
+        spark.createDataFrame([("old", 20210604, 20210604)], source.schema).write.insertInto(f"{db}.{name}")
+        with pytest.raises(SyncSpecError):
+            sync_incremental(source, f"{db}.{name}", cal, "rq", 20210607, 2)
+        assert [r["v"] for r in spark.table(f"{db}.{name}").collect()] == ["old"]
+
+
+def test_upsert_keeps_rows_of_the_null_partition(spark, db):
+    from marketsync.plans.sync_jobs import upsert_table
+
+    create_table(spark, f"{db}.keyed", "k STRING, v INT, m INT", ("m",))
+    rows = spark.createDataFrame([("a", 1, None), ("b", 1, None)], "k string, v int, m int")
+    rows.write.insertInto(f"{db}.keyed")
+    upsert_table(f"{db}.keyed", rows.where("k = 'b'").selectExpr("k", "2 AS v", "m"), ["k", "m"], ["v"], f"{db}.tmp_keyed")
+    assert sorted((r["k"], r["v"]) for r in spark.table(f"{db}.keyed").collect()) == [("a", 1), ("b", 2)]
+
+
+def test_failure_note_is_whole():
+    from marketsync.plans.sync import _failure_note
+
+    assert _failure_note(ValueError("first\n" + "x" * 5000)) == "ValueError: first\n" + "x" * 5000
