@@ -141,6 +141,24 @@ def row_changes(before: DataFrame, after: DataFrame, by: list[str]) -> DataFrame
     )
 
 
+def partition_differences(stored: DataFrame, wanted: DataFrame, by: str) -> DataFrame:
+    """Values of ``by`` whose rows differ between two tables, as ``by, n_wanted, n_removed, n_added``.
+
+    Rows compare on all columns of ``stored``, NULLs equal, counting repeats. ``n_wanted`` is the
+    number of rows that ``wanted`` has for the value. Repeats collapse before the shuffle.
+    """
+    cols = stored.columns
+    sides = [(wanted, 1, 0), (stored, 0, 1)]
+    both = reduce(DataFrame.union, [df.select(*cols, F.lit(w).alias("_wanted"), F.lit(s).alias("_stored")) for df, w, s in sides])
+    rows = both.groupBy(*cols).agg(F.sum("_wanted").alias("_wanted"), F.sum("_stored").alias("_stored"))
+    surplus = F.col("_wanted") - F.col("_stored")
+    return rows.groupBy(by).agg(
+        F.sum("_wanted").alias("n_wanted"),
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("n_removed"),
+        F.sum(F.greatest(surplus, F.lit(0))).alias("n_added"),
+    ).where("n_removed + n_added > 0")
+
+
 def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows present in both inputs, each once (set intersection, NULLs equal).
 

@@ -15,6 +15,7 @@ from marketsync.operators.upsert import latest_per_key
 from marketsync.plans.targets import INFO_NEW_ISSUES_COLUMNS, target_schema
 from marketsync.plans.workspace import work_database
 from marketsync.plans.steps import run_sql_steps as run_steps
+from marketsync.sinks.jdbc import bound_upserts
 from marketsync.sinks.warehouse import stage_table
 from marketsync.sources.tables import read_table
 
@@ -129,26 +130,33 @@ def stage_result_table(spark: SparkSession, root: str, name: str = "TMP_nav_june
     return stage_table(june, f"{db}.{name}")
 
 
-def nav_summary_steps(window_start: int, window_end: int) -> list[tuple[str, str]]:
-    """Two SQL steps over the ``fund_nav`` view: the window's rows, then a per-exchange summary."""
-    return [
-        (
-            "nav_window",
-            f"SELECT jzrq, jys, jjdm, jjgm FROM fund_nav WHERE jzrq BETWEEN {window_start} AND {window_end}",
-        ),
-        (
-            "nav_by_exchange",
-            "SELECT jys, count(*) AS n_rows, count(DISTINCT jjdm) AS n_funds, sum(jjgm) AS total_jjgm "
-            "FROM nav_window GROUP BY jys",
-        ),
-    ]
+def export_issue_upserts(spark: SparkSession, root: str, table: str = "wh.info_new_issues") -> DataFrame:
+    """``new_issues`` as upsert statements with bound values for the keyed store: ``id, statement, params``."""
+    columns = target_schema("info_new_issues").names
+    rows = bound_upserts(read_table(spark, root, "new_issues"), table, columns)
+    return rows.select(F.col("ID").alias("id"), "statement", "params")
+
+
+#: Two steps over the ``fund_nav`` view: fund sizes per month and exchange, then each exchange's best month.
+NAV_SUMMARY_STEPS = [
+    (
+        "nav_by_month",
+        "SELECT jys, jzrq div 100 AS month, count(*) AS n_rows, sum(jjgm) AS total_jjgm "
+        "FROM fund_nav GROUP BY jys, jzrq div 100",
+    ),
+    (
+        "nav_by_exchange",
+        "SELECT jys, count(*) AS n_months, sum(n_rows) AS n_rows, max(total_jjgm) AS greatest_jjgm "
+        "FROM nav_by_month GROUP BY jys",
+    ),
+]
 
 
 def run_sql_steps(spark: SparkSession, root: str, materialize: bool = True) -> DataFrame:
-    """Chained SQL over ``fund_nav``: June 2024's rows, then per-exchange totals, each step stored."""
+    """Chained SQL over all of ``fund_nav``: totals per month, then per exchange, each step stored."""
     read_table(spark, root, "fund_nav").createOrReplaceTempView("fund_nav")
     db = work_database(spark, "steps") if materialize else None
-    return run_steps(spark, nav_summary_steps(20240601, 20240630), db).result
+    return run_steps(spark, NAV_SUMMARY_STEPS, db).result
 
 
 def shares_as_of(spark: SparkSession, root: str, as_of: int = NAV_DATE) -> DataFrame:
@@ -220,9 +228,21 @@ SELECT khh, jjdm, rq, tadm, bz, fe, djfe, sz, gxsj FROM (
 WHERE r = 1
 """
 
-JUNE_NAV_BY_EXCHANGE_SQL = """
-SELECT jys, count(*) AS n_rows, count(DISTINCT jjdm) AS n_funds, sum(jjgm) AS total_jjgm
-FROM fund_nav WHERE jzrq BETWEEN 20240601 AND 20240630 GROUP BY jys
+NAV_BY_EXCHANGE_SQL = """
+SELECT jys, count(*) AS n_months, CAST(sum(n) AS BIGINT) AS n_rows, max(total) AS greatest_jjgm
+FROM (SELECT jys, jzrq // 100, count(*) AS n, sum(jjgm) AS total FROM fund_nav GROUP BY ALL) GROUP BY jys
+"""
+
+
+_ISSUE_COLUMNS = (
+    "id,gpdm,gpjc,sgdm,fxzs,wsfx,dgsgsz,sgsx,sgzjsx,fxj,zxj,srspj,sgrq,zqgbr,ssrq,fxsyl,hysyl,zql,mzyqy,djzj,"
+    "xjljbjbs,psdxbjjs,dxsy,lxyzbsl,zzf,jys,ssbk"
+)
+
+ISSUE_UPSERTS_SQL = f"""
+SELECT ID AS id, 'upsert into wh.info_new_issues({_ISSUE_COLUMNS},gxrq) values({",".join("?" * 28)})' AS statement,
+       [{", ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in _ISSUE_COLUMNS.split(","))}, ''] AS params
+FROM new_issues
 """
 
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from marketsync.plans import asset_jobs as A
 from marketsync.plans import calendar_jobs as C
 from marketsync.plans import date_jobs as D
 from marketsync.plans import sync_jobs as S
@@ -51,7 +52,10 @@ CASES = [
     (T.unmapped_code_report, T.UNMAPPED_CODES_SQL),
     (T.schema_drift_report, T.NEW_ISSUES_SCHEMA_DRIFT_SQL),
     (T.stage_result_table, T.JUNE_NAV_ROWS_SQL),
-    (T.run_sql_steps, T.JUNE_NAV_BY_EXCHANGE_SQL),
+    (T.run_sql_steps, T.NAV_BY_EXCHANGE_SQL),
+    (T.export_issue_upserts, T.ISSUE_UPSERTS_SQL),
+    (A.fund_trailing_returns, A.TRAILING_RETURNS_SQL),
+    (A.customer_month_end_assets, A.MONTH_END_ASSETS_SQL),
     (X.load_people_lines, X.VALID_PEOPLE_LINES_SQL),
     (X.word_count, X.WORD_COUNTS_SQL),
     (S.window_exchange_summary, S.WINDOW_EXCHANGE_SUMMARY_SQL),
@@ -139,7 +143,7 @@ def test_sync_tables_outcomes(spark, sf):
 
 def test_run_sql_steps(spark, sf):
     rows = T.run_sql_steps(spark, sf).collect()
-    assert sum(r["n_rows"] for r in rows) == T.stage_result_table(spark, sf).count()
+    assert sum(r["n_rows"] for r in rows) == T.count_rows(spark, sf).first()["n"]
 
 
 def _plan(df) -> str:
