@@ -158,3 +158,12 @@ def test_window_sync_from_a_database(spark, derby_url):
     assert out == {"demo_nav": (2, 2), "absent": (3, None)}
     got = sorted(tuple(r) for r in spark.table(f"{db}.info_demo_nav").select("jys", "jjdm", "rq").collect())
     assert got == [("1", "f1", 20210604), ("8", "f2", 20210607)]
+
+
+def test_unreachable_database_is_not_a_missing_table(spark, scratch):
+    from marketsync.sources.jdbc import jdbc_source
+    from marketsync.sources.tables import SourceNotFound
+
+    with pytest.raises(Exception) as refused:
+        jdbc_source(spark, f"jdbc:derby:{scratch}/no_such_database")("fund_nav")
+    assert not isinstance(refused.value, SourceNotFound)
