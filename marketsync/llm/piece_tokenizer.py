@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,12 +82,14 @@ class PieceEncoder:
 
         self.model = model
         self._automaton = ahocorasick.Automaton()
+        self._single = {text: piece for text, (piece, _) in model.pieces.items() if len(text) == 1}
         for text, (piece, _) in model.pieces.items():
-            self._automaton.add_word(text, (piece, len(text)))
+            if len(text) > 1:
+                self._automaton.add_word(text, (piece, len(text) - 1))
         self._automaton.make_automaton()
         self._lengths = [len(text) for text in model.texts]
-        self._shorter: dict[int, int] = {}
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._shorter = [self._longest_start(text) if isinstance(text, str) else -1 for text in model.texts]
+        self._fits: dict[int, bool] = {}
         self._edges: dict[int, tuple[list, list]] = {}
         self._longest_run = max((len(t) for t in model.pieces if t.strip(SPACE) == ""), default=1)
         self._names = [str(i) for i in range(len(model.texts))]
@@ -127,56 +130,52 @@ class PieceEncoder:
         return " ".join([names[i] for i in ids])
 
     def _encode_word(self, word: str) -> list[int]:
-        longest: dict[int, int] = {}
-        for end, (piece, length) in self._automaton.iter(word):
-            longest[end - length + 1] = piece  # ends only grow, so the longest piece stays
-        if len(longest) == len(word):
+        longest = [*map(self._single.get, word), -1]
+        for end, (piece, before) in self._automaton.iter(word):
+            longest[end - before] = piece  # ends only grow, so the longest piece stays
+        if None not in longest:
             return self._backtrack(longest, 0, len(word))
         ids: list[int] = []
         start = 0
         for at, char in enumerate(word):
-            if char not in self.model.pieces:  # no piece reaches over this character
+            if char not in self._single:  # no piece reaches over this character
                 ids += self._backtrack(longest, start, at) + [self.model.byte_ids[b] for b in char.encode()]
                 start = at + 1
         return ids + self._backtrack(longest, start, len(word))
 
-    def _backtrack(self, longest: dict[int, int], start: int, stop: int) -> list[int]:
-        lengths, fits, ids = self._lengths, self._fits, []
+    def _backtrack(self, longest: list[int | None], start: int, stop: int) -> list[int]:
+        lengths, shorter, fits, ids = self._lengths, self._shorter, self._fits, []
+        n_pieces = len(lengths)
         failed = 0  # a bit for each position from which no pieces lead to the end
         at = start
-        piece = longest[at] if at < stop else -1
+        piece = longest[at]
         while at < stop:
             end = at + lengths[piece]
             if end <= stop and not (failed and failed >> (end - start) & 1):
                 if ids:
-                    key = ids[-1], piece
+                    key = ids[-1] * n_pieces + piece
                     fit = fits.get(key)
                     if fit is None:
-                        fit = fits[key] = self._fit(*key)
+                        fit = fits[key] = self._fit(ids[-1], piece)
                 else:
                     fit = True
                 if fit:
                     ids.append(piece)
                     at = end
-                    piece = longest.get(end, -1)
+                    piece = longest[end]
                     continue
-            shorter = self._next_shorter(piece)
-            if shorter >= 0:
-                piece = shorter
+            if shorter[piece] >= 0:
+                piece = shorter[piece]
             else:
                 failed |= 1 << (at - start)
                 piece = ids.pop()
                 at -= lengths[piece]
         return ids
 
-    def _next_shorter(self, piece: int) -> int:
-        """The longest piece that this piece starts with, or -1."""
-        found = self._shorter.get(piece)
-        if found is None:
-            text, pieces = self.model.texts[piece], self.model.pieces
-            found = next((pieces[text[:n]][0] for n in range(len(text) - 1, 0, -1) if text[:n] in pieces), -1)
-            self._shorter[piece] = found
-        return found
+    def _longest_start(self, text: str) -> int:
+        """The longest shorter piece that a piece's text starts with, or -1."""
+        pieces = self.model.pieces
+        return next((pieces[text[:n]][0] for n in range(len(text) - 1, 0, -1) if text[:n] in pieces), -1)
 
     def _fit(self, left: int, right: int) -> bool:
         """Whether merging the text of both pieces again gives just these two.
@@ -292,7 +291,7 @@ def _encoded(docs: DataFrame, model_path: str, id_col: str, text_col: str, whole
                     ids = encoder.encode(text.as_py())
                     decoded = encoder.decode(ids)
                     if whole:
-                        out.append(([int(i) for i in ids.split()], decoded))
+                        out.append((np.fromstring(ids, np.int32, sep=" "), decoded))
                     else:
                         out.append((ids.count(" ") + 1, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
                 kinds = (pa.list_(pa.int32()), pa.string()) if whole else (pa.int64(), pa.string(), pa.string())
