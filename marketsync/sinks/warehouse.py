@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from marketsync.operators.conform import conform
 
 OVERWRITE_MODE_KEY = "spark.sql.sources.partitionOverwriteMode"
+TASK_SIZE_KEY = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+#: Adaptive execution sizes tasks by bytes, but a small table with thousands of partitions is mostly
+#: opening files; with a low minimum the tasks still number one for each core.
+LEAST_TASK_SIZE = "64k"
 STAGING_PREFIX = re.compile(r"^(ids_tmp|tmp)", re.IGNORECASE)
 
 
@@ -35,17 +39,20 @@ _OVERWRITE_LOCK = threading.RLock()
 
 @contextmanager
 def overwrite_mode(spark: SparkSession, mode: str):
-    """Set the session's partition overwrite mode for the duration of a write."""
+    """Set the session's partition overwrite mode, and small write tasks, for the duration of a write."""
+    wanted = {OVERWRITE_MODE_KEY: mode, TASK_SIZE_KEY: LEAST_TASK_SIZE}
     with _OVERWRITE_LOCK:
-        old = spark.conf.get(OVERWRITE_MODE_KEY, None)
-        spark.conf.set(OVERWRITE_MODE_KEY, mode)
+        old = {key: spark.conf.get(key, None) for key in wanted}
         try:
+            for key, value in wanted.items():
+                spark.conf.set(key, value)
             yield
         finally:
-            if old is None:
-                spark.conf.unset(OVERWRITE_MODE_KEY)
-            else:
-                spark.conf.set(OVERWRITE_MODE_KEY, old)
+            for key, value in old.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
