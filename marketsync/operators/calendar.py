@@ -252,6 +252,25 @@ def filter_trading_window(
     )
 
 
+def filter_trading_windows(
+    df: DataFrame, cal: TradingCalendar, col: str, run_dates: list[int], lookback: int
+) -> DataFrame:
+    """Rows of ``df`` that :func:`filter_trading_window` keeps for at least one of ``run_dates``, each once.
+
+    One scan serves all windows; it reads from the first window's start to the last run date.
+    """
+    runs = cal.days.where(F.col("zrr").isin(run_dates)).select(F.col("zrr").alias("_run"))
+    unknown = sorted(set(run_dates) - {r["_run"] for r in runs.collect()})
+    if unknown:
+        raise CalendarError(f"run dates not in the trading calendar: {', '.join(map(str, unknown))}")
+    windows = shift_trading_days(runs, cal, "_run", -lookback, "_start")
+    days = expand_trading_days(windows, cal, "_start", "_run", "_win_day").select("_win_day").distinct()
+    span = days.agg(F.min("_win_day").alias("first"), F.max("_win_day").alias("last")).first()
+    return df.where(F.col(col).between(F.lit(span["first"]), F.lit(span["last"]))).join(
+        days, F.col(col) == F.col("_win_day"), "left_semi"
+    )
+
+
 def month_trading_days(cal: TradingCalendar) -> DataFrame:
     """Per ``yyyyMM`` month: first and last trading day and the number of trading days."""
     month = (F.col("zrr") / 100).cast("int")

@@ -8,6 +8,7 @@ live in the database, such as ``code_map``).
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,12 +62,16 @@ def recode_by_lookup(df: DataFrame, col: str, lookup: DataFrame, src: str = "src
     )
 
 
-def unmapped_codes(df: DataFrame, col: str, lookup: DataFrame, src: str = "src_code") -> DataFrame:
-    """``value, n_rows`` for every value of ``col`` that is not a key of ``lookup`` (NULL included).
+def unmapped_codes(df: DataFrame, lookups: Mapping[str, DataFrame], src: str = "src_code") -> DataFrame:
+    """``column_name, value, n_rows`` for every value of a column that is not a key of its lookup.
 
-    Counting first (partial aggregation) shrinks the fact side to one row per
-    value per task before the shuffle; the anti-join then touches distinct values only.
+    ``lookups`` names the columns to check; NULL is never a key. One scan serves all columns.
+    Counting first (partial aggregation) shrinks the rows to one per value and task before the
+    shuffle; the anti-join then touches distinct values only.
     """
-    counts = df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
-    keys = lookup.select(F.col(src).alias("_uc_src")).distinct()
-    return counts.join(keys, F.col("value") == F.col("_uc_src"), "left_anti")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in lookups])
+    counts = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    keys = reduce(DataFrame.unionByName, [
+        lookup.select(F.lit(c).alias("_uc_col"), F.col(src).alias("_uc_src")) for c, lookup in lookups.items()
+    ])
+    return counts.join(keys, (F.col("column_name") == F.col("_uc_col")) & (F.col("value") == F.col("_uc_src")), "left_anti")

@@ -131,60 +131,52 @@ def sync_window_plan(spark: SparkSession, root: str, run_date: int = RUN_DATE) -
 def correction_lag_report(spark: SparkSession, root: str) -> DataFrame:
     """How many trading days after its NAV date each ``fund_nav`` row arrived.
 
-    The lag of a row is the ordinal of the trading day of its update date
-    (``gxsj``) minus the ordinal of the trading day of its NAV date; rows whose
-    NAV date or update date is outside the calendar are left out. Per lag:
-    ``n_rows``, ``n_funds`` and ``share_within``, the fraction of all counted
-    rows whose lag is at most this one, which shows what lookback a window
-    sync needs to pick up a given share of late corrections.
-
-    Two broadcast joins with the calendar and one aggregation with partial
-    counts; the cumulative share runs over one row per lag value.
+    A row arrives with the first run on or after its update date (``gxsj``), so an update on a
+    closed day counts for the next trading day. Its lag is the number of trading days from the
+    trading day of its NAV date to that run. Per lag: ``n_rows``, ``n_funds`` and ``share_within``,
+    the fraction of the rows with a known lag whose lag is at most this one. That shows what lookback
+    a window sync needs to pick up a given share of late corrections. Rows whose NAV date or update
+    date is not in the calendar are counted under a NULL lag, which has no share.
+
+    Two joins with the calendar and one aggregation with partial counts; the cumulative share runs
+    over one row per lag value.
     """
     cal = load_calendar(spark, root)
-    nav = read_table(spark, root, "fund_nav").select(
-        "jjdm", "jzrq", (F.year("gxsj") * 10000 + F.month("gxsj") * 100 + F.dayofmonth("gxsj")).alias("upd")
-    )
-    nav_ord = cal.dimension("zrr", "ordinal").select(F.col("zrr").alias("_nz"), F.col("ordinal").alias("_no"))
-    upd_ord = cal.dimension("zrr", "ordinal").select(F.col("zrr").alias("_uz"), F.col("ordinal").alias("_uo"))
+    nav = read_table(spark, root, "fund_nav").select("jjdm", "jzrq", F.date_format("gxsj", "yyyyMMdd").cast("int").alias("upd"))
+    nav_ord = cal.dimension().select(F.col("zrr").alias("_nz"), F.col("ordinal").alias("_no"))
+    run_ord = (F.col("ordinal") + F.when(F.col("is_trading"), 0).otherwise(1)).alias("_ro")
+    runs = cal.dimension().select(F.col("zrr").alias("_uz"), run_ord)
     lags = (
-        nav.join(nav_ord, F.col("jzrq") == F.col("_nz"))
-        .join(upd_ord, F.col("upd") == F.col("_uz"))
-        .select("jjdm", (F.col("_uo") - F.col("_no")).alias("lag_trading_days"))
+        nav.join(nav_ord, F.col("jzrq") == F.col("_nz"), "left")
+        .join(runs, F.col("upd") == F.col("_uz"), "left")
+        .select("jjdm", (F.col("_ro") - F.col("_no")).alias("lag_trading_days"))
     )
     per_lag = lags.groupBy("lag_trading_days").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("jjdm").alias("n_funds")
     )
     # One row per distinct lag (bounded by the calendar's length), so a global window is cheap.
     running = Window.orderBy("lag_trading_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy()
-    return per_lag.select(
-        "lag_trading_days",
-        "n_rows",
-        "n_funds",
-        (F.sum("n_rows").over(running) / F.sum("n_rows").over(total)).alias("share_within"),
-    )
+    known = F.when(F.col("lag_trading_days").isNotNull(), F.col("n_rows"))
+    share = F.sum(known).over(running) / F.sum(known).over(Window.partitionBy())
+    return per_lag.select("lag_trading_days", "n_rows", "n_funds", share.alias("share_within"))
 
 
 def nav_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Trading days on which a fund has no ``fund_nav`` row, between its first and last NAV date.
 
-    Per fund (``jjdm`` as stored) the range runs from its least to its greatest
-    ``jzrq`` that is a trading day. Each fund's range is expanded over the
-    calendar's trading days (one row per fund and day, bounded by the
-    calendar's length), then the days it does have are removed with an
-    anti-join against distinct fund and date pairs, so a fund with many rows a
-    day collapses to one row per day before the shuffle. Columns:
-    ``jjdm, missing_day``.
+    Per fund (``jjdm`` as stored) the range runs from its least to its greatest ``jzrq`` that is a
+    trading day. Open days are numbered, so a gap shows as a jump between a fund's neighbouring
+    days, and only gaps are expanded. A fund has at most one row per trading day by then, however
+    many NAV rows it has. Columns: ``jjdm, missing_day``.
     """
     cal = load_calendar(spark, root)
-    nav = cal_ops.is_trading_day(read_table(spark, root, "fund_nav").select("jjdm", "jzrq"), cal, "jzrq")
-    present = nav.distinct()
-    ranges = present.groupBy("jjdm").agg(F.min("jzrq").alias("first_day"), F.max("jzrq").alias("last_day"))
-    days = cal_ops.expand_trading_days(ranges, cal, "first_day", "last_day", "missing_day", "_seq")
-    return days.join(
-        present, (days["jjdm"] == present["jjdm"]) & (F.col("missing_day") == F.col("jzrq")), "left_anti"
-    ).select("jjdm", "missing_day")
+    open_days = cal.open_days()
+    nav = read_table(spark, root, "fund_nav").select("jjdm", "jzrq")
+    present = nav.join(open_days, F.col("jzrq") == F.col("trading_day")).select("jjdm", "number").distinct()
+    after = F.lead("number").over(Window.partitionBy("jjdm").orderBy("number"))
+    gaps = present.withColumn("_next", after).where(F.col("_next") > F.col("number") + 1)
+    missing = gaps.select("jjdm", F.explode(F.sequence(F.col("number") + 1, F.col("_next") - 1)).alias("number"))
+    return missing.join(open_days, "number").select("jjdm", F.col("trading_day").alias("missing_day"))
 
 
 # --- expected results as DuckDB SQL, stated from the definitions by counting trading days ---
@@ -301,15 +293,17 @@ FROM w
 """
 
 CORRECTION_LAGS_SQL = """
-WITH dim AS (SELECT zrr, dense_rank() OVER (ORDER BY jyr) AS ordinal FROM trade_calendar),
-     l AS (SELECT f.jjdm, u.ordinal - n.ordinal AS lag_trading_days
+WITH dim AS (SELECT zrr, dense_rank() OVER (ORDER BY jyr) AS ordinal, (zrr <> jyr)::INTEGER AS closed FROM trade_calendar),
+     l AS (SELECT f.jjdm, u.ordinal + u.closed - n.ordinal AS lag_trading_days
            FROM fund_nav f
-           JOIN dim n ON n.zrr = f.jzrq
-           JOIN dim u ON u.zrr = CAST(strftime(f.gxsj, '%Y%m%d') AS INTEGER)),
+           LEFT JOIN dim n ON n.zrr = f.jzrq
+           LEFT JOIN dim u ON u.zrr = CAST(strftime(f.gxsj, '%Y%m%d') AS INTEGER)),
      g AS (SELECT CAST(lag_trading_days AS INTEGER) AS lag_trading_days, count(*) AS n_rows,
                   count(DISTINCT jjdm) AS n_funds FROM l GROUP BY 1)
 SELECT lag_trading_days, n_rows, n_funds,
-       CAST(sum(n_rows) OVER (ORDER BY lag_trading_days) AS DOUBLE) / sum(n_rows) OVER () AS share_within
+       CASE WHEN lag_trading_days IS NOT NULL THEN
+         (SELECT sum(n_rows) FROM g AS e WHERE e.lag_trading_days <= g.lag_trading_days)::DOUBLE
+         / (SELECT sum(n_rows) FROM g AS e WHERE e.lag_trading_days IS NOT NULL) END AS share_within
 FROM g
 """
 

@@ -90,28 +90,21 @@ def recode_by_code_map(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Columns checked against each dictionary: (table, column, dictionary).
-CHECKED_CODE_COLUMNS = (
-    ("fund_nav", "jys", "market"),
-    ("fund_share", "tadm", "market"),
-    ("new_issues", "JYS", "market"),
-    ("fund_share", "bz", "currency"),
-)
+#: Dictionary of each code column, by table.
+CHECKED_CODE_COLUMNS = {
+    "fund_nav": {"jys": "market"},
+    "fund_share": {"tadm": "market", "bz": "currency"},
+    "new_issues": {"JYS": "market"},
+}
 
 
 def unmapped_code_report(spark: SparkSession, root: str) -> DataFrame:
     """Per table, column and value: rows whose code the dictionaries do not map (NULL included)."""
     code_map = read_table(spark, root, "code_map")
     parts = []
-    for table, column, dict_name in CHECKED_CODE_COLUMNS:
-        counts = unmapped_codes(read_table(spark, root, table), column, dictionary(code_map, dict_name))
-        parts.append(
-            counts.select(
-                F.lit(table.lower()).alias("table_name"),
-                F.lit(column.lower()).alias("column_name"),
-                "value",
-                "n_rows",
-            )
-        )
+    for table, columns in CHECKED_CODE_COLUMNS.items():
+        found = unmapped_codes(read_table(spark, root, table), {c: dictionary(code_map, d) for c, d in columns.items()})
+        parts.append(found.select(F.lit(table).alias("table_name"), F.lower("column_name").alias("column_name"), "value", "n_rows"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -215,7 +208,7 @@ UNMAPPED_CODES_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{t.lower()}' AS table_name, '{c.lower()}' AS column_name, {c} AS value, count(*) AS n_rows
 FROM {t} WHERE {c} IS NULL OR {c} NOT IN (SELECT src_code FROM code_map WHERE dict_name = '{d}')
 GROUP BY {c}"""
-    for t, c, d in CHECKED_CODE_COLUMNS
+    for t, columns in CHECKED_CODE_COLUMNS.items() for c, d in columns.items()
 )
 
 JUNE_NAV_ROWS_SQL = "SELECT * FROM fund_nav WHERE jzrq BETWEEN 20240601 AND 20240630"

@@ -166,3 +166,30 @@ def test_calendar_is_read_anew(spark, scratch):
     assert cal_ops.trading_calendar(spark.read.parquet(path)).days.count() == 1
     spark.createDataFrame([(20210601, 20210601)], "zrr int, jyr int").write.mode("append").parquet(path)
     assert cal_ops.trading_calendar(spark.read.parquet(path)).days.count() == 2
+
+
+def test_windows_of_several_runs_are_read_together(spark, cal):
+    days = spark.createDataFrame([(d,) for d in [*range(20210531, 20210532), *range(20210601, 20210612), 20210601]], "d int")
+    runs = [20210602, 20210606, 20210611]
+    for lookback in (0, 1, 3):
+        single = {r["d"] for run in runs for r in cal_ops.filter_trading_window(days, cal, "d", run, lookback).collect()}
+        got = [r["d"] for r in cal_ops.filter_trading_windows(days, cal, "d", runs, lookback).collect()]
+        assert set(got) == single and got.count(20210601) == 2 * (20210601 in single)
+    with pytest.raises(cal_ops.CalendarError, match="20300101"):
+        cal_ops.filter_trading_windows(days, cal, "d", [20210602, 20300101], 1)
+
+
+def test_gaps_and_update_lags_of_a_small_history(spark, scratch):
+    from marketsync.plans import calendar_jobs
+
+    root = f"{scratch}/small_history"
+    weekday_calendar(spark).write.parquet(f"{root}/trade_calendar.parquet")
+    # Made-up rows: fund, NAV date and update time; 20210605 is a Saturday, 2030 is outside the calendar.
+    rows = [("a", 20210601, "2021-06-01 20:00:00"), ("a", 20210604, "2021-06-05 08:00:00"),
+            ("a", 20210608, "2021-06-08 20:00:00"), ("b", 20210604, "2030-01-01 00:00:00"), ("b", 20210604, None)]
+    nav = spark.createDataFrame(rows, "jjdm string, jzrq int, t string")
+    nav.select("jjdm", "jzrq", F.col("t").cast("timestamp").alias("gxsj")).write.parquet(f"{root}/fund_nav.parquet")
+    gaps = calendar_jobs.nav_gap_report(spark, root).collect()
+    assert sorted(map(tuple, gaps)) == [("a", 20210602), ("a", 20210603), ("a", 20210607)]
+    lags = {r["lag_trading_days"]: (r["n_rows"], r["n_funds"], r["share_within"]) for r in calendar_jobs.correction_lag_report(spark, root).collect()}
+    assert lags == {0: (2, 1, 2 / 3), 1: (1, 1, 1.0), None: (2, 1, None)}

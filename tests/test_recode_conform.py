@@ -37,7 +37,7 @@ def test_lookup_repeats_count_once_and_conflicts_fail(spark):
 def test_unmapped_codes_include_null(spark):
     facts = spark.createDataFrame([("SH",), ("sh",), (None,), (None,)], "c string")
     lookup = spark.createDataFrame([("SH", "2")], "src_code string, dst_code string")
-    got = sorted((r["value"] or "", r["n_rows"]) for r in unmapped_codes(facts, "c", lookup).collect())
+    got = sorted((r["value"] or "", r["n_rows"]) for r in unmapped_codes(facts, {"c": lookup}).collect())
     assert got == [("", 2), ("sh", 1)]
 
 
