@@ -126,7 +126,10 @@ def _edges(found: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _count_links(threshold: float):
-    """Counts exact links between the texts of one part of a candidate group, or of two."""
+    """Counts exact links between the texts of one part of a candidate group, or of two.
+
+    ``leader`` is the least id among the texts that these links connect.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -146,8 +149,10 @@ def _count_links(threshold: float):
             near = (common >= threshold * (sizes + sizes[k] - common)) & (one_part or part != part[k])
             near[k] = False
             links[k] = copies[near].sum()
-            if near.any():
-                leader[k] = min(int(ids[near].min()), int(ids[k]))
+            joined = np.unique(leader[near])
+            if len(joined) and (joined != leader[k]).any():
+                joined = np.append(joined, leader[k])
+                leader[np.isin(leader, joined)] = joined.min()
         return pa.table({"id": pa.array(ids), "links": pa.array(links), "leader": pa.array(leader)})
 
     return run

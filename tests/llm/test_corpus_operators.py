@@ -64,6 +64,14 @@ def test_similar_texts_and_repeated_passages(spark):
     assert 2 not in left and left[3] is None and left[6] == texts[6] and len(left[7].split()) == 200
 
 
+def test_links_through_a_later_text_make_one_class(spark):
+    base = sentence(random.Random(7), 300).split()
+    changed = lambda places: " ".join("changed" if k in places else w for k, w in enumerate(base))
+    docs = documents(spark, [changed(range(10, 60, 10)), changed(range(110, 160, 10)), " ".join(base)])
+    got = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in similar_texts.similar_texts(docs).collect()}
+    assert got == {0: (0, 1), 1: (0, 1), 2: (0, 2)}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     points = rng.standard_normal((400, 8)).astype(np.float32)
