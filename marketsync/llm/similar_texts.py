@@ -6,6 +6,9 @@ and each picked value splits the texts further. Similar texts keep picking the s
 they end in the same small bucket with a constant probability; repeated runs raise it to the target
 recall. Buckets are compared by brute force on sketches. That yields groups of candidates, in which
 the links are then counted exactly on the full sets.
+
+A short text has too few shingles for a sketch of minimum hashes. Its paths grow from the shingles
+themselves, and it is compared by a bitmap of them, which never misses a similar text.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ STEPS = 3
 RUNS = 12
 #: How far below the threshold a sketch may lie: three standard errors.
 MARGIN = 0.15
+#: Shingles up to which a text is short.
+SHORT = 128
 #: Rows of a bucket that are compared at once, and texts of a candidate group.
 BUCKET_ROWS = 20_000
 GROUP_TEXTS = 2_048
@@ -40,26 +45,40 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return mix(shingles[first[borrowed]] + steps.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def paths(values: np.ndarray, threshold: float) -> np.ndarray:
-    """The ends of all paths that a sketch grows, over all runs."""
-    tokens = mix(values + np.arange(VALUES, dtype=np.uint64))
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each shingle in ``VALUES`` bytes; two sets differ in at least as many shingles as bits."""
+    bits = np.zeros(VALUES * 8, np.uint8)
+    bits[shingles % np.uint64(VALUES * 8)] = 1
+    return np.packbits(bits)
+
+
+def paths(tokens: np.ndarray, threshold: float) -> np.ndarray:
+    """The ends of all paths that a set of tokens grows, over all runs."""
     ends = mix(np.arange(1, RUNS + 1, dtype=np.uint64))
-    chance = np.uint64(int(2**64 / (threshold * VALUES)))
+    chance = np.uint64(min(2**64 - 1, int(2**64 / (threshold * len(tokens)))))
     for _ in range(STEPS):
         drawn = mix(ends[:, None] + tokens[None, :])
         ends = mix(drawn[drawn < chance])
     return np.unique(ends)
 
 
-def clusters(sketches: np.ndarray, least: float) -> np.ndarray:
-    """For each row the first row of its cluster; rows whose sketches agree enough are connected."""
+def clusters(sketches: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """For each row the first row of its cluster; rows whose sketches agree enough are connected.
+
+    ``sizes`` are the numbers of shingles if the rows are bitmaps, and 0 if they are sketches.
+    """
     heads = np.full(len(sketches), -1)
     left = np.arange(len(sketches))
     while len(left):
         head, queue, left = left[0], [left[0]], left[1:]
         heads[head] = head
         while queue and len(left):
-            near = (sketches[left] == sketches[queue.pop()]).mean(axis=1) >= least
+            k = queue.pop()
+            if sizes[k]:
+                most = (1 - threshold) / (1 + threshold) * (sizes[left] + sizes[k])
+                near = np.bitwise_count(sketches[left] ^ sketches[k]).sum(axis=1) <= most + 1e-6
+            else:
+                near = (sketches[left] == sketches[k]).mean(axis=1) >= threshold - MARGIN
             heads[left[near]] = head
             queue += left[near].tolist()
             left = left[~near]
@@ -67,54 +86,67 @@ def clusters(sketches: np.ndarray, least: float) -> np.ndarray:
 
 
 def _sketched(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> DataFrame:
-    """A row per text with words: two fingerprints of its set, its sketch in bytes, its paths."""
+    """A row per text with words: two fingerprints of its set, and its sketches with their paths.
+
+    Texts a little over ``SHORT`` have a bitmap and a sketch, to meet similar texts on either side.
+    """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    names = ["id", "f1", "f2", "sketch", "paths"]
+    names = ["id", "f1", "f2", "sketches"]
+
+    def sketches(shingles: np.ndarray) -> Iterator[dict]:
+        if len(shingles) <= SHORT / threshold:
+            yield {"size": len(shingles), "values": bitmap(shingles).tobytes(), "paths": paths(shingles, threshold).view(np.int64)}
+        if len(shingles) > SHORT:
+            values = sketch(shingles)
+            tokens = mix(values + np.arange(VALUES, dtype=np.uint64))
+            yield {"size": 0, "values": (values >> np.uint64(56)).astype(np.uint8).tobytes(), "paths": paths(tokens, threshold).view(np.int64)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
             for k, shingles in enumerate(shingle_sets(batch.column(1))):
                 if len(shingles):
-                    values = sketch(shingles)
                     marks = [int(shingles.sum().view(np.int64)), int(mix(shingles).sum().view(np.int64))]
-                    out.append((batch.column(0)[k].as_py(), *marks, (values >> np.uint64(56)).astype(np.uint8).tobytes(), paths(values, threshold).view(np.int64)))
+                    out.append((batch.column(0)[k].as_py(), *marks, list(sketches(shingles))))
             if out:
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+                one = pa.struct([("size", pa.int32()), ("values", pa.binary()), ("paths", pa.list_(pa.int64()))])
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(one)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=names)
 
-    return rows.mapInArrow(run, "id long, f1 long, f2 long, sketch binary, paths array<long>")
+    return rows.mapInArrow(run, "id long, f1 long, f2 long, sketches array<struct<size: int, values: binary, paths: array<long>>>")
 
 
-def _bucket_links(least: float):
-    """Links each text of a bucket with the first of its cluster; rows arrive sorted by path.
+def _split(leaves: DataFrame, tables: StoredTables, most: int = BUCKET_ROWS) -> DataFrame:
+    """``leaves`` with each bucket of more than ``most`` rows replaced by buckets for all pairs of its parts."""
+    large = leaves.groupBy("path").count().where(F.col("count") > most)
+    large = tables.write(large.select("path", F.ceil(F.col("count") * 2 / most).cast("int").alias("parts")), "large-buckets")
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    others = F.when(F.col("parts").isNull(), F.array(F.lit(None).cast("int"))).otherwise(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: k != part))
+    dealt = leaves.join(large, "path", "left").withColumn("part", part).withColumn("other", F.explode(others))
+    pair = F.xxhash64("path", F.least("part", "other"), F.greatest("part", "other"))
+    return dealt.select(F.when(F.col("parts").isNull(), F.col("path")).otherwise(pair).alias("path"), "id", "size", "values")
 
-    A bucket of any length is read in parts; from a part one text of each cluster goes on to the
-    next, so memory is bounded by the number of clusters.
-    """
 
-    def linked(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        heads = clusters(rows, least)
-        return np.column_stack([ids, ids[heads]])[heads != np.arange(len(ids))], np.unique(heads)
+def _bucket_links(threshold: float):
+    """Links each text of a bucket with the first of its cluster; rows arrive sorted by path."""
+
+    def linked(ids: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        heads = clusters(rows, sizes, threshold)
+        return np.column_stack([ids, ids[heads]])[heads != np.arange(len(ids))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, ids, rows = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, VALUES), np.uint8)
+        path, ids, sizes, rows = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros((0, VALUES), np.uint8)
         for batch in batches:
-            path = np.concatenate([path, batch.column(0).to_numpy()])
-            ids = np.concatenate([ids, batch.column(1).to_numpy()])
-            new = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, VALUES)
+            path, ids, sizes = (np.concatenate([old, batch.column(k).to_numpy()]) for k, old in enumerate((path, ids, sizes)))
+            new = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, VALUES)
             rows = np.concatenate([rows, new])
             borders = np.flatnonzero(np.diff(path)) + 1
             starts, stops = np.concatenate([[0], borders]), np.concatenate([borders, [len(path)]])
-            found = [linked(ids[a:b], rows[a:b])[0] for a, b in zip(starts[:-1], stops[:-1]) if b - a > 1]
-            path, ids, rows = path[starts[-1] :], ids[starts[-1] :], rows[starts[-1] :]
-            if len(ids) > BUCKET_ROWS:
-                edges, kept = linked(ids, rows)
-                found.append(edges)
-                path, ids, rows = path[kept], ids[kept], rows[kept]
+            found = [linked(ids[a:b], sizes[a:b], rows[a:b]) for a, b in zip(starts[:-1], stops[:-1]) if b - a > 1]
+            path, ids, sizes, rows = (x[starts[-1] :] for x in (path, ids, sizes, rows))
             yield _edges(found)
         if len(ids) > 1:
-            yield _edges([linked(ids, rows)[0]])
+            yield _edges([linked(ids, sizes, rows)])
 
     return run
 
@@ -169,11 +201,12 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     tables = StoredTables(docs.sparkSession)
     rows = tables.write(_sketched(docs, id_col, text_col, threshold), "sketches")
-    first = F.min(F.struct("id", "sketch", "paths"))
+    first = F.min_by(F.struct("id", "sketches"), "id")
     texts = tables.write(rows.groupBy("f1", "f2").agg(first.alias("first"), F.count("*").alias("copies")).select("f1", "f2", "first.*", "copies"), "texts")
 
-    leaves = texts.select(F.explode("paths").alias("path"), "id", "sketch").repartition("path").sortWithinPartitions("path", "id")
-    candidates = leaves.mapInArrow(_bucket_links(threshold - MARGIN), "a long, b long")
+    leaves = texts.select("id", F.inline("sketches")).select(F.explode("paths").alias("path"), "id", "size", "values")
+    leaves = _split(leaves, tables).repartition("path").sortWithinPartitions("path", "id")
+    candidates = leaves.mapInArrow(_bucket_links(threshold), "a long, b long")
     groups = connected_components(candidates)
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP_TEXTS).cast("int").alias("parts"))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketsync.llm import language, line_quality, main_text, mixing, nearest_vectors, passages, piece_tokenizer, similar_texts, token_files, toxicity
+from marketsync.llm.stored import StoredTables
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -72,6 +73,22 @@ def test_links_through_a_later_text_make_one_class(spark):
     assert got == {0: (0, 1), 1: (0, 1), 2: (0, 2)}
 
 
+def test_short_similar_texts_are_found(spark):
+    rng = random.Random(8)
+    starts = [sentence(rng, 12) for _ in range(600)]
+    docs = documents(spark, [f"{start} {end}" for start in starts for end in ("one", "two")])
+    got = similar_texts.similar_texts(docs).where("n_links = 1 and class_id = doc_id - doc_id % 2").count()
+    assert got >= 0.99 * 1200
+
+
+def test_large_buckets_compare_all_pairs(spark):
+    rows = [(path, i, 1, b"x") for path, n in ((1, 30), (2, 5)) for i in range(n)]
+    leaves = spark.createDataFrame(rows, "path long, id long, size int, values binary")
+    buckets = similar_texts._split(leaves, StoredTables(spark), most=10).groupBy("path").agg(F.collect_list("id").alias("ids")).collect()
+    met = {(a, b) for r in buckets for a in r["ids"] for b in r["ids"]}
+    assert len(met) == 900 and max(len(r["ids"]) for r in buckets) < 20
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     points = rng.standard_normal((400, 8)).astype(np.float32)
