@@ -137,7 +137,8 @@ def shared_lines(mine: list[str], other: list[str]) -> set[int]:
 
 
 def main_text(lines: list[tuple[str, bool]], neighbours: list[list[tuple[str, bool]]]) -> str:
-    """The lines that stay: without those shared with a neighbour, unless the markup names an article."""
+    """The lines that stay, with an empty line between them: without those shared with a neighbour,
+    unless the markup names an article."""
     if any(inside for _, inside in lines):
         lines = [line for line in lines if line[1]]
     texts = [text for text, _ in lines]
@@ -145,7 +146,7 @@ def main_text(lines: list[tuple[str, bool]], neighbours: list[list[tuple[str, bo
     for other in neighbours:
         if other != lines:  # a second copy of the page says nothing about its frame
             drop |= {i for i in shared_lines(texts, [text for text, _ in other]) if not lines[i][1]}
-    return "\n".join(text for i, text in enumerate(texts) if i not in drop)
+    return "\n\n".join(text for i, text in enumerate(texts) if i not in drop)
 
 
 def with_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

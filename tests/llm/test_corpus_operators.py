@@ -173,8 +173,8 @@ def test_main_text_drops_frames_and_shared_lines(spark):
     marked = "<nav>Menu</nav><article><h1>T&eacute;</h1><p>a  <b>b</b>\n c<br>d<script>x</script></p></article><div class='ad'>Buy</div>"
     rows = [(1, "http://h/a/1", page("one")), (2, "http://h/a/2", page("two")), (3, "http://g/", marked), (4, None, None), (5, "http://x/", "")]
     got = {r["page_id"]: r["text"] for r in main_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
-    assert got[3] == "Té\na b c d" and got[4] == got[5] == ""
-    assert {got[1], got[2]} in ({"one", "two"}, {"Site & name\none\nAll rights", "Site & name\ntwo\nAll rights"}, {"one", "Site & name\ntwo\nAll rights"})
+    assert got[3] == "Té\n\na b c d" and got[4] == got[5] == ""
+    assert {got[1], got[2]} in ({"one", "two"}, {"Site & name\n\none\n\nAll rights", "Site & name\n\ntwo\n\nAll rights"}, {"one", "Site & name\n\ntwo\n\nAll rights"})
     assert main_text.main_text(main_text.page_lines(page("one")), [main_text.page_lines(page("two"))]) == "one"
 
 
