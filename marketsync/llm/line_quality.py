@@ -1,7 +1,7 @@
 """Quality rules on repeated text: within a document, and lines that a host repeats across documents.
 
 Menus, notices and licence lines recur on many pages of one host. Each document's normalised lines
-are hashed, the distinct texts that hold a line are counted per host, and lines above the limits
+are hashed, the distinct texts that hold a line are counted per host, and lines above the limit
 are removed. A document of which little is left is rejected. Everything runs in Spark expressions.
 """
 
@@ -78,19 +78,21 @@ def text_measures(docs: DataFrame, id_col: str, text_col: str, host_col: str) ->
     )
 
 
-def common_lines(measures: DataFrame, most_texts: int, most_share: float) -> DataFrame:
-    """Per host, the hashes of lines held by more than ``most_texts`` distinct texts and more than
-    ``most_share`` of the host's distinct texts.
+def common_lines(measures: DataFrame, most_texts: int) -> DataFrame:
+    """``_host`` and ``hash`` of every line that more than ``most_texts`` distinct texts of a host hold.
 
-    The second limit bounds the list: a host has at most 1 / ``most_share`` times as many such
-    lines as a text has lines on average. Exact copies of a text count once.
+    Exact copies of a text count once.
     """
     texts = measures.groupBy("_host", "_text_hash").agg(F.first("_line_sizes.hash").alias("hashes"))
     lines = texts.select("_host", F.explode(F.array_distinct("hashes")).alias("hash")).groupBy("_host", "hash").count()
-    sizes = texts.groupBy("_host").agg(F.count("*").alias("n_texts"))
-    frequent = lines.where(F.col("count") > most_texts).alias("l").join(sizes.alias("s"), F.col("l._host").eqNullSafe(F.col("s._host")))
-    frequent = frequent.where(F.col("count") > most_share * F.col("n_texts"))
-    return frequent.groupBy(F.col("l._host").alias("_host")).agg(F.collect_list("hash").alias("common"))
+    return lines.where(F.col("count") > most_texts).select("_host", "hash")
+
+
+def _common_of_texts(texts: DataFrame, common: DataFrame) -> DataFrame:
+    """``_common``, the common lines in each text that has any, from ``_host``, ``_text_hash`` and ``hashes``."""
+    lines = texts.select("_host", "_text_hash", F.explode(F.array_distinct("hashes")).alias("hash")).alias("t")
+    same = F.col("t._host").eqNullSafe(F.col("c._host")) & (F.col("t.hash") == F.col("c.hash"))
+    return lines.join(common.alias("c"), same, "left_semi").groupBy("_host", "_text_hash").agg(F.collect_set("hash").alias("_common"))
 
 
 def line_quality(
@@ -99,7 +101,6 @@ def line_quality(
     text_col: str = "text",
     host_col: str = "source",
     most_texts: int = 20,
-    most_share: float = 0.1,
     least_left: float = 0.25,
 ) -> DataFrame:
     """Judge every document by its own repetition and by what its host's common lines leave of it.
@@ -109,10 +110,13 @@ def line_quality(
     ``n_common_lines`` counts the lines that removal takes. A null text counts as empty; a null host
     is a host of its own. Repeated rows each give a row; other columns are ignored.
     """
-    measures = StoredTables(docs.sparkSession).write(text_measures(docs, id_col, text_col, host_col), "measures")
-    common = common_lines(measures, most_texts, most_share)
-    judged = measures.alias("m").join(common.alias("c"), F.col("m._host").eqNullSafe(F.col("c._host")), "left")
-    hits = F.filter("_line_sizes", lambda line: F.array_contains(F.coalesce("common", F.array().cast("array<bigint>")), line["hash"]))
+    tables = StoredTables(docs.sparkSession)
+    measures = tables.write(text_measures(docs, id_col, text_col, host_col), "measures")
+    common = tables.write(common_lines(measures, most_texts), "common")
+    held = _common_of_texts(measures.select("_host", "_text_hash", F.col("_line_sizes.hash").alias("hashes")), common)
+    same = F.col("m._host").eqNullSafe(F.col("h._host")) & (F.col("m._text_hash") == F.col("h._text_hash"))
+    judged = measures.alias("m").join(held.alias("h"), same, "left")
+    hits = F.filter("_line_sizes", lambda line: F.array_contains(F.coalesce("_common", F.array().cast("array<bigint>")), line["hash"]))
     chars = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda n, line: n + line["chars"])
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = judged.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "_line_sizes", hits.alias("_hits"))
@@ -125,9 +129,11 @@ def line_quality(
 
 
 def without_common_lines(docs: DataFrame, common: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """``docs`` with the lines that :func:`common_lines` lists for their host taken out of the text."""
-    lists = common.select(F.col("_host").alias("_common_host"), F.col("common").alias("_common"))
-    kept = F.filter(F.split(text_col, "\n"), lambda line: ~F.array_contains("_common", line_hash(line)))
+    """``docs`` with the lines that :func:`common_lines` finds on their host taken out of the text."""
+    lines = F.split(text_col, "\n")
+    keys = [F.col(host_col).alias("_host"), F.xxhash64(text_col).alias("_text_hash")]
+    held = _common_of_texts(docs.select(*keys, F.transform(lines, line_hash).alias("hashes")), common)
+    kept = F.filter(lines, lambda line: ~F.array_contains("_common", line_hash(line)))
     text = F.when(F.col("_common").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(lists, docs[host_col].eqNullSafe(lists["_common_host"]), "left")
+    joined = docs.join(held, docs[host_col].eqNullSafe(held["_host"]) & (F.xxhash64(docs[text_col]) == held["_text_hash"]), "left")
     return joined.withColumn(text_col, text).select(*docs.columns)

@@ -49,6 +49,18 @@ def test_common_lines_deplete_a_document(spark):
     assert got[8]["n_common_lines"] == 1 and not got[8]["kept"] and got[0]["kept"]
 
 
+def test_common_lines_do_not_depend_on_the_size_of_the_host(spark):
+    rng = random.Random(9)
+    notice = sentence(rng, 10)
+    texts = [sentence(rng, 30) + ("\n" + notice if i < 25 else "") for i in range(300)]
+    docs = documents(spark, texts).withColumn("source", F.lit(None).cast("string"))
+    got = line_quality.line_quality(docs).where("n_common_lines = 1").select("doc_id").collect()
+    assert {r["doc_id"] for r in got} == set(range(25))
+    common = line_quality.common_lines(line_quality.text_measures(docs, "doc_id", "text", "source"), 20)
+    left = {r["doc_id"]: r["text"] for r in line_quality.without_common_lines(docs, common).collect()}
+    assert left == {i: text.split("\n")[0] for i, text in enumerate(texts)}
+
+
 def test_similar_texts_and_repeated_passages(spark):
     rng = random.Random(3)
     base = sentence(rng, 300).split()
