@@ -1,10 +1,14 @@
 """Passages that documents repeat, found by chaining shared word runs.
 
 Each document is sampled for seeds: the run of five words with the least hash in every window of
-runs. A seed that several documents hold links each of them with its first occurrence, so the work
-follows the number of occurrences, not of pairs. For two documents the seeds that keep their order
-are chained by a Fenwick tree, with a cost for the words left out between them. Chains are aligned
-word by word, extended on both sides, and kept if they are long and similar enough.
+runs. Two consecutive seeds make a key, and every key that several documents hold names its first
+holder as a partner of the others, so the work follows the number of keys, not of pairs. Parts of a
+passage can have other first holders than the whole; so where all keys are shared, runs as long as
+the shortest passage are keys too, and their first holder has the whole run.
+
+For two partners all common seeds that keep their order are chained by a Fenwick tree, with a cost
+for the words left out between them. Chains are aligned word by word, extended on both sides, and
+kept if they are long and similar enough.
 """
 
 from __future__ import annotations
@@ -35,6 +39,46 @@ def seeds_of(runs: np.ndarray) -> np.ndarray:
     return np.unique(views.argmin(axis=1) + np.arange(len(views)))
 
 
+def keys_of(runs: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of each two consecutive seeds, given the runs and the seeds' positions."""
+    return mix(runs[at[:-1]] * np.uint64(3) + mix(runs[at[1:]])).view(np.int64)
+
+
+def long_runs(words: np.ndarray, shared: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the runs of ``length`` words in which every key is in ``shared``.
+
+    Keys near a run's ends depend on the words outside and don't count.
+    """
+    runs = runs_of(words, SHINGLE)
+    at = seeds_of(runs)
+    own = np.zeros(len(words) + 1, np.int64)
+    own[at[:-1][~np.isin(keys_of(runs, at), shared)] + 1] = 1
+    before = np.cumsum(own)
+    found = runs_of(words, length)
+    start = np.arange(len(found)) + WINDOW - 1
+    stop = np.maximum(start, np.arange(len(found)) + length - SHINGLE - 2 * WINDOW + 2)
+    return np.unique(found[before[stop] == before[start]]).view(np.int64)
+
+
+def common_seeds(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """Positions of equal seeds in two texts, sorted.
+
+    A repeated seed is matched in step, and with its first place in ``b``, so that each copy of a
+    passage in ``a`` finds the only one in ``b``.
+    """
+    runs = [runs_of(words, SHINGLE) for words in (a, b)]
+    places = [seeds_of(x) for x in runs]
+    seeds = [x[at] for x, at in zip(runs, places)]
+    pairs = []
+    for mine, other in ((seeds[0], seeds[1]), (numbered(seeds[0]), numbered(seeds[1]))):
+        values, first = np.unique(other, return_index=True)
+        if len(values):
+            k = np.minimum(np.searchsorted(values, mine), len(values) - 1)
+            same = values[k] == mine
+            pairs.append(np.column_stack([places[0][same], places[1][first[k[same]]]]))
+    return sorted(set(map(tuple, np.concatenate(pairs).tolist()))) if pairs else []
+
+
 def numbered(seeds: np.ndarray) -> np.ndarray:
     """Tell equal seeds of one text apart by their order, so that a repetitive text matches its copy
     in step: first with first, second with second."""
@@ -101,8 +145,8 @@ def align(a: np.ndarray, b: np.ndarray, pairs: list[tuple[int, int]]) -> tuple[i
     common subsequence where they don't.
     """
     (a0, b0), (a1, b1) = pairs[0], pairs[-1]
-    back = extension(a[:a0][::-1], b[:b0][::-1])
-    on = extension(a[a1:], b[b1:])
+    back = extension(a[max(0, a0 - REACH) : a0][::-1], b[max(0, b0 - REACH) : b0][::-1])
+    on = extension(a[a1 : a1 + REACH], b[b1 : b1 + REACH])
     equal = int((a[a0 - back : a0] == b[b0 - back : b0]).sum()) + int((a[a1 : a1 + on] == b[b1 : b1 + on]).sum())
     for (p, q), (r, s) in zip(pairs, pairs[1:]):
         x, y = a[p:r], b[q:s]
@@ -110,52 +154,47 @@ def align(a: np.ndarray, b: np.ndarray, pairs: list[tuple[int, int]]) -> tuple[i
     return a0 - back, a1 + on, b0 - back, b1 + on, equal
 
 
+def passages_of(a: np.ndarray, b: np.ndarray, least_words: int, least_equal: float) -> list[tuple]:
+    """Passages that ``a`` has in common with ``b``: start and end in both, and the share of equal words."""
+    pairs, found = common_seeds(a, b), []
+    for chain in chains([x for x, _ in pairs], [y for _, y in pairs]):
+        steps = [pairs[k] for k in chain]
+        if len(steps) < 2 or any(p[0] <= steps[0][0] and steps[-1][0] + SHINGLE <= p[1] for p in found):
+            continue
+        a0, a1, b0, b1, equal = align(a, b, [*steps, (steps[-1][0] + SHINGLE, steps[-1][1] + SHINGLE)])
+        share = equal / max(a1 - a0, b1 - b0)
+        if min(a1 - a0, b1 - b0) >= least_words and share >= least_equal:
+            found.append((a0, a1, b0, b1, share))
+    return found
+
+
+def _marks(words: bytes) -> np.ndarray:
+    return np.frombuffer(words, np.uint8).astype(np.uint64)
+
+
 def _read(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per text a byte for each word, and the hashes and positions of its seeds."""
+    """Per text a byte for each word, and its keys."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in slices(batch.column(1)):
                 words, begins = word_hashes(part)
-                runs, marks = runs_of(words, SHINGLE), (words >> np.uint64(56)).astype(np.uint8)
-                out = []
+                marks = words >> np.uint64(56)
+                runs, out = runs_of(marks, SHINGLE), []
                 for a, b in zip(begins[:-1].tolist(), begins[1:].tolist()):
-                    at = seeds_of(runs[a : max(a, b - SHINGLE + 1)])
-                    out.append((marks[a:b].tobytes(), numbered(runs[a + at]).view(np.int64), at.astype(np.int32)))
-                kinds = [pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
-                columns = [pa.array(c, t) for c, t in zip(zip(*out), kinds)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(part)), *columns], names=["id", "words", "seeds", "places"])
-
-    return rows.mapInArrow(run, "id long, words binary, seeds array<long>, places array<int>")
-
-
-def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains of at least two seeds from matches sorted by (id, other, place)."""
-    names = ["id", "other", "mine", "theirs"]
-    rest = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        rest = pa.concat_tables([rest, table]) if rest is not None else table
-        keys = [rest.column(c).to_numpy() for c in ("id", "other")]
-        borders = np.flatnonzero((np.diff(keys[0]) != 0) | (np.diff(keys[1]) != 0)) + 1
-        if len(borders):
-            yield _chained(rest.slice(0, int(borders[-1])), names)
-            rest = rest.slice(int(borders[-1]))
-    if rest is not None and rest.num_rows:
-        yield _chained(rest, names)
-
-
-def _chained(table: pa.Table, names: list[str]) -> pa.RecordBatch:
-    ids, others, mine, theirs = (table.column(c).to_numpy() for c in ("id", "other", "place", "first_place"))
-    borders = np.flatnonzero((np.diff(ids) != 0) | (np.diff(others) != 0)) + 1
-    out = []
-    for a, b in zip([0, *borders.tolist()], [*borders.tolist(), len(ids)]):
-        if b - a > 1:
-            x, y = mine[a:b].tolist(), theirs[a:b].tolist()
-            out += [(ids[a], others[a], [x[k] for k in c], [y[k] for k in c]) for c in chains(x, y) if len(c) > 1]
-    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 4, kinds)], names=names)
+                    own = runs[a : max(a, b - SHINGLE + 1)]
+                    out.append((marks[a:b].astype(np.uint8).tobytes(), np.unique(keys_of(own, seeds_of(own)))))
+                columns = [pa.array(c, t) for c, t in zip(zip(*out), [pa.binary(), pa.list_(pa.int64())])]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(part)), *columns], names=["id", "words", "keys"])
+
+    return rows.mapInArrow(run, "id long, words binary, keys array<long>")
+
+
+def _with_first(keys: DataFrame) -> DataFrame:
+    """``keys`` (id, key) that several documents hold, with the first of these as ``other``."""
+    first = keys.groupBy("key").agg(F.min("id").alias("other"), F.max("id").alias("last"))
+    return keys.join(first.where("other < last").select("key", "other"), "key")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50, least_equal: float = 0.8) -> DataFrame:
@@ -168,35 +207,27 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     tables = StoredTables(docs.sparkSession)
     texts = tables.write(_read(docs, id_col, text_col), "texts")
-    seeds = texts.select("id", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select("id", F.col("s.seeds").alias("seed"), F.col("s.places").alias("place"))
-    first = seeds.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
-    first = first.where(F.col("first.id") < F.col("last")).select("seed", F.col("first.id").alias("other"), F.col("first.place").alias("first_place"))
-    matches = seeds.join(first, "seed").where("id <> other").select("id", "other", "place", "first_place")
-    matches = matches.repartition("id").sortWithinPartitions("id", "other", "place", "first_place")
-    found = tables.write(matches.mapInArrow(_chain, "id long, other long, mine array<int>, theirs array<int>"), "chains")
-
-    def cut(rows: DataFrame, key: str, places: str) -> DataFrame:
-        words = texts.select(F.col("id").alias("_id"), "words")
-        begin = F.greatest(F.element_at(places, 1) - REACH, F.lit(0))
-        length = F.element_at(places, -1) + SHINGLE + REACH - begin
-        joined = rows.join(words, rows[key] == words["_id"])
-        return joined.select(*rows.columns, begin.alias(f"{places}_begin"), F.substring("words", begin + 1, length).alias(f"{places}_words"))
-
-    pairs = cut(cut(found, "id", "mine"), "other", "theirs")
+    shared = tables.write(_with_first(texts.select("id", F.explode("keys").alias("key"))), "shared")
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                keys = long_runs(_marks(batch.column(1)[k].as_py()), batch.column(2)[k].values.to_numpy(), least_words)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), batch.column(0)[k].as_py())), pa.array(keys)], names=["id", "key"])
+
+    keys = shared.groupBy("id").agg(F.collect_set("key").alias("shared"))
+    whole = tables.write(texts.select("id", "words").join(keys, "id").mapInArrow(runs, "id long, key long"), "runs")
+    partners = shared.union(_with_first(whole).select(shared.columns)).where("id <> other").select("id", "other").distinct()
+    partners = tables.write(partners, "partners")
+    pairs = partners.join(texts.select("id", F.col("words").alias("mine")), "id").join(texts.select(F.col("id").alias("other"), F.col("words").alias("theirs")), "other")
     names = [id_col, "start_word", "end_word", "first_id", "first_start", "first_end", "equal"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for row in batch.to_pylist():
-                a, b = (np.frombuffer(row[f"{c}_words"], np.uint8) for c in ("mine", "theirs"))
-                p, q = row["mine_begin"], row["theirs_begin"]
-                steps = [(x - p, y - q) for x, y in zip(row["mine"], row["theirs"])]
-                steps.append((steps[-1][0] + SHINGLE, steps[-1][1] + SHINGLE))
-                a0, a1, b0, b1, equal = align(a, b, steps)
-                share = equal / max(a1 - a0, b1 - b0)
-                if min(a1 - a0, b1 - b0) >= least_words and share >= least_equal:
-                    out.append((row["id"], p + a0, p + a1, row["other"], q + b0, q + b1, share))
+                for a0, a1, b0, b1, share in passages_of(_marks(row["mine"]), _marks(row["theirs"]), least_words, least_equal):
+                    out.append((row["id"], a0, a1, row["other"], b0, b1, share))
             kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 7, kinds)], names=names)
 

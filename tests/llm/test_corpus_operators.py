@@ -77,6 +77,18 @@ def test_similar_texts_and_repeated_passages(spark):
     assert 2 not in left and left[3] is None and left[6] == texts[6] and len(left[7].split()) == 200
 
 
+def test_passages_whose_parts_stand_elsewhere_and_second_copies(spark):
+    rng = random.Random(10)
+    text = lambda *parts: " ".join([sentence(rng, 60), *(x for part in parts for x in (part, sentence(rng, 60)))])
+    cases = []
+    for _ in range(20):
+        words = sentence(rng, 60).split()
+        cases += [text(" ".join(words[:35])), text(" ".join(words[25:])), text(" ".join(words)), text(" ".join(words), " ".join(words))]
+    found = passages.repeated_passages(documents(spark, cases)).collect()
+    got = sorted((r["doc_id"], r["first_id"], r["start_word"], r["end_word"]) for r in found)
+    assert got == [(k + 3, k + 2, a, a + 60) for k in range(0, 80, 4) for a in (60, 180)]
+
+
 def test_links_through_a_later_text_make_one_class(spark):
     base = sentence(random.Random(7), 300).split()
     changed = lambda places: " ".join("changed" if k in places else w for k, w in enumerate(base))
