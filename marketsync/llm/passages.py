@@ -24,8 +24,8 @@ from marketsync.llm.main_text import shared_lines
 from marketsync.llm.stored import StoredTables
 from marketsync.llm.word_hashes import SHINGLE, mix, runs_of, slices, word_hashes
 
-#: Runs in a window that gives one seed; 50 equal words hold two seeds at least.
-WINDOW = 20
+#: Runs in a window that gives one seed. A changed word spoils five runs, so seeds must lie close.
+WINDOW = 4
 #: Words read on both sides of a chain to extend it.
 REACH = 64
 GAP_COST = 0.1

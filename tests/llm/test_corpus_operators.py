@@ -89,6 +89,15 @@ def test_passages_whose_parts_stand_elsewhere_and_second_copies(spark):
     assert got == [(k + 3, k + 2, a, a + 60) for k in range(0, 80, 4) for a in (60, 180)]
 
 
+def test_edited_passages_are_found(spark):
+    rng = random.Random(11)
+    passage = [sentence(rng, 60).split() for _ in range(100)]
+    edited = [[w if k not in places else "changed" for k, w in enumerate(p)] for p in passage for places in [rng.sample(range(3, 57), 6)]]
+    texts = [" ".join([sentence(rng, 80), *p, sentence(rng, 80)]) for p in passage + edited]
+    found = {(r["doc_id"], r["first_id"]) for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert found <= {(k + 100, k) for k in range(100)} and len(found) >= 95
+
+
 def test_links_through_a_later_text_make_one_class(spark):
     base = sentence(random.Random(7), 300).split()
     changed = lambda places: " ".join("changed" if k in places else w for k, w in enumerate(base))
