@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsync.llm import language, line_quality, main_text, mixing, nearest_vectors, passages, piece_tokenizer, similar_texts, toxicity
+from marketsync.llm import language, line_quality, main_text, mixing, nearest_vectors, passages, piece_tokenizer, ranked_search, similar_texts, token_alignment, toxicity, url_decisions
 from marketsync.llm.stored import StoredTables
 from marketsync.sources.tables import read_table
 
@@ -86,3 +86,24 @@ def find_similar_texts(spark: SparkSession, root: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of at least 50 words that an earlier document holds as well."""
     return passages.repeated_passages(read_table(spark, root, "documents"))
+
+
+def search_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.ranked_search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer align on every document."""
+    byte_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_alignment.aligned_tokens(read_table(spark, root, "documents"), byte_file, piece_model_path())
+
+
+#: Which sites are kept: host (with its subdomains), beginning of the path, verdict.
+SITE_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def judge_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the site rules allow every page, also by the page's redirects and canonical links."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return url_decisions.judged_urls(read_table(spark, root, "pages"), rules)
