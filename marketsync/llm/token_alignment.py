@@ -61,7 +61,7 @@ class ByteTokens:
         return found
 
     def encode(self, text: str) -> list[int]:
-        if len(text) > LONG_BLANKS and re.search(rf"\s{{{LONG_BLANKS}}}", text):
+        if len(text) > LONG_BLANKS and re.search(rf"(?<!\s)\s{{{LONG_BLANKS}}}", text):
             return self._robust.encode(text, add_special_tokens=False).ids
         return self._fast.encode_ordinary(text)
 

@@ -107,7 +107,7 @@ def test_token_alignment_equals_a_plain_walk(spark, files, monkeypatch, broadcas
 
 def test_byte_tokens_of_very_long_runs_of_blanks(files):
     encoder = token_alignment.ByteTokens(open(files[0], encoding="utf-8").read())
-    text = " " * 1_000_000 + "x"
+    text = (" " * 49_000 + "x") * 4 + " " * 1_000_000 + "x"
     assert b"".join(encoder.pieces[i] for i in encoder.encode(text)) == text.encode()
 
 
