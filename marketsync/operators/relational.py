@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
@@ -141,15 +141,42 @@ def row_changes(before: DataFrame, after: DataFrame, by: list[str]) -> DataFrame
     )
 
 
+def is_one_of(col: str, values: list) -> Column:
+    """A literal filter that scans can prune partitions and files with; ``None`` stands for NULL."""
+    known = [v for v in values if v is not None]
+    found = F.col(col).isin(known) if known else F.lit(False)
+    return found if len(known) == len(values) else found | F.col(col).isNull()
+
+
+def differing_partitions(stored: DataFrame, wanted: DataFrame, by: str) -> DataFrame:
+    """``by``, ``n_wanted`` and ``n_stored`` for every value of ``by`` in either table, and ``differs``.
+
+    Rows are compared by a count and by sums of their hashes, which no order changes: each task sends
+    one row for every value, however many rows there are. Repeats count, and NULLs are equal.
+    """
+    cols = stored.columns
+    both = wanted.select(*cols, F.lit(1).alias("_sign")).union(stored.select(*cols, F.lit(-1).alias("_sign")))
+    # A hash skips NULLs, so the flags tell apart in which column one stands.
+    row = F.xxhash64(*[part for c in cols for part in (F.col(c), F.col(c).isNull())])
+    # Sums of 21 bits each cannot overflow below 2**42 rows.
+    parts = [F.sum(F.shiftrightunsigned(row, k).bitwiseAND(F.lit((1 << 21) - 1)) * F.col("_sign")) for k in (0, 21, 42)]
+    counts = [F.count_if(F.col("_sign") == sign).alias(name) for sign, name in ((1, "n_wanted"), (-1, "n_stored"))]
+    differs = reduce(lambda a, b: a | b, [part != 0 for part in parts]) | (F.sum("_sign") != 0)
+    return both.groupBy(by).agg(*counts, differs.alias("differs"))
+
+
 def partition_differences(stored: DataFrame, wanted: DataFrame, by: str) -> DataFrame:
     """Values of ``by`` whose rows differ between two tables, as ``by, n_wanted, n_removed, n_added``.
 
     Rows compare on all columns of ``stored``, NULLs equal, counting repeats. ``n_wanted`` is the
-    number of rows that ``wanted`` has for the value. Repeats collapse before the shuffle.
+    number of rows that ``wanted`` has for the value. Fingerprints tell first which values differ, and
+    only their rows are read again, shuffled and compared.
     """
+    differing = differing_partitions(stored, wanted, by).where("differs").select(by).collect()  # one value a partition
+    in_question = is_one_of(by, [r[0] for r in differing])
     cols = stored.columns
     sides = [(wanted, 1, 0), (stored, 0, 1)]
-    both = reduce(DataFrame.union, [df.select(*cols, F.lit(w).alias("_wanted"), F.lit(s).alias("_stored")) for df, w, s in sides])
+    both = reduce(DataFrame.union, [df.where(in_question).select(*cols, F.lit(w).alias("_wanted"), F.lit(s).alias("_stored")) for df, w, s in sides])
     rows = both.groupBy(*cols).agg(F.sum("_wanted").alias("_wanted"), F.sum("_stored").alias("_stored"))
     surplus = F.col("_wanted") - F.col("_stored")
     return rows.groupBy(by).agg(

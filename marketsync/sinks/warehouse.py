@@ -14,7 +14,9 @@ import threading
 import uuid
 from contextlib import contextmanager
 from datetime import date, datetime
+from weakref import WeakKeyDictionary
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,27 +34,50 @@ class StagingNameError(ValueError):
     """A staging table name lacks the ``tmp`` or ``ids_tmp`` prefix."""
 
 
-# Overwrite mode is a session setting, so overwrites from threads sharing a session
-# take turns: a dynamic write must never run while another thread has set static mode.
-_OVERWRITE_LOCK = threading.RLock()
+class _SharedMode:
+    """Lets overwrites of one mode run side by side, and those of another mode wait for them.
+
+    The mode is a setting of the session, which all its threads share.
+    """
+
+    def __init__(self):
+        self._changed = threading.Condition()
+        self._mode: str | None = None
+        self._writers = 0
+        self._old: dict[str, str | None] = {}
+
+    def enter(self, spark: SparkSession, mode: str) -> None:
+        with self._changed:
+            self._changed.wait_for(lambda: self._mode in (None, mode))
+            if not self._writers:
+                wanted = {OVERWRITE_MODE_KEY: mode, TASK_SIZE_KEY: LEAST_TASK_SIZE}
+                self._old = {key: spark.conf.get(key, None) for key in wanted}
+                for key, value in wanted.items():
+                    spark.conf.set(key, value)
+            self._mode, self._writers = mode, self._writers + 1
+
+    def leave(self, spark: SparkSession) -> None:
+        with self._changed:
+            self._writers -= 1
+            if not self._writers:
+                for key, value in self._old.items():
+                    spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+                self._mode = None
+                self._changed.notify_all()
+
+
+_SHARED_MODES: WeakKeyDictionary[SparkSession, _SharedMode] = WeakKeyDictionary()
 
 
 @contextmanager
 def overwrite_mode(spark: SparkSession, mode: str):
-    """Set the session's partition overwrite mode, and small write tasks, for the duration of a write."""
-    wanted = {OVERWRITE_MODE_KEY: mode, TASK_SIZE_KEY: LEAST_TASK_SIZE}
-    with _OVERWRITE_LOCK:
-        old = {key: spark.conf.get(key, None) for key in wanted}
-        try:
-            for key, value in wanted.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in old.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+    """Hold the session's partition overwrite mode, and small write tasks, for the duration of a write."""
+    shared = _SHARED_MODES.setdefault(spark, _SharedMode())
+    shared.enter(spark, mode)
+    try:
+        yield
+    finally:
+        shared.leave(spark)
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
@@ -70,20 +95,92 @@ def _rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0))
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that holds a catalog table's files."""
+    return spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
+def write_version(df: DataFrame, table: str) -> tuple[str, int]:
+    """Store ``df``, conformed, in a new folder beside unpartitioned ``table``; return folder and rows.
+
+    Readers of the table do not see the rows until :func:`switch_version` points it there.
+    """
+    spark = df.sparkSession
+    beside = table_location(spark, table).rstrip("/").rsplit("/", 1)[0]
+    folder = f"{beside}/{table.split('.')[-1]}-{uuid.uuid4().hex}"
+    out, obs = counted(conform(df, spark.table(table).schema))
+    out.write.parquet(folder)
+    return folder, _rows(obs)
+
+
+def switch_version(spark: SparkSession, table: str, folder: str) -> None:
+    """Make the rows in ``folder`` those of ``table``, in one change of the catalog.
+
+    Queries that already run go on with the files they started from. The old folder stays, for them
+    and for going back; deleting it once nothing reads it is up to the warehouse's housekeeping.
+    """
+    location = folder.replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+
+
+def publish_version(df: DataFrame, table: str, key: str) -> dict[str, object]:
+    """Make ``df`` the rows of unpartitioned ``table`` if it is written whole and no ``key`` repeats in it.
+
+    Otherwise readers keep the rows they had. Returns ``published``, ``n_rows`` (those that readers see
+    now), ``n_added``, ``n_removed`` and ``n_changed`` (keys new, gone, and with any other value different;
+    NULLs are equal), and ``note``, why the rows were rejected. A NULL key is a key like any other.
+    """
+    spark = df.sparkSession
+    seen = spark.table(table)
+    rejected = lambda why: {"published": False, "n_rows": seen.count(), "n_added": 0, "n_removed": 0, "n_changed": 0, "note": why}
+    try:
+        folder, _ = write_version(df, table)
+    except PySparkException as exc:  # nobody reads the folder, so what it holds does no harm
+        return rejected(f"{type(exc).__name__}: {exc}")
+    fresh = spark.read.schema(seen.schema).parquet(folder)
+    # One row of values for each key and side; the side tells versions apart, and a count finds repeats.
+    rest = F.struct(*[c for c in seen.columns if c != key])
+    sides = fresh.select(key, rest.alias("row"), F.lit(1).alias("new")).union(seen.select(key, rest, F.lit(0)))
+    by_key = sides.groupBy(key).agg(
+        F.count_if(F.col("new") == 1).alias("now"),
+        F.count_if(F.col("new") == 0).alias("before"),
+        (~F.min(F.struct("row")).eqNullSafe(F.max(F.struct("row")))).alias("differs"),
+    )
+    both = (F.col("now") > 0) & (F.col("before") > 0)
+    found = by_key.agg(
+        F.count_if(F.col("now") > 1).alias("repeated"),
+        F.coalesce(F.sum("now"), F.lit(0)).alias("n_rows"),
+        F.count_if(F.col("before") == 0).alias("n_added"),
+        F.count_if(F.col("now") == 0).alias("n_removed"),
+        F.count_if(both & F.col("differs")).alias("n_changed"),
+    ).first().asDict()
+    repeated = found.pop("repeated")
+    if repeated:
+        return rejected(f"{repeated} values of {key} occur more than once")
+    switch_version(spark, table, folder)
+    return {"published": True, **found, "note": None}
+
+
 def overwrite_table(df: DataFrame, table: str, stage_as: str | None = None) -> int:
     """Replace all rows of ``table`` with ``df`` and keep its definition; return rows written.
 
-    An empty ``df`` empties the table. A static overwrite removes the old files
-    when the job starts; with ``stage_as`` (a staging table name) the new rows
-    are stored there first, so reading and transforming the source finish
-    before the target is touched and the overwrite only copies a stored table.
+    An empty ``df`` empties the table. An unpartitioned table keeps its old rows until all new ones
+    are stored, so readers never find it empty, a failed write changes nothing, and ``df`` may
+    read the table. A partitioned one is overwritten in place, which removes its old files when the
+    job starts; with ``stage_as`` (a staging table name) the new rows are stored there first, so
+    the overwrite only copies a stored table.
     """
     spark = df.sparkSession
-    target = spark.table(table).schema
-    body = conform(df, target)
+    body = conform(df, spark.table(table).schema)
     if stage_as is not None:
         body = stage_table(body, stage_as)
-    out, obs = counted(spread_by_partition(body, partition_columns(spark, table)))
+    parts = partition_columns(spark, table)
+    if not parts:
+        folder, rows = write_version(body, table)
+        switch_version(spark, table, folder)
+        return rows
+    out, obs = counted(spread_by_partition(body, parts))
     with overwrite_mode(spark, "static"):
         out.write.insertInto(table, overwrite=True)
     return _rows(obs)

@@ -6,7 +6,8 @@ import pytest
 
 from marketsync.operators.audit import pending_syncs, run_status
 from marketsync.plans.text_jobs import parse_people
-from marketsync.sinks.jdbc import run_statements, upsert_jdbc
+from marketsync.sinks.jdbc import upsert_jdbc
+from marketsync.sources.connections import run_statements
 from marketsync.sources.jdbc import read_jdbc_query, read_jdbc_table
 from marketsync.sources.text import scan_text
 from tests.conftest import plan_text

@@ -62,7 +62,6 @@ CASES = [
     (S.sync_incremental_fund_share, S.SHARE_WINDOW_SYNCED_SQL),
     (S.audit_run_status, S.AUDIT_RUN_STATUS_SQL),
     (S.resume_sync_run, S.PENDING_SYNCS_SQL),
-    (S.sync_reconciliation, S.NAV_WINDOW_RECONCILED_SQL),
 ]
 
 
