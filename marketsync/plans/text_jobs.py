@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from marketsync.operators.words import word_count as count_words
+from marketsync.plans.targets import create_table
 from marketsync.plans.workspace import work_database
+from marketsync.sinks.warehouse import overwrite_partition
 from marketsync.sources.tables import read_table
 from marketsync.sources.text import parse_delimited, scan_text
 
@@ -45,6 +47,30 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
     return count_words(read_table(spark, root, "text_lines"), "value")
 
 
+def count_new_files(spark: SparkSession, folder: str, table: str, progress: str) -> None:
+    """Add the words of files that no earlier run has read to the counts stored in ``table``.
+
+    ``progress`` is a folder of this job alone, where Spark notes which files a run takes on before it
+    reads them. The run ends when no file is left. Its counts are a partition of ``table``, so a run that
+    stopped midway is repeated by overwriting them: no file counts twice and none is left out. Files
+    must not change once they are in the folder; a file can arrive at any age.
+    """
+    create_table(spark, table, "word STRING, n BIGINT, batch BIGINT", ("batch",))
+    lines = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true").option("maxFileAge", "36500d").text(folder)
+
+    def store(batch: DataFrame, number: int) -> None:
+        overwrite_partition(count_words(batch).withColumnRenamed("count", "n"), table, {"batch": number})
+
+    lines.writeStream.foreachBatch(store).option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+
+
+def stored_word_counts(spark: SparkSession, table: str, first_batch: int = 0) -> DataFrame:
+    """``word, n_first, n_second, count``: occurrences in batches up to ``first_batch``, in later ones, and in all."""
+    counts = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0)).cast("long")
+    earlier = F.col("batch") <= first_batch
+    return spark.table(table).groupBy("word").agg(counts(earlier).alias("n_first"), counts(~earlier).alias("n_second"), counts(F.lit(True)).alias("count"))
+
+
 # --- expected results as DuckDB SQL ---
 
 VALID_PEOPLE_LINES_SQL = """

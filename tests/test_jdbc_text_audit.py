@@ -5,7 +5,8 @@ import uuid
 import pytest
 
 from marketsync.operators.audit import pending_syncs, run_status
-from marketsync.plans.text_jobs import parse_people
+from marketsync.plans.text_jobs import count_new_files, parse_people, stored_word_counts
+from marketsync.plans.workspace import work_database
 from marketsync.sinks.jdbc import upsert_jdbc
 from marketsync.sources.connections import run_statements
 from marketsync.sources.jdbc import read_jdbc_query, read_jdbc_table
@@ -49,6 +50,13 @@ def test_upsert_keys_compare_exactly(spark, derby_url, method):
     assert got == [("c1", "f1", "20240102", "2.00"), ("c1 ", "f1", "20240101", "9.00"), ("c2", "f1", "20240101", "")]
 
 
+def test_upsert_writes_texts_as_long_as_the_store_allows(spark, derby_url):
+    run_statements(spark, derby_url, ['CREATE TABLE NOTES ("id" VARCHAR(8), "note" VARCHAR(6000))'], None)
+    df = spark.createDataFrame([("1", "x" * 5000, 1)], "id string, note string, at int")
+    assert upsert_jdbc(df, derby_url, "NOTES", ["id"], ["at"]) == 1
+    assert [len(r["note"]) for r in read_jdbc_table(spark, derby_url, "NOTES").collect()] == [5000]
+
+
 def test_scan_text_keeps_lines_exactly(spark, scratch):
     folder = os.path.join(scratch, f"text_{uuid.uuid4().hex[:8]}")
     os.makedirs(os.path.join(folder, "in", "s00"))
@@ -59,6 +67,30 @@ def test_scan_text_keeps_lines_exactly(spark, scratch):
     assert got == sorted(("in/s00/words_1.txt", line) for line in lines)
 
 
+def test_only_new_files_are_counted(spark, scratch):
+    folder = os.path.join(scratch, f"arriving_{uuid.uuid4().hex[:8]}")
+    table = f"{work_database(spark, 'words')}.counts"
+    os.makedirs(folder)
+
+    def run(name=None, text="", age=0):
+        if name:
+            with open(f"{folder}/{name}", "w") as f:
+                f.write(text)
+            os.utime(f"{folder}/{name}", (1.6e9 - age, 1.6e9 - age))
+        count_new_files(spark, folder, table, f"{folder}-progress")
+        return {r["word"]: (r["n_first"], r["n_second"], r["count"]) for r in stored_word_counts(spark, table).collect()}
+
+    assert run("a", "x y x\n") == {"x": (2, 0, 2), "y": (1, 0, 1)}
+    assert run("b", "x z\n", age=10**8) == {"x": (2, 1, 3), "y": (1, 0, 1), "z": (0, 1, 1)}  # older than the first
+    assert run() == run() and spark.table(table).select("batch").distinct().count() == 2
+
+    # A run that stopped after it stored its counts, but before Spark noted the batch as done.
+    done = max(n for n in os.listdir(f"{folder}-progress/commits") if n.isdigit())
+    for name in (done, f".{done}.crc"):
+        os.rename(f"{folder}-progress/commits/{name}", f"{folder}-undone{name}")
+    assert run() == {"x": (2, 1, 3), "y": (1, 0, 1), "z": (0, 1, 1)}
+
+
 def test_people_lines(spark):
     rows = [(1, "1 ann 30"), (2, "2 bob 40 extra"), (3, "3  cat 5"), (4, "4 dan"), (5, "x eve 3"),
             (6, "7 fay 99999999999"), (7, "8 gus 22   "), (8, ""), (9, " 9 hal 1"), (10, "+10 ida -2"),
