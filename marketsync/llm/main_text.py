@@ -17,10 +17,15 @@ from collections.abc import Iterator
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-TOKENS = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>""", re.DOTALL)
+from marketsync.llm.stored import StoredTables
+
+#: A comment, a declaration, a tag (slash, name, attributes), or what is left of a tag that the page cuts off.
+#: A quote opens a value only after an equals sign; possessive parts keep the search linear.
+TOKENS = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+)>|</?[a-zA-Z][^>]*\Z""", re.DOTALL)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Elements whose content is no text of the page.
@@ -42,30 +47,49 @@ FRAME_NAMES = frozenset(
     "nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Names that say which frame regions a wrapper has beside its content.
+LAYOUT = re.compile(r"(?:has|with|no|without)-.*|(?:content|main|page|site)-.*-(?:wrap|wrapper|container|inner)")
 
-def is_frame(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element frames the article, by its name or by its class, id or role."""
-    if name in FRAME or (name == "header" and not in_article):
-        return True
-    if name in ("html", "body") or name in ARTICLE and "comment" not in attributes.lower():
-        return False
+
+def names_frame(attributes: str) -> bool:
+    """Whether an element's class, id or role names a frame region."""
     if "=" not in attributes:
         return False
-    return any(part in FRAME_NAMES for found in NAMES.findall(attributes) for part in re.split(r"[^a-z]+", "".join(found).lower()))
+    words = (word for found in NAMES.findall(attributes) for word in "".join(found).lower().split() if not LAYOUT.fullmatch(word))
+    return any(part in FRAME_NAMES for word in words for part in re.split(r"[^a-z]+", word))
 
 
 def page_lines(html: str) -> list[tuple[str, bool]]:
     """The page's text blocks in order, each with whether it stands in an article element.
 
     Frame regions and silent elements are left out, character references decoded, and white space
-    inside a block is one space. Elements left open end with the element around them.
+    inside a block is one space. Elements left open end with the element around them. Inside a line of
+    text, names decide nothing. A form or a named region that holds the only article, or all the text of
+    the page, is no frame but a wrapper.
     """
+    lines = _lines(html, True, False)
+    if not any(inside for _, inside in lines) and re.search("<(?:article|main)", html, re.IGNORECASE):
+        wrapped = _lines(html, True, True)
+        lines = wrapped if any(inside for _, inside in wrapped) else lines
+    return lines or _lines(html, False, False)
+
+
+def _lines(html: str, by_names: bool, unwrap: bool) -> list[tuple[str, bool]]:
+    """:func:`page_lines` with frames found by names and forms or not, and with wrappers opened for an article or not."""
     lines: list[tuple[str, bool]] = []
     parts: list[str] = []
     opened: list[str] = []  # non-void, non-inline elements around the current position
     hidden_at = article_at = -1  # depth at which hidden content or the article starts
+    wrapper = False  # whether what is hidden may turn out to wrap the article
     at = 0
 
+    def framed(name: str, attributes: str) -> bool:
+        if name in FRAME and name != "form" or name == "header" and article_at < 0:
+            return True
+        if not by_names or name in ("html", "body") or name in ARTICLE and "comment" not in attributes.lower():
+            return False
+        return name == "form" or names_frame(attributes)
+
     def close_block() -> None:
         text = " ".join(references.unescape("".join(parts)).split())
         if text:
@@ -79,7 +103,7 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
         name = (found[2] or "").lower()
         if not name:
             continue
-        if name in INLINE and not (found[3] and not found[1] and is_frame(name, found[3], article_at >= 0)) and name not in opened:
+        if name in INLINE:
             if name == "br" and hidden_at < 0:
                 parts.append(" ")
             continue
@@ -95,8 +119,11 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
             if name == "p" and opened and opened[-1] == "p":
                 opened.pop()
                 hidden_at = -1 if hidden_at >= len(opened) else hidden_at
-            if hidden_at < 0 and (name in SILENT or is_frame(name, found[3], article_at >= 0)):
-                hidden_at = len(opened)
+            if unwrap and wrapper and hidden_at >= 0 and name in ARTICLE and not framed(name, found[3]):
+                hidden_at = -1
+                parts.clear()
+            if hidden_at < 0 and (name in SILENT or framed(name, found[3])):
+                hidden_at, wrapper = len(opened), name not in SILENT and (name == "form" or name not in FRAME | {"header"})
             elif article_at < 0 and hidden_at < 0 and name in ARTICLE:
                 article_at = len(opened)
             opened.append(name)
@@ -153,34 +180,65 @@ def with_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     """``id_col``, ``url_col``, ``text`` and ``n_chars`` (code points) for every page.
 
     Pages are sorted by host and URL path over all tasks, so a host of any size is spread, and each
-    page is compared with the pages just before and after it on its host; at the border of a task
-    with the one on its own side. A null page counts as empty; without a URL, or alone on its host,
-    a page has no neighbour and its markup alone decides. Repeated rows each give a row.
+    page is compared with the pages just before and after it on its host. The first and last page of
+    each task wait until all tasks are done, and then meet their neighbours from the next task. A null
+    page counts as empty; without a URL, or alone on its host, a page has no neighbour and its markup
+    alone decides. Repeated rows each give a row.
     """
+    tables = StoredTables(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     path = F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^[^:/?#]+://[^/?#]*([^?#]*)", 1)
-    rows = pages.select(F.col(id_col), F.col(url_col), F.coalesce(html_col, F.lit("")).alias("_html"), host.alias("_host"), path.alias("_path"))
-    ordered = rows.repartitionByRange("_host", "_path", id_col).sortWithinPartitions("_host", "_path", id_col)
-    names = [id_col, url_col, "text", "n_chars"]
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), path.alias("path"), F.xxhash64(html_col).alias("mark"), F.coalesce(html_col, F.lit("")).alias("html"))
+    id_type = pages.schema[id_col].dataType.simpleString()
+    packed = lambda lines: None if lines is None else "\n".join(f"{'-+'[inside]}{text}" for text, inside in lines)
+    unpacked = lambda lines: None if lines is None else [(line[1:], line[0] == "+") for line in lines.split("\n") if line]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
+                found = pa.array([packed(page_lines(html)) for html in part.column(5).to_pylist()], pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns[:5], found], names=["id", "url", "host", "path", "mark", "lines"])
+
+    parsed = rows.mapInArrow(parse, f"id {id_type}, url string, host string, path string, mark long, lines string")
+    order = ["host", "path", "id", "url", "mark"]
+    ordered = parsed.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "url", "host", "lines")
+    kinds = [to_arrow_type(pages.schema[id_col].dataType), pa.string(), pa.string(), pa.int64(), *[pa.string()] * 4]
+    names = ["id", "url", "host", "place", "text", "own", "before", "after"]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for *row, found in zip(*(column.to_pylist() for column in batch.columns)):
+                yield *row, unpacked(found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def read():
-            for batch in batches:
-                for k in range(batch.num_rows):
-                    yield batch.slice(k, 1), batch.column(3)[k].as_py(), page_lines(batch.column(2)[k].as_py())
-
-        out: list[tuple] = []
-        before = here = None
-        for after in chain(read(), [None]):
+        out, before, here, place = [], None, None, 0
+        for after in chain(read(batches), [None]):
             if here:
-                near = [p[2] for p in (before, after) if p and here[1] and p[1] == here[1]]
-                text = main_text(here[2], near)
-                out.append((here[0].column(0)[0].as_py(), here[0].column(1)[0].as_py(), text, len(text)))
+                near = [p[3] if p and here[2] and p[2] == here[2] else None for p in (before, after)]
+                if before and after or not here[2]:
+                    out.append((*here[:3], place, main_text(here[3], [lines for lines in near if lines is not None]), None, None, None))
+                else:
+                    out.append((*here[:3], place, None, *map(packed, (here[3], *near))))
+                place += 1
             if out and (after is None or len(out) == 500):
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=names)
                 out = []
             before, here = here, after
 
-    id_type = pages.schema[id_col].dataType.simpleString()
-    kinds = [{"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type], pa.string(), pa.string(), pa.int64()]
-    return ordered.mapInArrow(run, f"`{id_col}` {id_type}, `{url_col}` string, text string, n_chars long")
+    schema = f"id {id_type}, url string, host string, place long, text string, own string, before string, after string"
+    read_pages = ordered.mapInArrow(run, schema).withColumn("task", F.spark_partition_id())
+    found = tables.write(read_pages, "pages")
+
+    # Two pages a task, in the order of all pages.
+    waiting = Window.partitionBy("host").orderBy("task", "place")
+    edges = found.where("own IS NOT NULL").withColumns({"before": F.coalesce("before", F.lag("own").over(waiting)), "after": F.coalesce("after", F.lead("own").over(waiting))})
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, *near = (map(unpacked, batch.column(k).to_pylist()) for k in (2, 3, 4))
+            texts = [main_text(lines, [other for other in others if other is not None]) for lines, *others in zip(own, *near)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["id", "url", "text"])
+
+    finished = edges.select("id", "url", "own", "before", "after").mapInArrow(finish, f"id {id_type}, url string, text string")
+    every = found.where("own IS NULL").select("id", "url", "text").union(finished)
+    return every.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))

@@ -7,13 +7,15 @@ passage can have other first holders than the whole; so where all keys are share
 the shortest passage are keys too, and their first holder has the whole run.
 
 For two partners all common seeds that keep their order are chained by a Fenwick tree, with a cost
-for the words left out between them. Chains are aligned word by word, extended on both sides, and
+for the words left out between them; seeds that lie in step count as one. Chains are aligned word by word, extended on both sides, and
 kept if they are long and similar enough.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +31,21 @@ WINDOW = 4
 #: Words read on both sides of a chain to extend it.
 REACH = 64
 GAP_COST = 0.1
+#: Texts whose seeds a task keeps for their next pairs.
+RECENT_TEXTS = 64
 
 
 def seeds_of(runs: np.ndarray) -> np.ndarray:
     """Positions of the least run in every window of ``WINDOW`` runs."""
-    if not len(runs):
-        return np.zeros(0, np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(runs, min(WINDOW, len(runs)))
-    return np.unique(views.argmin(axis=1) + np.arange(len(views)))
+    if len(runs) <= WINDOW:
+        return np.array([runs.argmin()]) if len(runs) else np.zeros(0, np.int64)
+    least = runs[: len(runs) - WINDOW + 1]
+    at = start = np.arange(len(least))
+    for k in range(1, WINDOW):
+        ahead = runs[k : k + len(least)]
+        at = np.where(ahead < least, start + k, at)
+        least = np.minimum(ahead, least)
+    return at[np.concatenate([[True], at[1:] != at[:-1]])]
 
 
 def keys_of(runs: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -60,25 +69,6 @@ def long_runs(words: np.ndarray, shared: np.ndarray, length: int) -> np.ndarray:
     return np.unique(found[before[stop] == before[start]]).view(np.int64)
 
 
-def common_seeds(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-    """Positions of equal seeds in two texts, sorted.
-
-    A repeated seed is matched in step, and with its first place in ``b``, so that each copy of a
-    passage in ``a`` finds the only one in ``b``.
-    """
-    runs = [runs_of(words, SHINGLE) for words in (a, b)]
-    places = [seeds_of(x) for x in runs]
-    seeds = [x[at] for x, at in zip(runs, places)]
-    pairs = []
-    for mine, other in ((seeds[0], seeds[1]), (numbered(seeds[0]), numbered(seeds[1]))):
-        values, first = np.unique(other, return_index=True)
-        if len(values):
-            k = np.minimum(np.searchsorted(values, mine), len(values) - 1)
-            same = values[k] == mine
-            pairs.append(np.column_stack([places[0][same], places[1][first[k[same]]]]))
-    return sorted(set(map(tuple, np.concatenate(pairs).tolist()))) if pairs else []
-
-
 def numbered(seeds: np.ndarray) -> np.ndarray:
     """Tell equal seeds of one text apart by their order, so that a repetitive text matches its copy
     in step: first with first, second with second."""
@@ -90,34 +80,100 @@ def numbered(seeds: np.ndarray) -> np.ndarray:
     return out
 
 
-def chains(mine: list[int], other: list[int]) -> list[list[int]]:
-    """Chains of seed pairs whose positions grow in both texts, best first; each pair is in one.
+class Seeds:
+    """A text's words and seeds, prepared once for all texts that it is compared with.
+
+    Each seed is looked up as it is, and numbered among its equals if some repeat.
+    """
+
+    def __init__(self, words: np.ndarray):
+        self.words = words
+        runs = runs_of(words, SHINGLE)
+        self.places = seeds_of(runs)
+        self.plain = runs[self.places]
+
+    @cached_property
+    def first(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct seeds, and the first place of each."""
+        return np.unique(self.plain, return_index=True)
+
+    @cached_property
+    def repeats(self) -> bool:
+        return len(self.first[0]) < len(self.plain)
+
+    @cached_property
+    def numbered(self) -> np.ndarray:
+        return numbered(self.plain)
+
+    @cached_property
+    def first_numbered(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(self.numbered, return_index=True)
+
+
+def common_seeds(a: Seeds, b: Seeds) -> np.ndarray:
+    """Positions of equal seeds in two texts, a row for each pair.
+
+    A repeated seed is matched in step, and with its first place in ``b``, so that each copy of a
+    passage in ``a`` finds the only one in ``b``.
+    """
+    ways = [(a.plain, b.first)]
+    if b.repeats:  # otherwise the first place is the only one
+        ways.append((a.numbered, b.first_numbered))
+    found = []
+    for mine, (values, first) in ways:
+        k = np.searchsorted(values, mine)
+        k[k == len(values)] = 0
+        same = np.flatnonzero(values[k] == mine) if len(values) else k[:0]
+        found.append(a.places[same] << 32 | b.places[first[k[same]]])
+    pairs = found[0] if len(found) == 1 else np.unique(np.concatenate(found))
+    return np.column_stack([pairs >> 32, pairs & 0xFFFFFFFF])
+
+
+def in_step(pairs: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """Stretches of seed pairs that keep the same distance between both texts.
+
+    Each is the position of its first pair in ``a`` and ``b``, the words from there to its last pair, and the
+    number of pairs; sorted. A stretch ends where the next pair costs more than it adds.
+    """
+    if not len(pairs):
+        return []
+    shift = pairs[:, 0] - pairs[:, 1]
+    order = np.lexsort((pairs[:, 0], shift))
+    pairs, shift = pairs[order], shift[order]
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(shift) != 0) | (np.diff(pairs[:, 0]) * 2 * GAP_COST > SHINGLE)]))
+    last = np.append(new[1:], len(pairs)) - 1
+    return sorted(zip(pairs[new, 0].tolist(), pairs[new, 1].tolist(), (pairs[last, 0] - pairs[new, 0]).tolist(), (last - new + 1).tolist()))
+
+
+def chains(stretches: list[tuple[int, int, int, int]]) -> list[list[int]]:
+    """Chains of stretches whose positions grow in both texts, best first; each stretch is in one.
 
-    A pair adds the words of a seed and pays for the words skipped in both texts, so distant pairs
-    start chains of their own. Pairs come sorted by ``mine``.
+    A seed pair adds its words, and words between pairs cost in both texts, so distant stretches
+    start chains of their own.
     """
-    ranks = {p: r for r, p in enumerate(sorted(set(other)), 1)}
-    tree: list[tuple[float, int]] = [(-1e18, -1)] * (len(ranks) + 1)
-    score, before = [0.0] * len(mine), [-1] * len(mine)
-    waiting: list[int] = []
-    for k, (a, b) in enumerate(zip(mine, other)):
-        if waiting and mine[waiting[0]] < a:  # pairs at one position cannot follow each other
-            for w in waiting:
-                entry, r = (score[w] + GAP_COST * (mine[w] + other[w]), w), ranks[other[w]]
-                while r < len(tree):
-                    tree[r] = max(tree[r], entry)
-                    r += r & -r
-            waiting = []
-        best, r = (-1e18, -1), ranks[b] - 1
+    stops = sorted({b + span for _, b, span, _ in stretches})
+    tree: list[tuple[float, int]] = [(-1e18, -1)] * (len(stops) + 1)
+    score, before = [0.0] * len(stretches), [-1] * len(stretches)
+    ended = sorted(range(len(stretches)), key=lambda k: stretches[k][0] + stretches[k][2])
+    done = 0
+    for k, (a, b, span, n) in enumerate(stretches):
+        while stretches[ended[done]][0] + stretches[ended[done]][2] < a:
+            w = ended[done]
+            a1, b1 = (stretches[w][side] + stretches[w][2] for side in (0, 1))
+            entry, r = (score[w] + GAP_COST * (a1 + b1), w), bisect_left(stops, b1) + 1
+            while r < len(tree):
+                tree[r] = max(tree[r], entry)
+                r += r & -r
+            done += 1
+        best, r = (-1e18, -1), bisect_left(stops, b)
         while r > 0:
             best = max(best, tree[r])
             r -= r & -r
         gain = best[0] - GAP_COST * (a + b)
-        score[k] = SHINGLE + max(0.0, gain)
+        score[k] = SHINGLE * n - 2 * GAP_COST * span + max(0.0, gain)
         before[k] = best[1] if gain > 0 else -1
-        waiting.append(k)
-    out, used = [], [False] * len(mine)
-    for k in sorted(range(len(mine)), key=lambda k: -score[k]):
+    out, used = [], [False] * len(stretches)
+    for k in sorted(range(len(stretches)), key=lambda k: -score[k]):
         chain = []
         while k >= 0 and not used[k]:
             used[k] = True
@@ -154,14 +210,17 @@ def align(a: np.ndarray, b: np.ndarray, pairs: list[tuple[int, int]]) -> tuple[i
     return a0 - back, a1 + on, b0 - back, b1 + on, equal
 
 
-def passages_of(a: np.ndarray, b: np.ndarray, least_words: int, least_equal: float) -> list[tuple]:
+def passages_of(a: Seeds, b: Seeds, least_words: int, least_equal: float) -> list[tuple]:
     """Passages that ``a`` has in common with ``b``: start and end in both, and the share of equal words."""
-    pairs, found = common_seeds(a, b), []
-    for chain in chains([x for x, _ in pairs], [y for _, y in pairs]):
-        steps = [pairs[k] for k in chain]
-        if len(steps) < 2 or any(p[0] <= steps[0][0] and steps[-1][0] + SHINGLE <= p[1] for p in found):
+    stretches, found = in_step(common_seeds(a, b)), []
+    for chain in chains(stretches):
+        parts = [stretches[k] for k in chain]
+        (a0, b0, _, _), (a1, b1, span, _) = parts[0], parts[-1]
+        end = a1 + span + SHINGLE
+        if sum(n for *_, n in parts) < 2 or any(p[0] <= a0 and end <= p[1] for p in found):
             continue
-        a0, a1, b0, b1, equal = align(a, b, [*steps, (steps[-1][0] + SHINGLE, steps[-1][1] + SHINGLE)])
+        steps = [place for x, y, words, _ in parts for place in ((x, y), (x + words, y + words))]
+        a0, a1, b0, b1, equal = align(a.words, b.words, [*steps, (end, b1 + span + SHINGLE)])
         share = equal / max(a1 - a0, b1 - b0)
         if min(a1 - a0, b1 - b0) >= least_words and share >= least_equal:
             found.append((a0, a1, b0, b1, share))
@@ -219,14 +278,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     whole = tables.write(texts.select("id", "words").join(keys, "id").mapInArrow(runs, "id long, key long"), "runs")
     partners = shared.union(_with_first(whole).select(shared.columns)).where("id <> other").select("id", "other").distinct()
     partners = tables.write(partners, "partners")
-    pairs = partners.join(texts.select("id", F.col("words").alias("mine")), "id").join(texts.select(F.col("id").alias("other"), F.col("words").alias("theirs")), "other")
+    involved = partners.select("id").union(partners.select("other")).distinct()
+    words = tables.write(texts.select("id", "words").join(involved, "id", "left_semi"), "words")
+    for name in ("texts", "shared", "runs"):
+        tables.drop(name)
+    # A common passage makes one text the partner of many, so pairs are dealt by the later text in the end.
+    pairs = partners.join(words.select(F.col("id").alias("other"), F.col("words").alias("theirs")), "other")
+    pairs = pairs.join(words.select("id", F.col("words").alias("mine")), "id")
     names = [id_col, "start_word", "end_word", "first_id", "first_start", "first_end", "equal"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prepared = lru_cache(RECENT_TEXTS)(lambda words: Seeds(_marks(words)))
         for batch in batches:
             out = []
             for row in batch.to_pylist():
-                for a0, a1, b0, b1, share in passages_of(_marks(row["mine"]), _marks(row["theirs"]), least_words, least_equal):
+                for a0, a1, b0, b1, share in passages_of(prepared(row["mine"]), prepared(row["theirs"]), least_words, least_equal):
                     out.append((row["id"], a0, a1, row["other"], b0, b1, share))
             kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 7, kinds)], names=names)

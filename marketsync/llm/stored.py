@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketsync.plans.workspace import shared_dir
 
+#: Makes Spark delete a query's shuffle files when it ends: once a table is stored, nothing reads them again.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class StoredTables:
     """Tables that one run writes as Parquet and reads again.
@@ -26,7 +29,12 @@ class StoredTables:
         """Store ``df`` as table ``name``, new in this run, and continue from the stored copy."""
         if name in self._written:
             raise ValueError(f"table {name!r} is already stored")
-        df.write.parquet(f"{self._folder}/{name}")
+        old = self._spark.conf.get(SHUFFLE_CLEANUP, None)
+        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(f"{self._folder}/{name}")
+        finally:
+            self._spark.conf.unset(SHUFFLE_CLEANUP) if old is None else self._spark.conf.set(SHUFFLE_CLEANUP, old)
         self._written.add(name)
         return self._spark.read.schema(df.schema).parquet(f"{self._folder}/{name}")
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -205,10 +206,53 @@ def test_main_text_drops_frames_and_shared_lines(spark):
     page = lambda own: f"<html><body><div>Site &amp; name</div><p>{own}</p><div>All rights</div></body></html>"
     marked = "<nav>Menu</nav><article><h1>T&eacute;</h1><p>a  <b>b</b>\n c<br>d<script>x</script></p></article><div class='ad'>Buy</div>"
     rows = [(1, "http://h/a/1", page("one")), (2, "http://h/a/2", page("two")), (3, "http://g/", marked), (4, None, None), (5, "http://x/", "")]
-    got = {r["page_id"]: r["text"] for r in main_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
-    assert got[3] == "Té\n\na b c d" and got[4] == got[5] == ""
-    assert {got[1], got[2]} in ({"one", "two"}, {"Site & name\n\none\n\nAll rights", "Site & name\n\ntwo\n\nAll rights"}, {"one", "Site & name\n\ntwo\n\nAll rights"})
-    assert main_text.main_text(main_text.page_lines(page("one")), [main_text.page_lines(page("two"))]) == "one"
+    got = {r["page_id"]: r["text"] for r in main_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: "one", 2: "two", 3: "Té\n\na b c d", 4: "", 5: ""}
+
+
+@pytest.mark.parametrize("partitions", [1, 8, 211])
+def test_frames_go_however_pages_are_dealt(spark, partitions):
+    page = "<html><body><div>Site</div><p>own {0}</p><p>more {0}</p><div>All rights</div></body></html>".format
+    rows = [(i, f"http://h{i % 7}/a/{i}", page(i)) for i in range(400)]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        got = {r["page_id"]: r["text"] for r in main_text.with_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert got == {i: f"own {i}\n\nmore {i}" for i in range(400)}
+
+
+def test_wrappers_and_inline_names_are_no_frames():
+    text = lambda html: main_text.main_text(main_text.page_lines(html), [])
+    article = "<article><p>Costs <span class='share-price'>12</span> today.</p><div class='ad'>Buy</div></article>"
+    for wrapper in ("div class='content-sidebar-wrap'", "div class='sidebar'", "form action=x", "div class='content has-sidebar'"):
+        assert text(f"<nav>Menu</nav><{wrapper}>Before{article}</{wrapper.split()[0]}><footer>End</footer>") == "Costs 12 today."
+    assert text("<div class='content has-sidebar'><p>One</p></div><div class='sidebar'>Two</div>") == "One"
+    assert text("<form><p>One</p></form>") == "One"
+    assert text("<article>Main</article><div class=related><article>Other</article></div><aside><article>Third</article></aside>") == "Main"
+    assert text("<p title=\"a > b\">5 < 6 and it's</p><p '>so</p>") == "5 < 6 and it's\n\nso"
+
+
+def test_cut_off_pages_take_no_time():
+    start = time.perf_counter()
+    for cut in ("<a " + 'x="1" y=\'2\' ' * 1000, "<a " + 'x="' * 5000, "<p>" * 3000 + "<a b='", "<" * 20000, "<!--" * 5000):
+        assert main_text.main_text(main_text.page_lines(f"<p>Text</p>{cut}"), []).startswith("Text")
+    assert time.perf_counter() - start < 2
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    rng = random.Random(12)
+    for _ in range(200):
+        a, b = (rng.choices("abcde", k=rng.randint(0, 12)) for _ in range(2))
+        length = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                length[i + 1][j + 1] = length[i][j] + 1 if x == y else max(length[i][j + 1], length[i + 1][j])
+        shared, rest = [a[i] for i in sorted(main_text.shared_lines(a, b))], iter(b)
+        assert len(shared) == length[-1][-1] and all(x in rest for x in shared)
 
 
 @pytest.mark.parametrize("operator", [similar_texts.similar_texts, passages.repeated_passages, line_quality.line_quality, language.with_language, main_text.with_main_text])
