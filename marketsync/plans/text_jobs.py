@@ -62,6 +62,7 @@ def count_new_files(spark: SparkSession, folder: str, table: str, progress: str)
         overwrite_partition(count_words(batch).withColumnRenamed("count", "n"), table, {"batch": number})
 
     lines.writeStream.foreachBatch(store).option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+    spark.catalog.refreshTable(table)  # the counts were written in the stream's own session
 
 
 def stored_word_counts(spark: SparkSession, table: str, first_batch: int = 0) -> DataFrame:
