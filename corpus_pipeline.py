@@ -18,10 +18,17 @@ from marketsync.plans.workspace import shared_dir
 from marketsync.sources.tables import read_table
 
 
+def with_plain_names(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with numbered columns, which no column that a stage adds clashes with, and their names."""
+    names = {name: f"column_{k}" for k, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a lexicon learned from two thirds of the labels does not predict as toxic."""
     model = toxicity.train_toxicity_model(docs, training_labels(spark, sf_dir))
-    return toxicity.with_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    rows, names = with_plain_names(docs)
+    return toxicity.with_toxicity(rows, model, names["text"]).where("predicted = 0").select(*rows.columns).toDF(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +47,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     The mix has one and a half times the words of its input; weights share the added half.
     """
-    return mixing.mixed(docs, repeating_weights, least_repeats=1.0).select(*docs.columns)
+    rows, names = with_plain_names(docs)
+    mix = mixing.mixed(rows, repeating_weights, names["doc_id"], names["text"], names["source"], least_repeats=1.0)
+    return mix.select(*rows.columns).toDF(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
