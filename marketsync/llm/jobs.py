@@ -64,13 +64,13 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
-    """How many words a mix of all sources takes from each document, and its source's target."""
+    """How many words a mix of all sources takes from each document, its source's target, and the words by shard (``draws``)."""
     rows = StoredTables(spark).write(mixing.sized(read_table(spark, root, "documents"), "doc_id", "text", "source"), "sizes")
     sizes = mixing.source_sizes(rows)
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     targets = mixing.source_targets(sizes, dict(zip(names, repeating_weights(names))))
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda n, draw: n + draw["words"])
-    return mixing.drawn(rows, mixing.plan_mix(sizes, targets)).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return mixing.drawn(rows, mixing.plan_mix(sizes, targets)).select("doc_id", "size", "source_size", "target", taken.alias("taken"), "draws")
 
 
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
