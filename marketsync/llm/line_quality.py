@@ -133,7 +133,7 @@ def without_common_lines(docs: DataFrame, common: DataFrame, text_col: str = "te
     lines = F.split(text_col, "\n")
     keys = [F.col(host_col).alias("_host"), F.xxhash64(text_col).alias("_text_hash")]
     held = _common_of_texts(docs.select(*keys, F.transform(lines, line_hash).alias("hashes")), common)
-    kept = F.filter(lines, lambda line: ~F.array_contains("_common", line_hash(line)))
-    text = F.when(F.col("_common").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    kept = F.filter(F.split(docs[text_col], "\n"), lambda line: ~F.array_contains(held["_common"], line_hash(line)))
+    text = F.when(held["_common"].isNull(), docs[text_col]).otherwise(F.array_join(kept, "\n"))
     joined = docs.join(held, docs[host_col].eqNullSafe(held["_host"]) & (F.xxhash64(docs[text_col]) == held["_text_hash"]), "left")
-    return joined.withColumn(text_col, text).select(*docs.columns)
+    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])

@@ -10,6 +10,7 @@ blocks of every source and is shuffled by itself.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,8 @@ from marketsync.llm.stored import StoredTables
 WORDS = r"[^\x20\x09-\x0D]+"
 #: Hash ranges by which a source's documents are placed in its stream; a large source spans all.
 RANGES = 4096
+#: Words in one part of an output shard, some 100 MB of text.
+PART_WORDS = 16_000_000
 
 
 def source_targets(sizes: dict, weights: dict, total: float = 1.5, most_repeats: float = 2.0, least_repeats: float = 0.0) -> dict:
@@ -142,7 +145,8 @@ def mixed(docs: DataFrame, weights, id_col: str = "doc_id", text_col: str = "tex
     ``weights`` maps the list of sources, sorted with null last, to their weights. Rows are in
     shuffled order within a shard. A document that is cut to meet a target stays whole if at least
     half of it is drawn and is left out otherwise, so that no text is broken. Documents without a
-    word are never drawn.
+    word are never drawn. A column ``shard`` of ``docs`` is replaced. Each shard is written in parts
+    of about ``PART_WORDS`` words, so the number of tasks grows with the mix.
     """
     tables = StoredTables(docs.sparkSession)
     rows = tables.write(sized(docs, id_col, text_col, source_col), "sizes")
@@ -151,5 +155,6 @@ def mixed(docs: DataFrame, weights, id_col: str = "doc_id", text_col: str = "tex
     targets = source_targets(sizes, dict(zip(names, weights(names))), least_repeats=least_repeats)
     taken = drawn(rows.dropDuplicates([id_col]), plan_mix(sizes, targets, shards=shards, seed=seed), id_col, seed)
     copies = taken.select(F.col(id_col).alias("_id"), "size", F.explode("draws").alias("_draw")).where(2 * F.col("_draw.words") >= F.col("size"))
-    out = docs.join(copies, docs[id_col] == copies["_id"]).select(*[docs[c] for c in docs.columns], F.col("_draw.shard").alias("shard"))
-    return out.repartition(F.col("shard"), F.pmod(F.xxhash64(id_col), F.lit(16))).sortWithinPartitions("shard", F.xxhash64(id_col, F.lit(seed + 1)))
+    out = docs.join(copies, docs[id_col] == copies["_id"]).select(*[docs[c] for c in docs.columns if c != "shard"], F.col("_draw.shard").alias("shard"))
+    parts = max(16, math.ceil(sum(targets.values()) / shards / PART_WORDS))
+    return out.repartition(F.col("shard"), F.pmod(F.xxhash64(id_col), F.lit(parts))).sortWithinPartitions("shard", F.xxhash64(id_col, F.lit(seed + 1)))

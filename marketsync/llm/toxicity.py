@@ -84,10 +84,15 @@ class ToxicityScorer:
                 excused.append((start, end))
             elif weight > heaviest.get(start, 0.0):
                 heaviest[start] = weight
-        for start, end in excused:
-            for at in [a for a in heaviest if start <= a <= end]:
-                del heaviest[at]
-        return sum(heaviest.values()) / math.sqrt(1.0 + len(line) / 1000.0)
+        excused.sort()
+        total, reach, k = 0.0, -1, 0
+        for start in sorted(heaviest):  # both in text order, so one walk finds the words that count
+            while k < len(excused) and excused[k][0] <= start:
+                reach = max(reach, excused[k][1])
+                k += 1
+            if start > reach:
+                total += heaviest[start]
+        return total / math.sqrt(1.0 + len(line) / 1000.0)
 
     def score(self, text: str) -> float:
         """The probability that the text is toxic."""
@@ -130,7 +135,9 @@ def train_toxicity_model(
     ``labels`` holds ``id_col`` and ``label_col`` (1 toxic, 0 clean; rows with null take no part).
 
     A term is a word or word beginning in at least ``least_texts`` toxic texts whose odds there are
-    ``least_odds`` times those in clean texts; see :func:`choose_terms` for overlapping ones. Two-word phrases that hold a term, but only in clean texts, become exceptions.
+    ``least_odds`` times those in clean texts; see :func:`choose_terms` for overlapping ones.
+    Two-word phrases that hold a term, but only in clean texts, become exceptions. The lexicon holds
+    at most ``most_terms`` terms, those that tell most, and as many exceptions, the most frequent.
     """
     chosen = sample_per_label(labels.select(id_col, label_col), id_col, label_col, texts_per_label)
     texts = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)  # two labels' samples at most
@@ -194,10 +201,12 @@ def fit_curve(points: np.ndarray, steps: int = 30, ridge: float = 0.0001) -> tup
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.7, keep: list[Column] | None = None) -> DataFrame:
     """The columns in ``keep`` (default: all), with ``score`` and ``predicted`` (1 from ``threshold``).
 
-    Scores every whole text; a null text counts as empty. Repeated rows each give a row.
+    Scores every whole text; a null text counts as empty. Repeated rows each give a row. Columns of
+    ``docs`` that have one of the two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the lexicon's size
-    rows = docs.select(*(keep if keep is not None else docs.columns), F.coalesce(text_col, F.lit("")).alias("_text"))
+    kept = keep if keep is not None else [docs[c] for c in docs.columns if c not in ("score", "predicted")]
+    rows = docs.select(*kept, F.coalesce(text_col, F.lit("")).alias("_text"))
     names = [*rows.columns[:-1], "score", "predicted"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
