@@ -48,6 +48,13 @@ SYNC_AUDIT_COLUMNS = (
 # the NAV date's month (yyyyMM), so a batch of corrections rewrites few partitions.
 FUND_NAV_KEYED_COLUMNS = INFO_FUND_NAV_COLUMNS + ", gxsj TIMESTAMP_NTZ, nav_month INT"
 
+# The latest position of each customer in each fund. Keys have no date to partition by, so they are
+# stored in buckets.
+SHARE_POSITION_COLUMNS = (
+    "khh STRING, jjdm STRING, rq INT, tadm STRING, bz STRING, fe DECIMAL(16,2), djfe DECIMAL(16,2), "
+    "sz DECIMAL(16,2), gxsj TIMESTAMP_NTZ"
+)
+
 # Target name -> (columns, partition columns).
 TARGETS: dict[str, tuple[str, tuple[str, ...]]] = {
     "info_fund_nav": (INFO_FUND_NAV_COLUMNS, ("jzrq",)),
@@ -62,10 +69,16 @@ def target_name(source_table: str) -> str:
     return f"info_{source_table.lower()}"
 
 
-def create_table(spark: SparkSession, qualified: str, columns: str, partitions: tuple[str, ...] = ()) -> None:
-    """Create a Parquet catalog table with ``columns`` (DDL) and ``partitions``, if absent."""
+def create_table(spark: SparkSession, qualified: str, columns: str, partitions: tuple[str, ...] = (),
+                 bucket_by: tuple[str, ...] = (), buckets: int = 16) -> None:
+    """Create a Parquet catalog table with ``columns`` (DDL) and ``partitions``, if absent.
+
+    With ``bucket_by`` its rows are stored in ``buckets`` buckets by those columns. A bucket is read by
+    one task, so a large table wants as many as it has gigabytes, and no fewer than the cluster's cores.
+    """
     part = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet{part}")
+    dealt = f" CLUSTERED BY ({', '.join(bucket_by)}) INTO {buckets} BUCKETS" if bucket_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet{part}{dealt}")
 
 
 def create_target(spark: SparkSession, database: str, name: str) -> str:

@@ -85,6 +85,13 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
+def bucket_layout(spark: SparkSession, table: str) -> tuple[int, list[str]] | None:
+    """The number of buckets of a catalog table and the columns that decide a row's bucket, if it has any."""
+    rows = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name IN ('Num Buckets', 'Bucket Columns')").collect()
+    found = {r["col_name"]: r["data_type"] for r in rows}
+    return (int(found["Num Buckets"]), re.findall("`([^`]+)`", found["Bucket Columns"])) if len(found) == 2 else None
+
+
 def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
     """``df`` with an observation that counts its rows while it is written (no second scan)."""
     obs = Observation(f"written_{uuid.uuid4().hex[:8]}")
@@ -103,13 +110,21 @@ def table_location(spark: SparkSession, table: str) -> str:
 def write_version(df: DataFrame, table: str) -> tuple[str, int]:
     """Store ``df``, conformed, in a new folder beside unpartitioned ``table``; return folder and rows.
 
-    Readers of the table do not see the rows until :func:`switch_version` points it there.
+    Readers of the table do not see the rows until :func:`switch_version` points it there. The rows of
+    a bucketed table are stored in its buckets; every task writes a file for each bucket it has rows of.
     """
     spark = df.sparkSession
     beside = table_location(spark, table).rstrip("/").rsplit("/", 1)[0]
     folder = f"{beside}/{table.split('.')[-1]}-{uuid.uuid4().hex}"
     out, obs = counted(conform(df, spark.table(table).schema))
-    out.write.parquet(folder)
+    if bucket_layout(spark, table) is None:
+        out.write.parquet(folder)
+    else:  # only tables can be written in buckets; dropping one with a location of its own keeps the files
+        version = f"{table}_{uuid.uuid4().hex}"
+        location = folder.replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {version} LIKE {table} LOCATION '{location}'")
+        out.write.insertInto(version)
+        spark.sql(f"DROP TABLE {version}")
     return folder, _rows(obs)
 
 
@@ -177,6 +192,9 @@ def overwrite_table(df: DataFrame, table: str, stage_as: str | None = None) -> i
         body = stage_table(body, stage_as)
     parts = partition_columns(spark, table)
     if not parts:
+        buckets = bucket_layout(spark, table)
+        if buckets:
+            body = body.repartition(buckets[0], *buckets[1])
         folder, rows = write_version(body, table)
         switch_version(spark, table, folder)
         return rows
