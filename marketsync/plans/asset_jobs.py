@@ -1,4 +1,4 @@
-"""Fund returns and customer assets over the whole history of net values and positions."""
+"""Fund returns, versions of net values and customer assets over the whole history of both tables."""
 
 from __future__ import annotations
 
@@ -33,6 +33,28 @@ def fund_trailing_returns(spark: SparkSession, root: str, periods: tuple[int, ..
     return daily.select("jjdm", "jzrq", "jjjz", *[gain(n) for n in periods])
 
 
+def nav_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each net value, with the time span in which it was the known one.
+
+    A version starts with a fund's first row for a date and with each row whose value differs from the
+    one before; a missing value is a value like any other. It is valid from ``valid_from`` until just
+    before ``valid_to``, which is NULL for the latest. Of rows with one update time the greatest value
+    counts, so repeated rows are aggregated away before the windows, which share one sort.
+    """
+    key = ["jjdm", "jzrq"]
+    known = read_table(spark, root, "fund_nav").groupBy(*key, "gxsj").agg(F.max("jjjz").alias("jjjz"))
+    by_time = Window.partitionBy(*key).orderBy("gxsj")
+    before = F.lag(F.struct("jjjz")).over(by_time)  # NULL only where no row comes before
+    starts = known.withColumn("_before", before).where(~F.col("_before").eqNullSafe(F.struct("jjjz")))
+    return starts.select(
+        *key,
+        F.row_number().over(by_time).alias("version"),
+        "jjjz",
+        F.col("gxsj").alias("valid_from"),
+        F.lead("gxsj").over(by_time).alias("valid_to"),
+    )
+
+
 def _month_number(day: str) -> Column:
     """Months counted without gaps over years, for a ``yyyyMMdd`` date."""
     return F.expr(f"{day} div 10000 * 12 + {day} div 100 % 100")
@@ -90,6 +112,16 @@ FROM nav n
 {" ".join(f"ASOF LEFT JOIN nav b{d} ON b{d}.jjdm = n.jjdm AND n.day - {d} >= b{d}.day" for d in RETURN_DAYS)}
 """
 
+NAV_VERSIONS_SQL = """
+WITH known AS (SELECT jjdm, jzrq, gxsj, max(jjjz) AS jjjz FROM fund_nav GROUP BY ALL),
+     starts AS (SELECT k.* FROM known k
+                ASOF LEFT JOIN known p ON p.jjdm = k.jjdm AND p.jzrq = k.jzrq AND k.gxsj > p.gxsj
+                WHERE p.gxsj IS NULL OR p.jjjz IS DISTINCT FROM k.jjjz)
+SELECT s.jjdm, s.jzrq, (SELECT count(*) FROM starts e WHERE e.jjdm = s.jjdm AND e.jzrq = s.jzrq AND e.gxsj <= s.gxsj) AS version,
+       s.jjjz, s.gxsj AS valid_from, n.gxsj AS valid_to
+FROM starts s ASOF LEFT JOIN starts n ON n.jjdm = s.jjdm AND n.jzrq = s.jzrq AND s.gxsj < n.gxsj
+"""
+
 MONTH_END_ASSETS_SQL = f"""
 WITH {_DAILY_NAV},
      ends AS (SELECT max(zrr) AS month_end FROM open GROUP BY zrr // 100),

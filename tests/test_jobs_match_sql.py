@@ -55,6 +55,7 @@ CASES = [
     (T.run_sql_steps, T.NAV_BY_EXCHANGE_SQL),
     (T.export_issue_upserts, T.ISSUE_UPSERTS_SQL),
     (A.fund_trailing_returns, A.TRAILING_RETURNS_SQL),
+    (A.nav_version_history, A.NAV_VERSIONS_SQL),
     (A.customer_month_end_assets, A.MONTH_END_ASSETS_SQL),
     (X.load_people_lines, X.VALID_PEOPLE_LINES_SQL),
     (X.word_count, X.WORD_COUNTS_SQL),
