@@ -19,7 +19,7 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsync.llm.main_text import shared_lines
@@ -39,12 +39,12 @@ def seeds_of(runs: np.ndarray) -> np.ndarray:
     """Positions of the least run in every window of ``WINDOW`` runs."""
     if len(runs) <= WINDOW:
         return np.array([runs.argmin()]) if len(runs) else np.zeros(0, np.int64)
-    least = runs[: len(runs) - WINDOW + 1]
-    at = start = np.arange(len(least))
-    for k in range(1, WINDOW):
-        ahead = runs[k : k + len(least)]
-        at = np.where(ahead < least, start + k, at)
-        least = np.minimum(ahead, least)
+    at, least, width = np.arange(len(runs)), runs, 1
+    while width < WINDOW:  # two windows that meet or overlap make a wider one
+        step = min(width, WINDOW - width)
+        at = np.where(least[step:] < least[:-step], at[step:], at[:-step])
+        least = np.minimum(least[step:], least[:-step])
+        width += step
     return at[np.concatenate([[True], at[1:] != at[:-1]])]
 
 
@@ -58,15 +58,17 @@ def long_runs(words: np.ndarray, shared: np.ndarray, length: int) -> np.ndarray:
 
     Keys near a run's ends depend on the words outside and don't count.
     """
+    if len(words) < length:
+        return np.zeros(0, np.int64)
     runs = runs_of(words, SHINGLE)
     at = seeds_of(runs)
     own = np.zeros(len(words) + 1, np.int64)
     own[at[:-1][~np.isin(keys_of(runs, at), shared)] + 1] = 1
     before = np.cumsum(own)
-    found = runs_of(words, length)
-    start = np.arange(len(found)) + WINDOW - 1
-    stop = np.maximum(start, np.arange(len(found)) + length - SHINGLE - 2 * WINDOW + 2)
-    return np.unique(found[before[stop] == before[start]]).view(np.int64)
+    start = np.arange(len(words) - length + 1) + WINDOW - 1
+    stop = start + max(0, length - SHINGLE - 3 * WINDOW + 3)
+    whole = before[stop] == before[start]
+    return np.unique(runs_of(words, length)[whole]).view(np.int64) if whole.any() else np.zeros(0, np.int64)
 
 
 def numbered(seeds: np.ndarray) -> np.ndarray:
@@ -111,7 +113,7 @@ class Seeds:
 
 
 def common_seeds(a: Seeds, b: Seeds) -> np.ndarray:
-    """Positions of equal seeds in two texts, a row for each pair.
+    """Positions of equal seeds in two texts, a row for each pair, in the order of ``a``.
 
     A repeated seed is matched in step, and with its first place in ``b``, so that each copy of a
     passage in ``a`` finds the only one in ``b``.
@@ -130,7 +132,7 @@ def common_seeds(a: Seeds, b: Seeds) -> np.ndarray:
 
 
 def in_step(pairs: np.ndarray) -> list[tuple[int, int, int, int]]:
-    """Stretches of seed pairs that keep the same distance between both texts.
+    """Stretches of seed pairs, given in the order of ``a``, that keep the same distance between both texts.
 
     Each is the position of its first pair in ``a`` and ``b``, the words from there to its last pair, and the
     number of pairs; sorted. A stretch ends where the next pair costs more than it adds.
@@ -138,11 +140,12 @@ def in_step(pairs: np.ndarray) -> list[tuple[int, int, int, int]]:
     if not len(pairs):
         return []
     shift = pairs[:, 0] - pairs[:, 1]
-    order = np.lexsort((pairs[:, 0], shift))
-    pairs, shift = pairs[order], shift[order]
-    new = np.flatnonzero(np.concatenate([[True], (np.diff(shift) != 0) | (np.diff(pairs[:, 0]) * 2 * GAP_COST > SHINGLE)]))
-    last = np.append(new[1:], len(pairs)) - 1
-    return sorted(zip(pairs[new, 0].tolist(), pairs[new, 1].tolist(), (pairs[last, 0] - pairs[new, 0]).tolist(), (last - new + 1).tolist()))
+    order = np.argsort(shift, kind="stable")
+    at, shift = pairs[order, 0], shift[order]
+    ends = np.flatnonzero((shift[1:] != shift[:-1]) | ((at[1:] - at[:-1]) * 2 * GAP_COST > SHINGLE)).tolist()
+    new, last = [0, *(k + 1 for k in ends)], [*ends, len(at) - 1]
+    first, shift, stop = at[new].tolist(), shift[new].tolist(), at[last].tolist()
+    return sorted((a, a - d, z - a, m - n + 1) for a, d, z, n, m in zip(first, shift, stop, new, last))
 
 
 def chains(stretches: list[tuple[int, int, int, int]]) -> list[list[int]]:
@@ -151,29 +154,34 @@ def chains(stretches: list[tuple[int, int, int, int]]) -> list[list[int]]:
     A seed pair adds its words, and words between pairs cost in both texts, so distant stretches
     start chains of their own.
     """
+    if len(stretches) == 1:
+        return [[0]]
     stops = sorted({b + span for _, b, span, _ in stretches})
     tree: list[tuple[float, int]] = [(-1e18, -1)] * (len(stops) + 1)
     score, before = [0.0] * len(stretches), [-1] * len(stretches)
-    ended = sorted(range(len(stretches)), key=lambda k: stretches[k][0] + stretches[k][2])
+    ends = [a + span for a, _, span, _ in stretches]
+    ended = sorted(range(len(stretches)), key=ends.__getitem__)
     done = 0
     for k, (a, b, span, n) in enumerate(stretches):
-        while stretches[ended[done]][0] + stretches[ended[done]][2] < a:
+        while ends[ended[done]] < a:
             w = ended[done]
-            a1, b1 = (stretches[w][side] + stretches[w][2] for side in (0, 1))
+            a1, b1 = ends[w], stretches[w][1] + stretches[w][2]
             entry, r = (score[w] + GAP_COST * (a1 + b1), w), bisect_left(stops, b1) + 1
             while r < len(tree):
-                tree[r] = max(tree[r], entry)
+                if entry > tree[r]:
+                    tree[r] = entry
                 r += r & -r
             done += 1
         best, r = (-1e18, -1), bisect_left(stops, b)
         while r > 0:
-            best = max(best, tree[r])
+            if tree[r] > best:
+                best = tree[r]
             r -= r & -r
         gain = best[0] - GAP_COST * (a + b)
         score[k] = SHINGLE * n - 2 * GAP_COST * span + max(0.0, gain)
         before[k] = best[1] if gain > 0 else -1
     out, used = [], [False] * len(stretches)
-    for k in sorted(range(len(stretches)), key=lambda k: -score[k]):
+    for k in sorted(range(len(stretches)), key=score.__getitem__, reverse=True):
         chain = []
         while k >= 0 and not used[k]:
             used[k] = True
@@ -194,19 +202,22 @@ def extension(a: np.ndarray, b: np.ndarray) -> int:
     return best + 1 if gains[best] > 0 else 0
 
 
-def align(a: np.ndarray, b: np.ndarray, pairs: list[tuple[int, int]]) -> tuple[int, int, int, int, int]:
+def align(a: np.ndarray, b: np.ndarray, pairs: list[tuple[int, int]], least_words: int) -> tuple[int, int, int, int, int] | None:
     """Align two texts along a chain of seed pairs: start and end in both, and equal words.
 
+    None if either side is shorter than ``least_words``.
     Words between seeds are compared in place where the texts keep step, and by their longest
     common subsequence where they don't.
     """
     (a0, b0), (a1, b1) = pairs[0], pairs[-1]
     back = extension(a[max(0, a0 - REACH) : a0][::-1], b[max(0, b0 - REACH) : b0][::-1])
     on = extension(a[a1 : a1 + REACH], b[b1 : b1 + REACH])
-    equal = int((a[a0 - back : a0] == b[b0 - back : b0]).sum()) + int((a[a1 : a1 + on] == b[b1 : b1 + on]).sum())
+    if min(a1 - a0, b1 - b0) + back + on < least_words:
+        return None
+    equal = np.count_nonzero(a[a0 - back : a0] == b[b0 - back : b0]) + np.count_nonzero(a[a1 : a1 + on] == b[b1 : b1 + on])
     for (p, q), (r, s) in zip(pairs, pairs[1:]):
         x, y = a[p:r], b[q:s]
-        equal += int((x == y).sum()) if len(x) == len(y) else len(shared_lines(x.tolist(), y.tolist()))
+        equal += np.count_nonzero(x == y) if len(x) == len(y) else len(shared_lines(x.tolist(), y.tolist()))
     return a0 - back, a1 + on, b0 - back, b1 + on, equal
 
 
@@ -214,15 +225,20 @@ def passages_of(a: Seeds, b: Seeds, least_words: int, least_equal: float) -> lis
     """Passages that ``a`` has in common with ``b``: start and end in both, and the share of equal words."""
     stretches, found = in_step(common_seeds(a, b)), []
     for chain in chains(stretches):
+        if len(chain) == 1 and stretches[chain[0]][3] == 1:  # a single seed
+            continue
         parts = [stretches[k] for k in chain]
         (a0, b0, _, _), (a1, b1, span, _) = parts[0], parts[-1]
         end = a1 + span + SHINGLE
-        if sum(n for *_, n in parts) < 2 or any(p[0] <= a0 and end <= p[1] for p in found):
+        if any(p[0] <= a0 and end <= p[1] for p in found):
             continue
         steps = [place for x, y, words, _ in parts for place in ((x, y), (x + words, y + words))]
-        a0, a1, b0, b1, equal = align(a.words, b.words, [*steps, (end, b1 + span + SHINGLE)])
+        aligned = align(a.words, b.words, [*steps, (end, b1 + span + SHINGLE)], least_words)
+        if aligned is None:
+            continue
+        a0, a1, b0, b1, equal = aligned
         share = equal / max(a1 - a0, b1 - b0)
-        if min(a1 - a0, b1 - b0) >= least_words and share >= least_equal:
+        if share >= least_equal:
             found.append((a0, a1, b0, b1, share))
     return found
 
@@ -231,29 +247,47 @@ def _marks(words: bytes) -> np.ndarray:
     return np.frombuffer(words, np.uint8).astype(np.uint64)
 
 
-def _read(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per text a byte for each word, and its keys."""
+def _words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per text a byte for each word."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in slices(batch.column(1)):
-                words, begins = word_hashes(part)
-                marks = words >> np.uint64(56)
-                runs, out = runs_of(marks, SHINGLE), []
-                for a, b in zip(begins[:-1].tolist(), begins[1:].tolist()):
+                hashes, begins = word_hashes(part)
+                marks = (hashes >> np.uint64(56)).astype(np.uint8)
+                words = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(begins.astype(np.int32)), pa.py_buffer(marks)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(part)), words], names=["id", "words"])
+
+    return rows.mapInArrow(run, "id long, words binary")
+
+
+def _keys(texts: DataFrame) -> DataFrame:
+    """The distinct keys of each text, a row for each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, part in slices(batch.column(1)):
+                begins = np.frombuffer(part.buffers()[1], np.int32)[part.offset : part.offset + len(part) + 1]
+                runs = runs_of(_marks(part.buffers()[2])[begins[0] : begins[-1]], SHINGLE)
+                found = []
+                for a, b in zip((begins[:-1] - begins[0]).tolist(), (begins[1:] - begins[0]).tolist()):
                     own = runs[a : max(a, b - SHINGLE + 1)]
-                    out.append((marks[a:b].astype(np.uint8).tobytes(), np.unique(keys_of(own, seeds_of(own)))))
-                columns = [pa.array(c, t) for c, t in zip(zip(*out), [pa.binary(), pa.list_(pa.int64())])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(part)), *columns], names=["id", "words", "keys"])
+                    found.append(np.unique(keys_of(own, seeds_of(own))))
+                ids = np.repeat(batch.column(0).slice(start, len(part)).to_numpy(), [len(keys) for keys in found])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(found))], names=["id", "key"])
 
-    return rows.mapInArrow(run, "id long, words binary, keys array<long>")
+    return texts.mapInArrow(run, "id long, key long")
 
 
 def _with_first(keys: DataFrame) -> DataFrame:
-    """``keys`` (id, key) that several documents hold, with the first of these as ``other``."""
-    first = keys.groupBy("key").agg(F.min("id").alias("other"), F.max("id").alias("last"))
-    return keys.join(first.where("other < last").select("key", "other"), "key")
+    """``keys`` (id, key) that several documents hold, with the first of these as ``other``.
+
+    A window shuffles the keys once, where a join with their first holders would do so twice.
+    """
+    holders = Window.partitionBy("key")
+    held = keys.select("id", "key", F.min("id").over(holders).alias("other"), F.max("id").over(holders).alias("last"))
+    return held.where("other < last").drop("last")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50, least_equal: float = 0.8) -> DataFrame:
@@ -265,8 +299,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     hold parts. Null and short texts have none; ids are unique integers.
     """
     tables = StoredTables(docs.sparkSession)
-    texts = tables.write(_read(docs, id_col, text_col), "texts")
-    shared = tables.write(_with_first(texts.select("id", F.explode("keys").alias("key"))), "shared")
+    texts = tables.write(_words(docs, id_col, text_col), "texts")
+    shared = tables.write(_with_first(_keys(texts)), "shared")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -274,13 +308,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 keys = long_runs(_marks(batch.column(1)[k].as_py()), batch.column(2)[k].values.to_numpy(), least_words)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), batch.column(0)[k].as_py())), pa.array(keys)], names=["id", "key"])
 
-    keys = shared.groupBy("id").agg(F.collect_set("key").alias("shared"))
-    whole = tables.write(texts.select("id", "words").join(keys, "id").mapInArrow(runs, "id long, key long"), "runs")
-    partners = shared.union(_with_first(whole).select(shared.columns)).where("id <> other").select("id", "other").distinct()
+    keys = shared.groupBy("id").agg(F.collect_list("key").alias("shared"))
+    whole = texts.join(keys, "id").mapInArrow(runs, "id long, key long")
+    partners = shared.union(_with_first(whole)).where("id <> other").select("id", "other").distinct()
     partners = tables.write(partners, "partners")
     involved = partners.select("id").union(partners.select("other")).distinct()
-    words = tables.write(texts.select("id", "words").join(involved, "id", "left_semi"), "words")
-    for name in ("texts", "shared", "runs"):
+    words = tables.write(texts.join(involved, "id", "left_semi"), "words")
+    for name in ("texts", "shared"):
         tables.drop(name)
     # A common passage makes one text the partner of many, so pairs are dealt by the later text in the end.
     pairs = partners.join(words.select(F.col("id").alias("other"), F.col("words").alias("theirs")), "other")

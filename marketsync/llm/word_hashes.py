@@ -62,9 +62,13 @@ def runs_of(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of each ``length`` consecutive words."""
     if len(words) < length:
         return np.zeros(0, np.uint64)
-    total = np.zeros(len(words) - length + 1, np.uint64)
-    for k in range(length):
-        total = total * _BASE + words[k : k + len(total)]
+    total, size = words, 1
+    for odd in f"{length:b}"[1:]:  # two runs make one of twice the length; an odd length takes a word more
+        total = total[:-size] * np.uint64(pow(int(_BASE), size, 1 << 64)) + total[size:]
+        size *= 2
+        if odd == "1":
+            total = total[:-1] * _BASE + words[size:]
+            size += 1
     return mix(total)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketsync.llm import language, line_quality, main_text, mixing, nearest_vectors, passages, piece_tokenizer, similar_texts, token_files, toxicity
 from marketsync.llm.stored import StoredTables
+from tests.conftest import plan_text
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -99,6 +100,13 @@ def test_edited_passages_are_found(spark):
     assert found <= {(k + 100, k) for k in range(100)} and len(found) >= 95
 
 
+def test_shared_keys_are_found_with_one_shuffle(spark):
+    keys = spark.createDataFrame([(3, 7), (1, 7), (2, 7), (4, 8), (5, 9), (4, 9)], "id long, key long")
+    found = passages._with_first(keys)
+    assert sorted((r["id"], r["key"], r["other"]) for r in found.collect()) == [(1, 7, 1), (2, 7, 1), (3, 7, 1), (4, 9, 4), (5, 9, 4)]
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_text(passages._with_first(keys)), re.M)) == 1
+
+
 def test_links_through_a_later_text_make_one_class(spark):
     base = sentence(random.Random(7), 300).split()
     changed = lambda places: " ".join("changed" if k in places else w for k, w in enumerate(base))
