@@ -165,15 +165,20 @@ def differing_partitions(stored: DataFrame, wanted: DataFrame, by: str) -> DataF
     return both.groupBy(by).agg(*counts, differs.alias("differs"))
 
 
-def partition_differences(stored: DataFrame, wanted: DataFrame, by: str) -> DataFrame:
+def differing_values(stored: DataFrame, wanted: DataFrame, by: str) -> list:
+    """The values of ``by`` for which :func:`differing_partitions` finds a difference."""
+    return [r[0] for r in differing_partitions(stored, wanted, by).where("differs").select(by).collect()]  # one a partition
+
+
+def partition_differences(stored: DataFrame, wanted: DataFrame, by: str, among: list | None = None) -> DataFrame:
     """Values of ``by`` whose rows differ between two tables, as ``by, n_wanted, n_removed, n_added``.
 
     Rows compare on all columns of ``stored``, NULLs equal, counting repeats. ``n_wanted`` is the
     number of rows that ``wanted`` has for the value. Fingerprints tell first which values differ, and
-    only their rows are read again, shuffled and compared.
+    only their rows are read again, shuffled and compared. Callers that know these values from
+    :func:`differing_values` pass them as ``among``.
     """
-    differing = differing_partitions(stored, wanted, by).where("differs").select(by).collect()  # one value a partition
-    in_question = is_one_of(by, [r[0] for r in differing])
+    in_question = is_one_of(by, differing_values(stored, wanted, by) if among is None else among)
     cols = stored.columns
     sides = [(wanted, 1, 0), (stored, 0, 1)]
     both = reduce(DataFrame.union, [df.where(in_question).select(*cols, F.lit(w).alias("_wanted"), F.lit(s).alias("_stored")) for df, w, s in sides])
