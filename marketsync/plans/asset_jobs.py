nav_version_history: find versions with one shuffle instead of two

Symptom: The query shuffled almost the whole table twice, once to drop repeated rows and once more to order the versions.
Evidence: Over 0.08 GB it shuffled 64 MB, and the first aggregation took only 1 % of the rows away.
Fix: Rows are dealt by fund and date once; a window over the same sort keeps the greatest value of each update time, so no aggregation comes before.
Effect: at 1 GB of input CPU 217 -> 189 s, shuffle 0.63 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 642 -> 476 s, shuffle 3.83 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 210 -> 181 s, shuffle 0.62 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -39,11 +39,14 @@ def nav_version_history(spark: SparkSession, root: str) -> DataFrame:
     A version starts with a fund's first row for a date and with each row whose value differs from the
     one before; a missing value is a value like any other. It is valid from ``valid_from`` until just
     before ``valid_to``, which is NULL for the latest. Of rows with one update time the greatest value
-    counts, so repeated rows are aggregated away before the windows, which share one sort.
+    counts: it comes last, and the others are dropped. All windows share one shuffle and one sort.
     """
     key = ["jjdm", "jzrq"]
-    known = read_table(spark, root, "fund_nav").groupBy(*key, "gxsj").agg(F.max("jjjz").alias("jjjz"))
-    by_time = Window.partitionBy(*key).orderBy("gxsj")
+    by_time = Window.partitionBy(*key).orderBy("gxsj", "jjjz")
+    nav = read_table(spark, root, "fund_nav").select(*key, "gxsj", "jjjz")
+    # A missing time is a time like any other, so a flag tells whether a row follows at all.
+    nav = nav.withColumns({"_next": F.lead("gxsj").over(by_time), "_follows": F.lead(F.lit(True)).over(by_time)})
+    known = nav.where(F.col("_follows").isNull() | ~F.col("_next").eqNullSafe(F.col("gxsj"))).drop("_next", "_follows")
     before = F.lag(F.struct("jjjz")).over(by_time)  # NULL only where no row comes before
     starts = known.withColumn("_before", before).where(~F.col("_before").eqNullSafe(F.struct("jjjz")))
     return starts.select(
